@@ -1,0 +1,16 @@
+"""Every job with reference SQL returns exactly the rows the SQL returns."""
+
+from __future__ import annotations
+
+import pytest
+
+from fieldlens import jobs
+from fieldlens.plans import reference_sql
+
+from tests.compare import assert_same_rows
+
+
+@pytest.mark.parametrize("name", reference_sql.available())
+def test_job_matches_reference_sql(spark, sf_small, name):
+    job = getattr(jobs, name)
+    assert_same_rows(job(spark, sf_small), sf_small, reference_sql.load(name))
