@@ -8,8 +8,9 @@ DataFrame-level logic they compose lives in ``fieldlens.plans``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fieldlens.plans import flights, pagecounts
+from fieldlens.plans import census, flights, geyser, pagecounts, panel, regions
 from fieldlens.sources.tables import read_table
 
 
@@ -161,3 +162,164 @@ def pagecount_requests_quantiles_approx(spark: SparkSession, folder: str) -> Dat
 def pagecount_file_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Arrival times and delay per hourly file."""
     return pagecounts.file_arrivals(_lines(spark, folder))
+
+
+# ------------------------------------------------------------------ panel
+
+def _country_days(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "country_days")
+
+
+def _panel(spark: SparkSession, folder: str) -> DataFrame:
+    return panel.prepare(_country_days(spark, folder))
+
+
+def _features(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "map_features")
+
+
+def panel_prepare(spark: SparkSession, folder: str) -> DataFrame:
+    """The prepared country-by-day panel."""
+    return _panel(spark, folder)
+
+
+def panel_date_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """First, last and median day of the panel."""
+    return panel.date_bounds(_panel(spark, folder))
+
+
+def panel_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct locations."""
+    return panel.locations(_panel(spark, folder))
+
+
+def _median_day(prepared: DataFrame):
+    """The dashboards' default day, as a lazily evaluated scalar."""
+    return panel.date_bounds(prepared).select("median_day").scalar()
+
+
+def region_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-world snapshot of smoothed new cases on the panel's median day."""
+    prepared = _panel(spark, folder)
+    return regions.region_snapshot(
+        prepared, _features(spark, folder), _median_day(prepared), panel.DEFAULT_MEASURE, panel.WHOLE_WORLD
+    )
+
+
+def compare_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Smoothed new cases over time for the two locations with the most rows."""
+    prepared = _panel(spark, folder)
+    names = panel.chosen_locations(prepared, 2) + [None, None]
+    return panel.compare_entities(prepared, panel.DEFAULT_MEASURE, names[0], names[1])
+
+
+def compare_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Smoothed new cases against smoothed new deaths for the location with the most rows."""
+    prepared = _panel(spark, folder)
+    names = panel.chosen_locations(prepared, 1) + [None]
+    return panel.compare_measures(
+        prepared, names[0], "new_cases_smoothed_per_million", "new_deaths_smoothed_per_million"
+    )
+
+
+def panel_release_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed table after merging every release."""
+    return panel.upsert_all_releases(_country_days(spark, folder))
+
+
+def panel_revision_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Country-days published in several releases."""
+    return panel.revision_report(_country_days(spark, folder))
+
+
+def panel_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Reporting period and missing days per country."""
+    return panel.coverage_gaps(_panel(spark, folder))
+
+
+def panel_as_of_release(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel as known halfway between the first and last publication."""
+    rows = _country_days(spark, folder)
+    mid = rows.select(
+        F.timestamp_micros(
+            ((F.unix_micros(F.min("release_ts").cast("timestamp")) + F.unix_micros(F.max("release_ts").cast("timestamp"))) / 2).cast("bigint")
+        ).cast("timestamp_ntz")
+    ).scalar()
+    return panel.as_of_release(rows, mid)
+
+
+def panel_late_publications(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows published seven or more days after their date."""
+    return panel.late_publications(_country_days(spark, folder), 7)
+
+
+def panel_continent_day_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Smoothed new cases summarised per continent and day."""
+    return panel.continent_day_summary(_panel(spark, folder), panel.DEFAULT_MEASURE)
+
+
+def panel_latest_value_per_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest reported smoothed new cases per country."""
+    return panel.latest_value_per_location(_country_days(spark, folder), panel.DEFAULT_MEASURE)
+
+
+def panel_series_packed(spark: SparkSession, folder: str) -> DataFrame:
+    """Smoothed new cases packed per country."""
+    return panel.series_packed(_panel(spark, folder), panel.DEFAULT_MEASURE)
+
+
+def panel_median_by_continent_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median smoothed new cases per continent and day."""
+    return panel.median_by_continent(_panel(spark, folder), panel.DEFAULT_MEASURE)
+
+
+def region_snapshot_all_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-world snapshots of smoothed new cases for every panel day."""
+    return regions.region_snapshot_all_days(_panel(spark, folder), _features(spark, folder), panel.DEFAULT_MEASURE)
+
+
+def panel_unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes present on one side only of the panel-to-map join."""
+    return regions.unmatched_codes(_panel(spark, folder), _features(spark, folder))
+
+
+def map_features_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyed regions with code, name, continent and geometry size."""
+    return regions.load_features(_features(spark, folder))
+
+
+# ----------------------------------------------------------------- census
+
+def _counties(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "county_shares")
+
+
+def choropleth_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Shade classes of the white share, clamped to 0-100."""
+    return census.choropleth_classes(_counties(spark, folder), "white", 0.0, 100.0)
+
+
+def county_classes_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Shade classes of all four shares."""
+    return census.classes_long(_counties(spark, folder), 0.0, 100.0)
+
+
+def county_share_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """30-bin histogram of the white share."""
+    return census.share_histogram(_counties(spark, folder), "white", 30)
+
+
+# ----------------------------------------------------------------- geyser
+
+def _waits(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "geyser_waits")
+
+
+def waiting_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """30-bin histogram of waiting times."""
+    return geyser.waiting_histogram(_waits(spark, folder), 30)
+
+
+def waiting_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of eruption length and waiting time."""
+    return geyser.quartiles(_waits(spark, folder))

@@ -18,7 +18,7 @@ def normalise(value, digits: int = 6):
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v, digits) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, normalise(v, digits)) for k, v in value.items()))
+        return tuple(normalise(v, digits) for v in value.values())
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None).isoformat()
     if isinstance(value, dt.date):
