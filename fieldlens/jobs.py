@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.plans import census, flights, geyser, pagecounts, panel, regions
+from fieldlens.plans import census, flight_model, flights, geyser, pagecounts, panel, regions
 from fieldlens.sources.tables import read_table
 
 
@@ -79,6 +79,51 @@ def flight_delay_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame
     return flights.delay_quantiles(_clean(spark, folder))
 
 
+def flight_carrier_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Carriers numbered by frequency."""
+    return flight_model.carrier_index(_clean(spark, folder))
+
+
+def flight_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-feature arrays next to the arrival-delay target."""
+    return flight_model.feature_vectors(_clean(spark, folder))
+
+
+def flight_slot_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Categorical feature slots and their category numbers."""
+    return flight_model.categorical_slots(_clean(spark, folder))
+
+
+def flight_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeatable 80/20 split of the cleaned flights."""
+    return flight_model.train_test_split(_clean(spark, folder))
+
+
+def flight_delay_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out RMSE of the default delay forest."""
+    return flight_model.forest_report(flight_model.fit_delay_forest(_clean(spark, folder)))
+
+
+def flight_delay_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Forest predictions for the held-out flights."""
+    return flight_model.predictions(flight_model.fit_delay_forest(_clean(spark, folder)))
+
+
+def flight_forest_importances(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature importances of the delay forest."""
+    return flight_model.forest_importances(flight_model.fit_delay_forest(_clean(spark, folder)), spark)
+
+
+def flight_elastic_net(spark: SparkSession, folder: str) -> DataFrame:
+    """Elastic-net coefficients, intercept and training RMSE."""
+    return flight_model.elastic_net(_clean(spark, folder), spark)
+
+
+def flight_feature_correlation_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of every pair of model features."""
+    return flight_model.feature_correlations(_clean(spark, folder))
+
+
 # ------------------------------------------------------------- page counts
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
