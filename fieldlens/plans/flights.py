@@ -108,7 +108,8 @@ def read_flight_files(spark: SparkSession, folder: str, names: list[str]) -> Dat
 
     Each file is read with its header as column names and files are
     aligned by name.  ``record_id`` is taken from the files when they carry
-    one; otherwise a unique (but not repeatable) id is assigned.
+    one; otherwise a unique (but not repeatable) id is assigned.  CSV has
+    no way to tell an empty field from a missing one, so both read as null.
     """
     raw = read_csv_files(spark, folder, names, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     if "record_id" in raw.columns:
