@@ -21,13 +21,19 @@ SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
 def lenient_int(col: str | Column) -> Column:
-    """Integer value of a text cell, or null when it is not a plain number."""
+    """Integer value of a text cell, or null when it is not a plain number.
+
+    Text made only of spaces, signs and digits is what an ANSI ``try_cast``
+    parses with exactly this rule, so only the rest (decimal points, junk)
+    pays for the regular expressions.
+    """
     text = as_column(col)
+    plain = F.translate(text, " +-0123456789", "") == F.lit("")
     integer_part = F.regexp_extract(text, _INTEGER_PART_PATTERN, 1)
     # ".5" or "-.5" carry no integer digits: their truncated value is 0.
     no_digits = ~integer_part.rlike("[0-9]")
-    value = F.when(no_digits, F.lit(0)).otherwise(integer_part.try_cast("int"))
-    return F.when(text.rlike(LENIENT_NUMBER_PATTERN), value)
+    truncated = F.when(no_digits, F.lit(0)).otherwise(integer_part.try_cast("int"))
+    return F.when(plain, text.try_cast("int")).when(text.rlike(LENIENT_NUMBER_PATTERN), truncated)
 
 
 def strict_long(col: str | Column) -> Column:

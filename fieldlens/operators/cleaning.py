@@ -29,6 +29,21 @@ def drop_incomplete_rows(df: DataFrame, columns: list[str] | None = None) -> Dat
     return df.na.drop(how="any", subset=columns)
 
 
+def select_complete_rows(df: DataFrame, outputs: dict[str, Column], required: list[str] | None = None) -> DataFrame:
+    """Project ``outputs`` and keep only rows where none of ``required`` (default: all) is null.
+
+    ``df.select(...).na.drop()`` lets Catalyst push the null test beneath
+    the projection by substituting the expressions, so every expression is
+    evaluated twice.  Emitting each complete row through a generator keeps
+    the test above the projection and evaluates each expression once.  The
+    outputs should be cheap expressions over already projected columns.
+    """
+    tested = outputs if required is None else {k: outputs[k] for k in required}
+    complete = reduce(lambda a, b: a & b, [c.isNotNull() for c in tested.values()])
+    row = F.struct(*[c.alias(name) for name, c in outputs.items()])
+    return df.select(F.inline(F.when(complete, F.array(row)).otherwise(F.array())))
+
+
 def fill_missing_zero(df: DataFrame, columns: list[str]) -> DataFrame:
     """Replace null numeric values of ``columns`` with 0.0; text stays as it is."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in columns})

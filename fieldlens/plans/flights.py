@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.casts import lenient_int
 from fieldlens.functions.clock import hhmm_to_hour
-from fieldlens.operators.cleaning import drop_header_rows, is_header_row
+from fieldlens.operators.cleaning import drop_header_rows, is_header_row, select_complete_rows
 from fieldlens.operators.histogram import equal_width_histogram
 from fieldlens.operators.quantiles import approx_quantiles
 from fieldlens.sources.csv import read_csv_files
@@ -87,11 +87,19 @@ def clean_flights(records: DataFrame, id_cols: list[str] | None = None) -> DataF
     and the scan can stay pruned to the nine columns the result uses.
     """
     id_cols = ["record_id"] if id_cols is None else id_cols
-    typed = typed_flight_columns()
+    # Casts are projected once; the hour is derived from the projected
+    # integer in a second step, which Catalyst keeps separate rather than
+    # repeating the cast inside the hour arithmetic.
+    casts = {c: lenient_int(c) for c in INTEGER_COLUMNS}
+    casts["_dep_clock"] = lenient_int("CRSDepTime")
     kept = records.filter(~is_cancelled()).select(
-        *[F.col(c) for c in id_cols], *[typed[c].alias(c) for c in CLEAN_COLUMNS]
+        *[F.col(c) for c in id_cols], F.col("UniqueCarrier"), *[v.alias(k) for k, v in casts.items()]
     )
-    return kept.na.drop(how="any", subset=CLEAN_COLUMNS)
+    outputs = {c: F.col(c) for c in id_cols}
+    for c in CLEAN_COLUMNS:
+        outputs[c] = hhmm_to_hour("_dep_clock") if c == "CRSDepTime" else F.col(c)
+    # identifiers ride along without taking part in the completeness test
+    return select_complete_rows(kept, outputs, CLEAN_COLUMNS)
 
 
 def load_flight_records(records: DataFrame, files: list[str] | None = None) -> DataFrame:
