@@ -67,3 +67,12 @@ def share_histogram(counties: DataFrame, measure: str = "white", n: int = 30) ->
     """Equal-width histogram of one unclamped share."""
     _check(measure)
     return equal_width_histogram(counties, measure, n)
+
+
+def join_to_shapes(shapes: DataFrame, classes: DataFrame) -> DataFrame:
+    """Attach each county's class and shade to its map shape by the stored ordinal.
+
+    Shapes without a county row keep null values; the ordinal is a stored
+    key on both sides, never a scan position.
+    """
+    return shapes.join(classes.drop("name"), "position", "left")

@@ -94,9 +94,21 @@ def _modelling_table(clean: DataFrame, seed: int, weights: tuple[float, float])
                             split_side("record_id", weights, seed).alias("side"))
 
 
+def _balanced(table: DataFrame) -> DataFrame:
+    """Spread the modelling table over the cluster's task slots for the iterative fit.
+
+    The table is a few numbers per flight, far smaller than the raw input,
+    and the forest reads it once per tree level; hashing on record_id and
+    sorting inside each partition keeps every partition's rows, and so the
+    seeded bootstrap samples, the same from run to run.
+    """
+    slots = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(slots, "record_id").sortWithinPartitions("record_id")
+
+
 def fit_delay_forest(clean: DataFrame, seed: int = DEFAULT_SEED, weights: tuple[float, float] = WEIGHTS) -> ForestFit:
     """Fit the categorical-slot indexer on all rows, then the forest on the training side."""
-    table = _modelling_table(clean, seed, weights).persist(StorageLevel.MEMORY_AND_DISK)
+    table = _balanced(_modelling_table(clean, seed, weights)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         indexer = VectorIndexer(inputCol="raw_features", outputCol="features",
                                 maxCategories=DEFAULT_MAX_CATEGORIES).fit(table)

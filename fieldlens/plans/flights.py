@@ -92,7 +92,9 @@ def clean_flights(records: DataFrame, id_cols: list[str] | None = None) -> DataF
     # repeating the cast inside the hour arithmetic.
     casts = {c: lenient_int(c) for c in INTEGER_COLUMNS}
     casts["_dep_clock"] = lenient_int("CRSDepTime")
-    kept = records.filter(~is_cancelled()).select(
+    # Dropping columns is free: Catalyst prunes them from the scan.
+    not_cancelled = records.filter(~is_cancelled()).drop(*OUTCOME_COLUMNS, *EXCLUDED_COLUMNS)
+    kept = not_cancelled.select(
         *[F.col(c) for c in id_cols], F.col("UniqueCarrier"), *[v.alias(k) for k, v in casts.items()]
     )
     outputs = {c: F.col(c) for c in id_cols}
@@ -102,6 +104,16 @@ def clean_flights(records: DataFrame, id_cols: list[str] | None = None) -> DataF
     return select_complete_rows(kept, outputs, CLEAN_COLUMNS)
 
 
+def write_clean_flights(clean: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the modelling table as Parquet."""
+    clean.write.mode(mode).parquet(path)
+
+
+def write_rejected_records(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the quarantine of rejected records (record_id, source_file, reason)."""
+    rejected_records(records).write.mode(mode).parquet(path)
+
+
 def load_flight_records(records: DataFrame, files: list[str] | None = None) -> DataFrame:
     """Rows of the named yearly files (all by default) without repeated header rows."""
     names = DEFAULT_FILES if files is None else files
