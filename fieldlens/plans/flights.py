@@ -197,11 +197,19 @@ def preview(clean: DataFrame, n: int = 3) -> DataFrame:
 def duplicate_groups(records: DataFrame) -> DataFrame:
     """Groups of records identical in all 29 fields (null equal to null).
 
-    Grouping on the fields is a hash aggregate with partial aggregation, so
-    a large group of copies is combined inside each task before the shuffle.
+    Copies are rare, so the 29 text fields are not shuffled for every
+    record.  A 64-bit hash of the fields (with a null marker per field)
+    finds candidate groups while only (hash, count) pairs cross the network;
+    the exact grouping on the fields then runs on candidate rows only, so
+    hash collisions cannot merge different flights.  Both steps aggregate
+    map-side, so a very large group of copies is combined inside each task.
     """
     fields = drop_header_rows(records, FLIGHT_FIELDS)
-    groups = fields.groupBy(*FLIGHT_FIELDS).agg(
+    markers = [F.isnull(F.col(c)) for c in FLIGHT_FIELDS]
+    hashed = fields.withColumn("_h", F.xxhash64(*[F.col(c) for c in FLIGHT_FIELDS], *markers))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi")
+    groups = candidates.groupBy(*FLIGHT_FIELDS).agg(
         F.min("record_id").alias("first_record_id"),
         F.count(F.lit(1)).alias("copies"),
         F.array_sort(F.collect_list("record_id")).alias("record_ids"),

@@ -175,7 +175,8 @@ def coverage_gaps(panel: DataFrame) -> DataFrame:
         F.max_by("location", "date").alias("location"),
         F.min("date").alias("first_day"),
         F.max("date").alias("last_day"),
-        F.count_distinct("date").alias("days_present"),
+        # the prepared panel has one row per (iso_code, date)
+        F.count(F.lit(1)).alias("days_present"),
     )
     span = F.datediff("last_day", "first_day") + 1
     return per_country.withColumn("days_missing", (span - F.col("days_present")).cast("bigint"))

@@ -144,3 +144,17 @@ def test_histogram_counts_sum_to_rows(spark, sf_small):
     hist = jobs.flight_arrdelay_histogram(spark, sf_small).collect()
     assert [h.bin for h in hist] == list(range(1, 31))
     assert sum(h["count"] for h in hist) == jobs.flights_clean(spark, sf_small).count()
+
+
+def test_duplicates_respect_null_positions(spark):
+    rows = [
+        _record(1, TailNum=None, FlightNum="7"),
+        _record(2, TailNum="7", FlightNum=None),       # same text, other position: not a copy
+        _record(3, TailNum=None, FlightNum="7", source="2004.csv"),
+        _record(4),
+        _record(5),
+        _record(6),
+    ]
+    groups = sorted((g.first_record_id, g.copies, list(g.record_ids))
+                    for g in flights.duplicate_groups(_records(spark, rows)).collect())
+    assert groups == [(1, 2, [1, 3]), (4, 3, [4, 5, 6])]
