@@ -17,7 +17,6 @@ from fieldlens.functions.columns import as_column
 # Accepted shape: spaces, optional sign, digits with at most one decimal point, spaces.
 LENIENT_NUMBER_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$"
 _INTEGER_PART_PATTERN = r"^ *([+-]?[0-9]*)"
-SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
 def lenient_int(col: str | Column) -> Column:
@@ -37,6 +36,10 @@ def lenient_int(col: str | Column) -> Column:
 
 
 def strict_long(col: str | Column) -> Column:
-    """64-bit value of an optionally signed run of decimal digits, else null."""
+    """64-bit value of an optionally signed run of decimal digits, else null.
+
+    Text of signs and digits only is parsed by an ANSI ``try_cast``, which
+    accepts exactly one optional sign followed by digits within 64 bits.
+    """
     text = as_column(col)
-    return F.when(text.rlike(SIGNED_INTEGER_PATTERN), text.try_cast("bigint"))
+    return F.when(F.translate(text, "+-0123456789", "") == F.lit(""), text.try_cast("bigint"))

@@ -21,7 +21,7 @@ BAD_NUMBER = "bad_number"
 def split_fields(line: str | Column) -> Column:
     """Array of the line's fields, trailing empty fields removed."""
     text = as_column(line)
-    return F.split(F.regexp_replace(text, " +$", ""), " ", -1)
+    return F.split(F.rtrim(text), " ", -1)
 
 
 def field(fields: Column, position: int) -> Column:
@@ -31,9 +31,12 @@ def field(fields: Column, position: int) -> Column:
 
 def line_problem(fields: Column) -> Column:
     """Why a split line is malformed, or null when it is well formed."""
-    requests = strict_long(field(fields, 3))
-    size = strict_long(field(fields, 4))
+    return problem_of(F.size(fields), strict_long(field(fields, 3)), strict_long(field(fields, 4)))
+
+
+def problem_of(field_count: Column, requests: Column, size: Column) -> Column:
+    """The reason from the field count and the two parsed numbers."""
     return (
-        F.when(F.size(fields) < 4, F.lit(TOO_FEW_FIELDS))
+        F.when(field_count < 4, F.lit(TOO_FEW_FIELDS))
         .when(requests.isNull() | size.isNull(), F.lit(BAD_NUMBER))
     )

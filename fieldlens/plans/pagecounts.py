@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.functions.logline import field, line_problem, split_fields
+from fieldlens.functions.casts import strict_long
+from fieldlens.functions.logline import field, problem_of, split_fields
+from fieldlens.operators.cleaning import select_complete_rows
 from fieldlens.operators.quantiles import approx_quantiles
 from fieldlens.operators.ranking import top_k, top_k_per_group
 
@@ -23,33 +25,53 @@ PARSED_COLUMNS = ["dump_file", "dump_hour", "project_name", "page_title", "num_r
 HLL_LG_K = 16
 
 
+def _typed_fields(lines: DataFrame) -> DataFrame:
+    """Input rows with the line split once and its four fields typed.
+
+    The split is projected on its own, so the field lookups that follow
+    read the array instead of splitting the line again for each field.
+    """
+    split = lines.select("*", split_fields("line").alias("_fields"))
+    f = F.col("_fields")
+    return split.select(
+        *lines.columns,
+        field(f, 1).alias("project_name"),
+        field(f, 2).alias("page_title"),
+        strict_long(field(f, 3)).alias("num_requests"),
+        strict_long(field(f, 4)).alias("content_size"),
+        F.size(f).alias("_field_count"),
+    )
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every input row with its parsed fields and ``problem`` (null when well formed)."""
-    fields = split_fields("line")
-    return lines.select(
-        "*",
-        field(fields, 1).alias("project_name"),
-        field(fields, 2).alias("page_title"),
-        field(fields, 3).try_cast("bigint").alias("num_requests"),
-        field(fields, 4).try_cast("bigint").alias("content_size"),
-        line_problem(fields).alias("problem"),
-    )
+    typed = _typed_fields(lines)
+    problem = problem_of(F.col("_field_count"), F.col("num_requests"), F.col("content_size"))
+    return typed.select(*lines.columns, "project_name", "page_title", "num_requests", "content_size",
+                        problem.alias("problem"))
 
 
 def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Well-formed log rows as (dump_file, dump_hour, project, title, requests, bytes).
 
-    In strict mode the first malformed line fails the job with its text.
+    A line is well formed exactly when both numbers parse (a short line has
+    no third or fourth field).  In strict mode the first malformed line
+    fails the job with its text.
     """
-    classified = classify_lines(lines)
-    problem = F.col("problem")
+    typed = _typed_fields(lines)
     if strict:
+        problem = problem_of(F.col("_field_count"), F.col("num_requests"), F.col("content_size"))
         check = F.when(
             problem.isNotNull(),
             F.raise_error(F.concat(F.lit("malformed log line ("), problem, F.lit("): "), F.col("line"))),
         )
-        classified = classified.where(check.isNull())
-    return classified.where(problem.isNull()).select(*PARSED_COLUMNS)
+        typed = typed.withColumn("_checked", check)
+    outputs = {c: F.col(c) for c in PARSED_COLUMNS}
+    if strict:
+        outputs["_checked"] = F.col("_checked")
+        parsed = select_complete_rows(typed, outputs, ["num_requests", "content_size"])
+        return parsed.drop("_checked")
+    return select_complete_rows(typed, outputs, ["num_requests", "content_size"])
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
