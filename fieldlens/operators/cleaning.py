@@ -19,6 +19,13 @@ def drop_header_rows(df: DataFrame, columns: list[str] | None = None) -> DataFra
     return df.filter(~is_header_row(columns or df.columns))
 
 
+def rename_columns(df: DataFrame, names: list[str] | dict[str, str]) -> DataFrame:
+    """Rename all columns by position (a list) or some by name (a mapping)."""
+    if isinstance(names, dict):
+        return df.withColumnsRenamed(names)
+    return df.toDF(*names)
+
+
 def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Drop listed columns; unknown names are ignored."""
     return df.drop(*columns)

@@ -1,47 +1,34 @@
 """Arrival-delay models over the cleaned flights.
 
+The modelling table is the cleaned flights with target ``ArrDelay``, the
+carrier as the one categorical column and ``record_id`` as the row key.
 Features, in order: month, weekday, rounded departure hour, scheduled
 elapsed time, distance, taxi-out time and the carrier's frequency index.
-Slots with at most 21 distinct values are categorical.  The carrier index
-and the categorical slots are fitted on all cleaned rows before a
-hash-based 80/20 split, which uses no labels and never leaves a test
-category unseen.  A default random forest is trained on the training side
-and scored on the held-out side; an elastic-net regression is fitted on all
-rows.  The modelling table is cached only while a model is being fitted.
+Slots with at most 21 distinct values are categorical.  A default random
+forest is trained on an 80/20 hash split and scored on the held-out side;
+an elastic-net regression is fitted on all rows.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark import StorageLevel
-from pyspark.ml.feature import VectorAssembler, VectorIndexer
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlens.operators.features import (
-    DEFAULT_MAX_CATEGORIES,
-    apply_index,
-    feature_array,
-    frequency_index,
-    slot_categories,
-    split_side,
-)
-from fieldlens.operators.metrics import correlation_long, rmse
+from fieldlens.operators import modelling
+from fieldlens.operators.features import DEFAULT_MAX_CATEGORIES, feature_array, frequency_index, slot_categories, split_side
+from fieldlens.operators.modelling import ForestFit, ModelSpec
+from fieldlens.sources.sinks import write_json_new
 
 TARGET = "ArrDelay"
 CATEGORICAL = "UniqueCarrier"
+SPEC = ModelSpec(target=TARGET, categoricals=[CATEGORICAL], id_cols=["record_id"])
 NUMERIC_FEATURES = ["Month", "DayOfWeek", "CRSDepTime", "CRSElapsedTime", "Distance", "TaxiOut"]
 FEATURE_NAMES = [*NUMERIC_FEATURES, CATEGORICAL]
-INDEX_COLUMN = "carrier_index"
-FEATURE_COLUMNS = [*NUMERIC_FEATURES, INDEX_COLUMN]
 DEFAULT_SEED = 42
 WEIGHTS = (0.8, 0.2)
 # Forest settings: MLlib's defaults, written out so they do not drift.
 NUM_TREES = 20
 MAX_DEPTH = 5
-MIN_BINS = 32
 # Elastic-net settings of the delay regression.
 NET_MAX_ITER = 10
 NET_REG = 0.3
@@ -54,15 +41,10 @@ def carrier_index(clean: DataFrame) -> DataFrame:
     return index.select(F.col("value").alias("carrier"), F.col("count").alias("flights"), F.col("index").alias("carrier_index"))
 
 
-def with_carrier_index(clean: DataFrame) -> DataFrame:
-    """Cleaned rows with their carrier's frequency index."""
-    return apply_index(clean, CATEGORICAL, frequency_index(clean, CATEGORICAL), INDEX_COLUMN)
-
-
 def feature_vectors(clean: DataFrame) -> DataFrame:
     """(record_id, features array<double>, ArrDelay) per cleaned flight."""
-    indexed = with_carrier_index(clean)
-    return indexed.select("record_id", feature_array(FEATURE_COLUMNS).alias("features"), TARGET)
+    indexed = modelling.index_categoricals(clean, SPEC)
+    return indexed.select("record_id", feature_array(SPEC.feature_columns(clean)).alias("features"), TARGET)
 
 
 def categorical_slots(clean: DataFrame, max_categories: int = DEFAULT_MAX_CATEGORIES) -> DataFrame:
@@ -75,61 +57,9 @@ def train_test_split(clean: DataFrame, weights: tuple[float, float] = WEIGHTS, s
     return clean.select("record_id", split_side("record_id", weights, seed).alias("side"))
 
 
-@dataclass
-class ForestFit:
-    """A fitted delay forest with its held-out rows."""
-
-    model: object
-    test: DataFrame
-    train_rows: int
-    test_rows: int
-    train_mean: float
-    max_bins: int
-
-
-def _modelling_table(clean: DataFrame, seed: int, weights: tuple[float, float]) -> DataFrame:
-    indexed = with_carrier_index(clean)
-    assembled = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="raw_features").transform(indexed)
-    return assembled.select("record_id", "raw_features", F.col(TARGET).cast("double").alias("label"),
-                            split_side("record_id", weights, seed).alias("side"))
-
-
-def _balanced(table: DataFrame) -> DataFrame:
-    """Spread the modelling table over the cluster's task slots for the iterative fit.
-
-    The table is a few numbers per flight, far smaller than the raw input,
-    and the forest reads it once per tree level; hashing on record_id and
-    sorting inside each partition keeps every partition's rows, and so the
-    seeded bootstrap samples, the same from run to run.
-    """
-    slots = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(slots, "record_id").sortWithinPartitions("record_id")
-
-
 def fit_delay_forest(clean: DataFrame, seed: int = DEFAULT_SEED, weights: tuple[float, float] = WEIGHTS) -> ForestFit:
-    """Fit the categorical-slot indexer on all rows, then the forest on the training side."""
-    table = _balanced(_modelling_table(clean, seed, weights)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        indexer = VectorIndexer(inputCol="raw_features", outputCol="features",
-                                maxCategories=DEFAULT_MAX_CATEGORIES).fit(table)
-        arity = max([len(m) for m in indexer.categoryMaps.values()] or [0])
-        max_bins = max(MIN_BINS, arity)
-        data = indexer.transform(table)
-        train = data.where(F.col("side") == "train")
-        stats = data.groupBy("side").agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean")).collect()
-        sides = {r["side"]: r for r in stats}
-        if "train" not in sides or "test" not in sides:
-            raise ValueError("the split left one side empty")
-        forest = RandomForestRegressor(
-            featuresCol="features", labelCol="label", numTrees=NUM_TREES, maxDepth=MAX_DEPTH,
-            maxBins=max_bins, impurity="variance", subsamplingRate=1.0, bootstrap=True,
-            featureSubsetStrategy="onethird", seed=seed,
-        )
-        model = forest.fit(train)
-    finally:
-        table.unpersist()
-    test = indexer.transform(_modelling_table(clean, seed, weights)).where(F.col("side") == "test")
-    return ForestFit(model, test, sides["train"]["n"], sides["test"]["n"], sides["train"]["mean"], max_bins)
+    """The default forest on the training side of the split."""
+    return modelling.fit_random_forest(clean, SPEC, seed, weights, NUM_TREES, MAX_DEPTH)
 
 
 def predictions(fit: ForestFit) -> DataFrame:
@@ -139,46 +69,26 @@ def predictions(fit: ForestFit) -> DataFrame:
 
 
 def forest_report(fit: ForestFit) -> DataFrame:
-    """One row: training and test rows, held-out RMSE and the RMSE of predicting the mean."""
-    scored = fit.model.transform(fit.test)
-    return scored.agg(
-        F.lit(fit.train_rows).cast("bigint").alias("train_rows"),
-        F.count(F.lit(1)).alias("test_rows"),
-        rmse("label", "prediction").alias("rmse"),
-        rmse("label", F.lit(fit.train_mean)).alias("mean_rmse"),
-    )
+    """Training and test rows, held-out RMSE and the RMSE of predicting the mean."""
+    return modelling.forest_report(fit)
 
 
 def forest_importances(fit: ForestFit, spark) -> DataFrame:
-    """Share of the total variance reduction per feature, averaged over trees."""
-    values = fit.model.featureImportances.toArray().tolist()
-    return spark.createDataFrame(list(zip(FEATURE_NAMES, [float(v) for v in values])), "feature string, importance double")
+    """Share of the total variance reduction per feature."""
+    return modelling.forest_importances(fit, spark)
 
 
 def elastic_net(clean: DataFrame, spark) -> DataFrame:
-    """Elastic-net regression of arrival delay on all cleaned rows: coefficients, intercept, RMSE.
-
-    With few features MLlib solves from the normal equations, which one
-    distributed pass aggregates, so the iteration count does not multiply
-    the scans of the data.
-    """
-    indexed = with_carrier_index(clean)
-    data = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features").transform(indexed).select(
-        "features", F.col(TARGET).cast("double").alias("label")
-    )
-    model = LinearRegression(featuresCol="features", labelCol="label", maxIter=NET_MAX_ITER,
-                             regParam=NET_REG, elasticNetParam=NET_L1_SHARE).fit(data)
-    terms = list(zip(FEATURE_NAMES, [float(c) for c in model.coefficients.toArray()]))
-    terms.append(("intercept", float(model.intercept)))
-    terms.append(("rmse", float(model.summary.rootMeanSquaredError)))
-    return spark.createDataFrame(terms, "term string, value double")
+    """Elastic-net regression of arrival delay on all cleaned rows: coefficients, intercept, RMSE."""
+    model = modelling.fit_elastic_net(clean, SPEC, NET_REG, NET_L1_SHARE, NET_MAX_ITER)
+    return modelling.linear_summary(model, SPEC.feature_names(clean), spark)
 
 
 def feature_correlations(clean: DataFrame) -> DataFrame:
     """Pearson correlation of every ordered pair of the seven features (target excluded)."""
-    return correlation_long(with_carrier_index(clean), FEATURE_COLUMNS, FEATURE_NAMES)
+    return modelling.correlation_matrix(clean, SPEC)
 
 
 def export_feature_correlations(clean: DataFrame, path: str) -> None:
     """Write the correlation matrix as JSON lines; fails when ``path`` already exists."""
-    feature_correlations(clean).coalesce(1).write.mode("errorifexists").json(path)
+    write_json_new(feature_correlations(clean), path)

@@ -158,3 +158,23 @@ def test_duplicates_respect_null_positions(spark):
     groups = sorted((g.first_record_id, g.copies, list(g.record_ids))
                     for g in flights.duplicate_groups(_records(spark, rows)).collect())
     assert groups == [(1, 2, [1, 3]), (4, 3, [4, 5, 6])]
+
+
+def test_inferred_csv_reads_na_as_missing(spark, scratch):
+    from fieldlens.sources.csv import read_csv_inferred
+
+    path = os.path.join(scratch, "panel.csv")
+    with open(path, "w") as f:
+        f.write("iso_code,date,total_cases_per_million\nAAA,2021-01-01,1.5\nAAA,2021-01-02,NA\n")
+    rows = read_csv_inferred(spark, path).orderBy("date").collect()
+    assert [r.total_cases_per_million for r in rows] == [1.5, None]
+    typed = read_csv_inferred(spark, path, "iso_code string, date string, total_cases_per_million double")
+    assert typed.schema["total_cases_per_million"].dataType.typeName() == "double"
+
+
+def test_rename_columns(spark):
+    from fieldlens.operators.cleaning import rename_columns
+
+    df = spark.createDataFrame([(1, 2)], "a int, b int")
+    assert rename_columns(df, ["x", "y"]).columns == ["x", "y"]
+    assert rename_columns(df, {"b": "z"}).columns == ["a", "z"]

@@ -107,3 +107,19 @@ def test_correlation_export_refuses_existing_folder(spark, sf_tiny, scratch):
     assert spark.read.json(target).count() == 49
     with pytest.raises(Exception):
         flight_model.export_feature_correlations(clean, target)
+
+
+def test_two_categoricals_and_id_columns(spark):
+    from fieldlens.operators import modelling
+
+    rows = [(i, float(i % 7), "abc"[i % 3], "xy"[i % 2], float(3 * (i % 7) + (i % 3))) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, x double, c1 string, c2 string, y double")
+    spec = modelling.ModelSpec(target="y", categoricals=["c1", "c2"], id_cols=["id"])
+    assert spec.feature_names(df) == ["x", "c1", "c2"]
+    fit = modelling.fit_random_forest(df, spec, seed=3)
+    report = modelling.forest_report(fit).collect()[0]
+    assert report.rmse < report.mean_rmse
+    model = modelling.fit_elastic_net(df, spec)
+    assert len(model.coefficients) == 3
+    corr = modelling.correlation_matrix(df, spec).collect()
+    assert len(corr) == 9
