@@ -90,17 +90,16 @@ def region_snapshot_all_days(panel: DataFrame, features: DataFrame, measure: str
     """The whole-world snapshot of a measure for every (feature, panel date).
 
     Every feature needs a row for every date, with or without data.  The
-    dates come from a calendar sequence between the panel's first and last
-    day, semi-joined to the dates present; each feature explodes its own
-    copy, so the grid is built without a cross join, and per-date scale
+    distinct dates form one sorted array, built with per-task partial sets
+    and bounded by the number of days the panel covers, as a lazy scalar
+    subquery; each feature explodes it, so the grid needs no cross join and
+    an outlying date adds one day, not a calendar span.  Per-date scale
     bounds join back on the date.
     """
     check_measure(measure)
     regions = _region_keys(features).select("feature_id", "iso_a3")
-    days = panel.select("date").distinct()
-    span = panel.select(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
-    calendar = F.sequence(span.getField("lo"), span.getField("hi"), F.expr("INTERVAL 1 DAY"))
-    grid = regions.select("feature_id", "iso_a3", F.explode(calendar).alias("date")).join(days, "date", "left_semi")
+    days = panel.select(F.array_sort(F.collect_set("date"))).scalar()
+    grid = regions.select("feature_id", "iso_a3", F.explode(days).alias("date"))
     data = panel.select("iso_code", "date", F.col(measure).alias("value"))
     code = F.when(F.col("iso_a3") != PLACEHOLDER_CODE, F.col("iso_a3"))
     joined = (
