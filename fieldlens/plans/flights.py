@@ -65,14 +65,6 @@ DEFAULT_FILES = [f"{year}.csv" for year in range(2003, 2009)]
 HEADER, CANCELLED, INCOMPLETE, CLEAN = "header", "cancelled", "incomplete", "clean"
 
 
-def typed_flight_columns() -> dict[str, Column]:
-    """The eight modelling columns computed from the raw text fields."""
-    cols: dict[str, Column] = {c: lenient_int(c) for c in INTEGER_COLUMNS}
-    cols["CRSDepTime"] = hhmm_to_hour(lenient_int("CRSDepTime"))
-    cols["UniqueCarrier"] = F.col("UniqueCarrier")
-    return cols
-
-
 def is_cancelled() -> Column:
     """The cancel test: a flag that is unreadable or at least 1 drops the row."""
     flag = lenient_int("Cancelled")
@@ -142,11 +134,14 @@ def read_flight_files(spark: SparkSession, folder: str, names: list[str]) -> Dat
 
 
 def rejection_reason() -> Column:
-    """First reason a raw record is dropped by cleaning, or ``clean``."""
-    typed = typed_flight_columns()
-    incomplete = F.lit(False)
-    for c in CLEAN_COLUMNS:
-        incomplete = incomplete | typed[c].isNull()
+    """First reason a raw record is dropped by cleaning, or ``clean``.
+
+    The departure hour is null exactly when its clock value is, so the
+    completeness test needs only the casts, not the hour arithmetic.
+    """
+    incomplete = F.col("UniqueCarrier").isNull() | lenient_int("CRSDepTime").isNull()
+    for c in INTEGER_COLUMNS:
+        incomplete = incomplete | lenient_int(c).isNull()
     return (
         F.when(is_header_row(FLIGHT_FIELDS), F.lit(HEADER))
         .when(is_cancelled(), F.lit(CANCELLED))
@@ -174,9 +169,10 @@ def clean_audit(records: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Every record cleaning drops, with the first reason that drops it."""
-    return (
-        records.select("record_id", "source_file", rejection_reason().alias("reason"))
-        .where(F.col("reason") != CLEAN)
+    reasons = records.select("record_id", "source_file", rejection_reason().alias("reason"))
+    dropped = F.when(F.col("reason") != CLEAN, F.col("reason"))
+    return select_complete_rows(
+        reasons, {"record_id": F.col("record_id"), "source_file": F.col("source_file"), "reason": dropped}, ["reason"]
     )
 
 
