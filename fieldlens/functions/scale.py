@@ -72,3 +72,22 @@ def label_for_class(class_col: Column, labels: list[str] | None) -> Column:
     if not labels:
         return F.lit(None).cast("string")
     return F.try_element_at(F.array(*[F.lit(s) for s in labels]), class_col)
+
+
+def colour_ramp(start: str, end: str, n: int = 100) -> list[str]:
+    """``n`` hex colours interpolated linearly in RGB from ``start`` to ``end``.
+
+    Labels for ``label_for_class``: class 1 gets ``start``, class ``n`` gets
+    ``end``.  Channels are rounded half up, as R's ``rgb`` does.
+    """
+    def channels(hex_colour: str) -> list[int]:
+        h = hex_colour.lstrip("#")
+        return [int(h[i:i + 2], 16) for i in (0, 2, 4)]
+
+    a, b = channels(start), channels(end)
+    out = []
+    for i in range(n):
+        t = i / (n - 1) if n > 1 else 0.0
+        rgb = [int(x + t * (y - x) + 0.5) for x, y in zip(a, b)]
+        out.append("#" + "".join(f"{v:02X}" for v in rgb))
+    return out

@@ -11,12 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlens.functions.scale import clamp, equal_width_bin, label_for_class
+from fieldlens.functions.scale import clamp, colour_ramp, equal_width_bin, label_for_class
 from fieldlens.operators.histogram import equal_width_histogram
 
 # The four census shares, in table order.
 SHARES = ["white", "black", "hispanic", "asian"]
 CLASSES = 100
+# Darkest shade of each share's colour ramp (ramps start at white).
+SHARE_COLOURS = {"white": "#006400", "black": "#000000", "hispanic": "#FF8C00", "asian": "#9400D3"}
+
+
+def shade_labels(measure: str) -> list[str]:
+    """The 100 shades from white to the share's colour, for ``choropleth_classes``."""
+    return colour_ramp("#FFFFFF", SHARE_COLOURS[_check(measure)], CLASSES)
 
 
 def _check(measure: str) -> str:

@@ -119,3 +119,9 @@ def test_waiting_quartiles_rank_error(spark, sf_small):
         for q, v in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert any(abs(k - q * n) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_shade_labels_ramp_from_white():
+    labels = census.shade_labels("white")
+    assert len(labels) == 100 and labels[0] == "#FFFFFF" and labels[-1] == "#006400"
+    assert census.shade_labels("black")[50] == "#7E7E7E"
