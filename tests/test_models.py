@@ -123,3 +123,42 @@ def test_two_categoricals_and_id_columns(spark):
     assert len(model.coefficients) == 3
     corr = modelling.correlation_matrix(df, spec).collect()
     assert len(corr) == 9
+
+
+def _elastic_net_optimum(x, y, reg, l1_share):
+    """Exact optimum of the standardised elastic-net objective by coordinate descent."""
+    import numpy as np
+
+    n = len(y)
+    sx, sy = x.std(axis=0), y.std()
+    safe = np.where(sx > 0, sx, 1.0)
+    z = (x - x.mean(axis=0)) / safe
+    yt = (y - y.mean()) / sy
+    lam = reg / sy
+    gram, corr = z.T @ z / n, z.T @ yt / n
+    u = np.zeros(x.shape[1])
+    for _ in range(100000):
+        before = u.copy()
+        for j in range(len(u)):
+            if sx[j] == 0:
+                continue
+            rho = corr[j] - gram[j] @ u + gram[j, j] * u[j]
+            u[j] = np.sign(rho) * max(abs(rho) - lam * l1_share, 0.0) / (gram[j, j] + lam * (1 - l1_share))
+        if np.max(np.abs(u - before)) < 1e-13:
+            break
+    w = sy * u / safe
+    return w, y.mean() - (w * x.mean(axis=0)).sum()
+
+
+def test_elastic_net_reaches_the_optimum(spark, sf_small):
+    from fieldlens.operators import modelling
+
+    clean = jobs.flights_clean(spark, sf_small)
+    spec = flight_model.SPEC
+    pdf = modelling.index_categoricals(clean, spec).select(*spec.feature_columns(clean), "ArrDelay").toPandas()
+    x = pdf[spec.feature_columns(clean)].to_numpy(float)
+    y = pdf["ArrDelay"].to_numpy(float)
+    w, b = _elastic_net_optimum(x, y, flight_model.NET_REG, flight_model.NET_L1_SHARE)
+    got = {r.term: r.value for r in jobs.flight_elastic_net(spark, sf_small).collect()}
+    for name, exact in zip([*flight_model.FEATURE_NAMES, "intercept"], [*w, b]):
+        assert abs(got[name] - exact) <= max(0.05 * abs(exact), 0.01), (name, got[name], exact)
