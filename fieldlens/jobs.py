@@ -239,8 +239,8 @@ def panel_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _median_day(prepared: DataFrame):
-    """The dashboards' default day, as a lazily evaluated scalar."""
-    return panel.date_bounds(prepared).select("median_day").scalar()
+    """The dashboards' default day: one date, computed once like a start-up value."""
+    return panel.date_bounds(prepared).first()["median_day"]
 
 
 def region_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,18 +23,33 @@ def value_bounds(values: DataFrame, column: str) -> tuple[Column, Column]:
     return bounds.getField("lo"), bounds.getField("hi")
 
 
+def with_bounds(df: DataFrame, values: DataFrame, column: str, lo: str = "_lo", hi: str = "_hi") -> DataFrame:
+    """``df`` with the smallest and largest ``column`` of ``values`` as two columns.
+
+    Projecting the scalar bounds once keeps per-row expressions that use
+    them several times (bins, edges, scale positions) referring to plain
+    columns; Catalyst keeps that projection separate instead of repeating
+    the subquery inside each expression.
+    """
+    low, high = value_bounds(values, column)
+    return df.select("*", low.alias(lo), high.alias(hi))
+
+
 def equal_width_histogram(df: DataFrame, value: str | Column, n: int = 30) -> DataFrame:
     """Counts of the non-null values in ``n`` right-closed equal-width bins.
 
     Bin 1 also holds the minimum; when all values are equal they all go to
-    bin ``ceil(n / 2)``.  Every bin 1..n is returned, empty ones with count 0,
+    bin ``ceil(n / 2)``; with no values every count is 0 and edges are null.  Every bin 1..n is returned, empty ones with count 0,
     with its ``lower`` and ``upper`` edge.  Counting is a partial aggregate on
     at most ``n`` keys, so the shuffle is tiny whatever the data size.
     """
     if not 1 <= n <= MAX_BINS:
         raise ValueError(f"n must be between 1 and {MAX_BINS}")
     values = df.select(as_column(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    lo, hi = value_bounds(values, "x")
+    # The edges depend on both bounds, so they are fetched first: one
+    # partial aggregate whose two numbers are all that reach the driver.
+    low, high = values.agg(F.min("x"), F.max("x")).first()
+    lo, hi = F.lit(low).cast("double"), F.lit(high).cast("double")
     counts = values.groupBy(equal_width_bin(F.col("x"), lo, hi, n).alias("bin")).agg(
         F.count(F.lit(1)).alias("count")
     )

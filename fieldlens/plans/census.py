@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.functions.scale import clamp, colour_ramp, equal_width_bin, label_for_class
-from fieldlens.operators.histogram import equal_width_histogram
+from fieldlens.operators.histogram import equal_width_histogram, with_bounds
 
 # The four census shares, in table order.
 SHARES = ["white", "black", "hispanic", "asian"]
@@ -46,11 +46,12 @@ def choropleth_classes(
     clamped = counties.select(
         "position", "name", F.col(measure).alias("value"), clamp(measure, lo, hi).alias("clamped")
     )
-    bounds = clamped.select(F.struct(F.min("clamped").alias("lo"), F.max("clamped").alias("hi"))).scalar()
-    cls = equal_width_bin(F.col("clamped"), bounds.getField("lo"), bounds.getField("hi"), CLASSES)
-    return clamped.select(
-        "position", "name", "value", "clamped", cls.alias("class"), label_for_class(cls, labels).alias("shade")
+    scaled = with_bounds(clamped, clamped, "clamped")
+    classed = scaled.select(
+        "position", "name", "value", "clamped",
+        equal_width_bin(F.col("clamped"), F.col("_lo"), F.col("_hi"), CLASSES).alias("class"),
     )
+    return classed.withColumn("shade", label_for_class(F.col("class"), labels))
 
 
 def classes_long(counties: DataFrame, lo: float = 0.0, hi: float = 100.0) -> DataFrame:

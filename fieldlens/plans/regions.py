@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.functions.scale import colour_stop, log_position
+from fieldlens.operators.histogram import with_bounds
 from fieldlens.plans.panel import WHOLE_WORLD, check_measure
 
 PLACEHOLDER_CODE = "-99"
@@ -69,6 +70,7 @@ def region_snapshot(panel: DataFrame, features: DataFrame, day, measure: str, co
 
     The scale bounds are the smallest and largest positive values in the
     result, taken as one scalar aggregate, so no cross join is needed.
+    ``day`` is a date (or a date column expression).
     """
     check_measure(measure)
     regions = _region_keys(features)
@@ -78,12 +80,11 @@ def region_snapshot(panel: DataFrame, features: DataFrame, day, measure: str, co
         data = data.where(F.col("continent") == continent)
     data = data.select("iso_code", F.col(measure).alias("value"))
     joined = _join_code(regions, data).select("feature_id", "iso_a3", "name", "value")
-    positive = joined.where(F.col("value") > 0)
-    bounds = positive.select(F.struct(F.min("value").alias("lo"), F.max("value").alias("hi"))).scalar()
-    position = log_position("value", bounds.getField("lo"), bounds.getField("hi"))
-    return joined.select(
-        "feature_id", "iso_a3", "name", "value", position.alias("position"), colour_stop(position).alias("stop")
+    scaled = with_bounds(joined, joined.where(F.col("value") > 0), "value")
+    placed = scaled.select(
+        "feature_id", "iso_a3", "name", "value", log_position("value", F.col("_lo"), F.col("_hi")).alias("position")
     )
+    return placed.withColumn("stop", colour_stop(F.col("position")))
 
 
 def region_snapshot_all_days(panel: DataFrame, features: DataFrame, measure: str) -> DataFrame:

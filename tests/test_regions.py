@@ -125,3 +125,11 @@ def test_shade_labels_ramp_from_white():
     labels = census.shade_labels("white")
     assert len(labels) == 100 and labels[0] == "#FFFFFF" and labels[-1] == "#006400"
     assert census.shade_labels("black")[50] == "#7E7E7E"
+
+
+def test_histogram_of_no_values(spark):
+    from fieldlens.operators.histogram import equal_width_histogram
+
+    empty = spark.createDataFrame([(None,), (None,)], "x double")
+    hist = equal_width_histogram(empty, "x", 3).collect()
+    assert [(h.bin, h.lower, h["count"]) for h in hist] == [(1, None, 0), (2, None, 0), (3, None, 0)]
