@@ -1,4 +1,4 @@
--- DuckDB reference query over the county_shares table.
+-- DuckDB statement of the expected result over the county_shares table.
 WITH c AS (
   SELECT position, name, white AS value, CASE WHEN white IS NULL THEN NULL ELSE least(greatest(white, 0.0), 100.0) END AS clamped
   FROM county_shares

@@ -1,4 +1,4 @@
--- DuckDB reference query over the country_days and map_features tables.
+-- DuckDB statement of the expected result over the country_days and map_features tables.
 WITH dated AS (
   SELECT *, CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(date AS DATE) END AS day
   FROM country_days 

@@ -1,4 +1,4 @@
--- DuckDB reference query over the county_shares table.
+-- DuckDB statement of the expected result over the county_shares table.
 WITH long AS (
   SELECT position, measure, value FROM county_shares
   UNPIVOT INCLUDE NULLS (value FOR measure IN (white, black, hispanic, asian))

@@ -1,4 +1,4 @@
--- DuckDB reference query over the county_shares table.
+-- DuckDB statement of the expected result over the county_shares table.
 WITH vals AS (SELECT CAST(white AS DOUBLE) AS x FROM county_shares WHERE white IS NOT NULL),
 b AS (SELECT min(x) AS lo, max(x) AS hi FROM vals),
 binned AS (

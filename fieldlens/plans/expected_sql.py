@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``<job>.sql`` file in this folder is an independent statement of a
 job's result over the raw tables, registered as views under their table
@@ -12,16 +12,16 @@ from importlib import resources
 
 
 def available() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+    """Names of the jobs that have expected-result SQL."""
     folder = resources.files(__package__)
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
 def load(name: str) -> str:
-    """The reference SQL of job ``name``."""
+    """The expected-result SQL of job ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
 def all_sql() -> dict[str, str]:
-    """Every reference statement, keyed by job name."""
+    """Every expected-result statement, keyed by job name."""
     return {name: load(name) for name in available()}

@@ -1,4 +1,4 @@
--- DuckDB reference query over the flight_records table.
+-- DuckDB statement of the expected result over the flight_records table.
 WITH typed AS (
   SELECT record_id, source_file, UniqueCarrier, CRSDepTime AS crs_dep_text,
     (coalesce(Year = 'Year', false) AND coalesce(Month = 'Month', false) AND coalesce(DayofMonth = 'DayofMonth', false) AND coalesce(DayOfWeek = 'DayOfWeek', false) AND coalesce(DepTime = 'DepTime', false) AND coalesce(CRSDepTime = 'CRSDepTime', false) AND coalesce(ArrTime = 'ArrTime', false) AND coalesce(CRSArrTime = 'CRSArrTime', false) AND coalesce(UniqueCarrier = 'UniqueCarrier', false) AND coalesce(FlightNum = 'FlightNum', false) AND coalesce(TailNum = 'TailNum', false) AND coalesce(ActualElapsedTime = 'ActualElapsedTime', false) AND coalesce(CRSElapsedTime = 'CRSElapsedTime', false) AND coalesce(AirTime = 'AirTime', false) AND coalesce(ArrDelay = 'ArrDelay', false) AND coalesce(DepDelay = 'DepDelay', false) AND coalesce(Origin = 'Origin', false) AND coalesce(Dest = 'Dest', false) AND coalesce(Distance = 'Distance', false) AND coalesce(TaxiIn = 'TaxiIn', false) AND coalesce(TaxiOut = 'TaxiOut', false) AND coalesce(Cancelled = 'Cancelled', false) AND coalesce(CancellationCode = 'CancellationCode', false) AND coalesce(Diverted = 'Diverted', false) AND coalesce(CarrierDelay = 'CarrierDelay', false) AND coalesce(WeatherDelay = 'WeatherDelay', false) AND coalesce(NASDelay = 'NASDelay', false) AND coalesce(SecurityDelay = 'SecurityDelay', false) AND coalesce(LateAircraftDelay = 'LateAircraftDelay', false)) AS is_header,

@@ -1,4 +1,4 @@
--- DuckDB reference query over the flight_records table.
+-- DuckDB statement of the expected result over the flight_records table.
 SELECT min(record_id) AS first_record_id, CAST(count(*) AS BIGINT) AS copies,
        list_sort(list(record_id)) AS record_ids
 FROM flight_records

@@ -1,4 +1,4 @@
--- DuckDB reference query over the country_days and map_features tables.
+-- DuckDB statement of the expected result over the country_days and map_features tables.
 SELECT feature_id, properties['iso-a3'] AS iso_a3, properties['name'] AS name, properties['continent'] AS continent,
        geometry.type AS geometry_type,
        CAST(CASE WHEN geometry.type = 'Polygon' THEN 1

@@ -1,4 +1,4 @@
--- DuckDB reference query over the pagecount_lines table.
+-- DuckDB statement of the expected result over the pagecount_lines table.
 WITH split AS (
   SELECT dump_file, dump_hour, arrived_at, line, string_split(rtrim(line, ' '), ' ') AS f
   FROM pagecount_lines

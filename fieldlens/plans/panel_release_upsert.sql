@@ -1,4 +1,4 @@
--- DuckDB reference query over the country_days and map_features tables.
+-- DuckDB statement of the expected result over the country_days and map_features tables.
 SELECT iso_code, continent, location, date, total_cases, new_cases, new_cases_smoothed, total_deaths, new_deaths, new_deaths_smoothed, total_cases_per_million, new_cases_per_million, new_cases_smoothed_per_million, total_deaths_per_million, new_deaths_per_million, new_deaths_smoothed_per_million, reproduction_rate, people_fully_vaccinated_per_hundred, total_boosters_per_hundred, stringency_index, population, release_ts FROM (
   SELECT *, row_number() OVER (
     PARTITION BY iso_code, date

@@ -1,4 +1,4 @@
-"""Row comparison between Spark results and DuckDB reference queries."""
+"""Row comparison between Spark results and DuckDB statements of the expected rows."""
 
 from __future__ import annotations
 
