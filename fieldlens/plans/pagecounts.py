@@ -246,6 +246,13 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("line"),
     )
-    stamp = F.regexp_extract("dump_file", r"pagecounts-([0-9]{8}-[0-9]{2})", 1)
-    hour = F.try_to_timestamp(stamp, F.lit("yyyyMMdd-HH")).cast("timestamp_ntz")
-    return raw.select("dump_file", hour.alias("dump_hour"), F.col("arrived_at").cast("timestamp_ntz"), "line")
+    return raw.select(
+        "dump_file", hour_of_dump_file(F.col("dump_file")).alias("dump_hour"),
+        F.col("arrived_at").cast("timestamp_ntz"), "line",
+    )
+
+
+def hour_of_dump_file(name: Column) -> Column:
+    """The hour a ``pagecounts-YYYYMMDD-HH0000`` file covers, or null for other names."""
+    stamp = F.regexp_extract(name, r"pagecounts-([0-9]{8}-[0-9]{2})", 1)
+    return F.try_to_timestamp(stamp, F.lit("yyyyMMdd-HH")).cast("timestamp_ntz")

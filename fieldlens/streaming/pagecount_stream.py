@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.plans.pagecounts import classify_lines
+from fieldlens.plans.pagecounts import classify_lines, hour_of_dump_file
 from fieldlens.streaming.changelog import changelog_writer, current_view, run_to_completion
 
 LOG_SCHEMA = "dump_file string, dump_hour timestamp_ntz, arrived_at timestamp_ntz, line string"
@@ -27,6 +27,23 @@ def read_log_stream(spark: SparkSession, landing: str, files_per_batch: int | No
     return reader.parquet(landing)
 
 
+def read_raw_log_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Log rows from raw hourly text files (``pagecounts-YYYYMMDD-HH0000``) as they land.
+
+    The file name gives the file and its hour; the file's modification time
+    stands for its arrival.
+    """
+    reader = spark.readStream.format("text")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    raw = reader.load(landing).select(
+        F.col("_metadata.file_name").alias("dump_file"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+        F.col("value").alias("line"),
+    )
+    return raw.select("dump_file", hour_of_dump_file(F.col("dump_file")).alias("dump_hour"), "arrived_at", "line")
+
+
 def _totals(df: DataFrame, keys) -> DataFrame:
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("lines"),

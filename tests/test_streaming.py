@@ -102,3 +102,18 @@ def test_panel_upsert_out_of_order(spark, scratch):
     everything = frames[0].unionByName(frames[1]).unionByName(frames[2])
     batch = panel.upsert_all_releases(everything)
     assert panel_stream.upserted_table(spark, table).exceptAll(batch).count() == 0
+
+
+def test_raw_text_log_stream(spark, scratch):
+    landing = os.path.join(scratch, "raw")
+    os.makedirs(landing)
+    # made-up hourly log files
+    with open(os.path.join(landing, "pagecounts-20250303-050000"), "w") as f:
+        f.write("en A 1 10\nde B 2 20\nbroken\n")
+    with open(os.path.join(landing, "pagecounts-20250303-060000"), "w") as f:
+        f.write("en A 3 30\n")
+    stream = pagecount_stream.read_raw_log_stream(spark, landing, files_per_batch=1)
+    table = os.path.join(scratch, "windows")
+    pagecount_stream.start_hourly_windows(stream, table, os.path.join(scratch, "ckpt"))
+    got = {(r.window_start.hour, r.project_name): r.requests for r in pagecount_stream.hourly_windows_table(spark, table).collect()}
+    assert got == {(5, "en"): 1, (5, "de"): 2, (6, "en"): 3}
