@@ -3,6 +3,7 @@
     python -m fieldlens flight-delay --folder DIR --files 2003.csv 2004.csv
     python -m fieldlens flights-clean --folder DIR --files 2003.csv --output PATH
     python -m fieldlens pagecount-report --log PATH [--prefix en] [--strict]
+    python -m fieldlens panel-prepare --csv PATH --output PATH [--rejected PATH]
     python -m fieldlens job NAME --tables DIR [--output PATH]
     python -m fieldlens list
 """
@@ -14,7 +15,7 @@ import inspect
 import sys
 
 from fieldlens import jobs
-from fieldlens.plans import flight_model, flights, pagecounts
+from fieldlens.plans import flight_model, flights, pagecounts, panel
 from fieldlens.session import build_session
 
 
@@ -47,6 +48,11 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("--strict", action="store_true", help="fail on the first malformed line")
     report.add_argument("--top", type=int, default=5, help="also show the top rows by bytes")
 
+    prep = sub.add_parser("panel-prepare", help="prepare the country-by-day panel from CSV exports")
+    prep.add_argument("--csv", required=True)
+    prep.add_argument("--output", required=True)
+    prep.add_argument("--rejected", default=None, help="also write rows with unreadable dates here")
+
     job = sub.add_parser("job", help="run one job over a folder of Parquet tables")
     job.add_argument("name", choices=_job_names())
     job.add_argument("--tables", required=True)
@@ -75,6 +81,8 @@ def main(argv: list[str] | None = None) -> int:
             pagecounts.parse_lines(lines, strict=True).write.format("noop").mode("overwrite").save()
         pagecounts.report(lines, args.prefix).show(truncate=False)
         pagecounts.top_pages(pagecounts.parse_lines(lines), args.prefix, args.top).show(truncate=False)
+    elif args.command == "panel-prepare":
+        panel.write_prepared(panel.read_export_csv(spark, args.csv), args.output, args.rejected)
     elif args.command == "job":
         result = getattr(jobs, args.name)(spark, args.tables)
         if args.output:

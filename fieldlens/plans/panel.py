@@ -49,6 +49,35 @@ WHOLE_WORLD = "The Whole World"
 DEFAULT_MEASURE = "new_cases_smoothed_per_million"
 
 
+def read_export_csv(spark, path: str) -> DataFrame:
+    """The indicator export from header CSV files, columns matched by name.
+
+    Measures are cast to double (``NA`` and other text become null), the
+    date stays text for strict parsing later, and ``release_ts`` is taken
+    from the files when present, else from each file's modification time.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    present = set(raw.columns)
+    cols = []
+    for c in ["iso_code", "continent", "location", "date"]:
+        cols.append((F.col(c) if c in present else F.lit(None).cast("string")).alias(c))
+    for m in ALL_MEASURES:
+        cols.append((F.col(m).try_cast("double") if m in present else F.lit(None).cast("double")).alias(m))
+    if "release_ts" in present:
+        release = F.col("release_ts").try_cast("timestamp_ntz")
+    else:
+        release = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    cols.append(release.alias("release_ts"))
+    return raw.select(*cols)
+
+
+def write_prepared(rows: DataFrame, path: str, rejected_path: str | None = None, mode: str = "errorifexists") -> None:
+    """Write the prepared panel, and optionally the rows set aside for unreadable dates."""
+    prepare(rows).write.mode(mode).parquet(path)
+    if rejected_path:
+        rejected_dates(rows).write.mode(mode).parquet(rejected_path)
+
+
 def check_measure(measure: str) -> str:
     if measure not in MEASURES:
         raise ValueError(f"unknown measure {measure!r}; choose one of {MEASURES}")

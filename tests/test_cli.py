@@ -28,3 +28,30 @@ def test_job_command_writes_output(spark, sf_tiny, scratch):
     out = os.path.join(scratch, "hist")
     assert cli.main(["job", "waiting_histogram", "--tables", sf_tiny, "--output", out]) == 0
     assert spark.read.parquet(out).count() == 30
+
+
+def test_panel_prepare_from_csv(spark, sf_tiny, scratch):
+    from fieldlens import jobs
+
+    rows = spark.read.parquet(os.path.join(sf_tiny, "country_days.parquet"))
+    rows.coalesce(1).write.option("header", True).csv(os.path.join(scratch, "export"))
+    out, rejected = os.path.join(scratch, "panel"), os.path.join(scratch, "bad_dates")
+    assert cli.main(["panel-prepare", "--csv", os.path.join(scratch, "export"), "--output", out, "--rejected", rejected]) == 0
+    prepared = spark.read.parquet(out)
+    expected = jobs.panel_prepare(spark, sf_tiny)
+    assert prepared.exceptAll(expected).count() == 0 and expected.exceptAll(prepared).count() == 0
+    bad = spark.read.parquet(rejected).count()
+    total = rows.count()
+    assert bad < total
+
+
+def test_snapshots_partitioned_by_date(spark, sf_tiny, scratch):
+    from fieldlens import jobs
+    from fieldlens.plans import regions
+
+    snaps = jobs.region_snapshot_all_days(spark, sf_tiny)
+    out = os.path.join(scratch, "snapshots")
+    regions.write_snapshots_by_date(snaps, out)
+    folders = [d for d in os.listdir(out) if d.startswith("date=")]
+    assert len(folders) == snaps.select("date").distinct().count()
+    assert spark.read.parquet(out).count() == snaps.count()
