@@ -76,7 +76,8 @@ def clean_flights(records: DataFrame, id_cols: list[str] | None = None) -> DataF
 
     Header rows need no test of their own here: their cancel flag is the
     text ``Cancelled``, which is not a number, so the cancel test drops them
-    and the scan can stay pruned to the nine columns the result uses.
+    and the scan can stay pruned to the ten columns the result and the
+    cancel test use.
     """
     id_cols = ["record_id"] if id_cols is None else id_cols
     # Casts are projected once; the hour is derived from the projected

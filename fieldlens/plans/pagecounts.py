@@ -60,17 +60,11 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """
     typed = _typed_fields(lines)
     if strict:
+        # A filter condition is always evaluated, so the error cannot be pruned away.
         problem = problem_of(F.col("_field_count"), F.col("num_requests"), F.col("content_size"))
-        check = F.when(
-            problem.isNotNull(),
-            F.raise_error(F.concat(F.lit("malformed log line ("), problem, F.lit("): "), F.col("line"))),
-        )
-        typed = typed.withColumn("_checked", check)
+        error = F.raise_error(F.concat(F.lit("malformed log line ("), problem, F.lit("): "), F.col("line")))
+        typed = typed.where(F.when(problem.isNotNull(), error).isNull())
     outputs = {c: F.col(c) for c in PARSED_COLUMNS}
-    if strict:
-        outputs["_checked"] = F.col("_checked")
-        parsed = select_complete_rows(typed, outputs, ["num_requests", "content_size"])
-        return parsed.drop("_checked")
     return select_complete_rows(typed, outputs, ["num_requests", "content_size"])
 
 

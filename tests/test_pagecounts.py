@@ -99,3 +99,11 @@ def test_write_parsed_and_quarantine(spark, scratch):
     pagecounts.write_parsed_log(lines, f"{scratch}/parsed", f"{scratch}/quarantine")
     assert spark.read.parquet(f"{scratch}/parsed").count() == 1
     assert spark.read.parquet(f"{scratch}/quarantine").collect()[0].reason == "bad_number"
+
+
+def test_strict_mode_fails_even_when_only_counting(spark):
+    lines = _lines(spark, ["en A 1 10", "en A 1"])
+    with pytest.raises(Exception, match="malformed log line"):
+        pagecounts.parse_lines(lines, strict=True).count()
+    with pytest.raises(Exception, match="malformed log line"):
+        pagecounts.parse_lines(lines, strict=True).select("project_name").collect()
