@@ -285,11 +285,9 @@ def panel_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def panel_as_of_release(spark: SparkSession, folder: str) -> DataFrame:
     """The panel as known halfway between the first and last publication."""
     rows = _country_days(spark, folder)
-    mid = rows.select(
-        F.timestamp_micros(
-            ((F.unix_micros(F.min("release_ts").cast("timestamp")) + F.unix_micros(F.max("release_ts").cast("timestamp"))) / 2).cast("bigint")
-        ).cast("timestamp_ntz")
-    ).scalar()
+    first, last = F.min("release_ts"), F.max("release_ts")
+    half = (F.timestamp_diff("MICROSECOND", first, last) / 2).cast("bigint")
+    mid = rows.select(F.timestamp_add("MICROSECOND", half, first)).scalar()
     return panel.as_of_release(rows, mid)
 
 
