@@ -163,6 +163,27 @@ def merge_releases(current: DataFrame, batch: DataFrame) -> DataFrame:
     return best.select(*RAW_COLUMNS)
 
 
+def merge_release_into(spark, table_root: str, batch: DataFrame, version: int) -> str:
+    """Merge a release batch into version ``version - 1`` of a keyed table, writing ``version``.
+
+    Versions live side by side as ``<table_root>/version=<n>``; nothing is
+    overwritten, so readers of an older version are never disturbed, and
+    each written version starts a fresh lineage.  Version 0 is the first
+    batch alone.  Re-applying a batch gives a version equal to the last.
+    Returns the path written.
+    """
+    if version < 0:
+        raise ValueError("version must be at least 0")
+    if version == 0:
+        merged = merge_releases(batch.limit(0), batch)
+    else:
+        current = spark.read.parquet(f"{table_root}/version={version - 1}")
+        merged = merge_releases(current, batch)
+    path = f"{table_root}/version={version}"
+    merged.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def upsert_all_releases(rows: DataFrame) -> DataFrame:
     """The keyed table after merging every release.
 

@@ -122,3 +122,19 @@ def test_series_points_total(spark, sf_small):
     for r in packed.collect():
         dates = [p.date for p in r.points]
         assert dates == sorted(dates)
+
+
+def test_versioned_release_table(spark, sf_small, scratch):
+    rows = spark.read.parquet(f"{sf_small}/country_days.parquet")
+    day = F.to_date("release_ts")
+    batches = [rows.where(day < "2021-01-01"), rows.where((day >= "2021-01-01") & (day < "2022-01-01")),
+               rows.where(day >= "2022-01-01")]
+    root = f"{scratch}/releases"
+    for version, batch in enumerate(batches):
+        panel.merge_release_into(spark, root, batch, version)
+    last = spark.read.parquet(f"{root}/version=2")
+    full = panel.upsert_all_releases(rows)
+    assert last.exceptAll(full).count() == 0 and full.exceptAll(last).count() == 0
+    panel.merge_release_into(spark, root, batches[1], 3)       # a batch applied again
+    again = spark.read.parquet(f"{root}/version=3")
+    assert again.exceptAll(last).count() == 0 and last.exceptAll(again).count() == 0
