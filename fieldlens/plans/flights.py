@@ -191,22 +191,30 @@ def preview(clean: DataFrame, n: int = 3) -> DataFrame:
     return clean.orderBy("record_id").limit(n)
 
 
-def duplicate_groups(records: DataFrame) -> DataFrame:
-    """Groups of records identical in all 29 fields (null equal to null).
+def _duplicate_candidates(records: DataFrame) -> DataFrame:
+    """Non-header records whose 64-bit field hash occurs more than once.
 
     Copies are rare, so the 29 text fields are not shuffled for every
-    record.  A 64-bit hash of the fields (with a null marker per field)
-    finds candidate groups while only (hash, count) pairs cross the network;
-    the exact grouping on the fields then runs on candidate rows only, so
-    hash collisions cannot merge different flights.  Both steps aggregate
-    map-side, so a very large group of copies is combined inside each task.
+    record: a hash of the fields (with a null marker per field) finds
+    candidates while only (hash, count) pairs cross the network.  Exact
+    grouping on the fields afterwards keeps hash collisions from merging
+    different flights.
     """
     fields = drop_header_rows(records, FLIGHT_FIELDS)
     markers = [F.isnull(F.col(c)) for c in FLIGHT_FIELDS]
     hashed = fields.withColumn("_h", F.xxhash64(*[F.col(c) for c in FLIGHT_FIELDS], *markers))
     repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi")
-    groups = candidates.groupBy(*FLIGHT_FIELDS).agg(
+    return hashed.join(repeated, "_h", "left_semi")
+
+
+def duplicate_groups(records: DataFrame) -> DataFrame:
+    """Groups of records identical in all 29 fields (null equal to null), ids packed per group.
+
+    Both steps aggregate map-side, so a very large group of copies is
+    combined inside each task; its id list is still one row, so for
+    unbounded groups use ``duplicate_members``.
+    """
+    groups = _duplicate_candidates(records).groupBy(*FLIGHT_FIELDS).agg(
         F.min("record_id").alias("first_record_id"),
         F.count(F.lit(1)).alias("copies"),
         F.array_sort(F.collect_list("record_id")).alias("record_ids"),
@@ -214,6 +222,21 @@ def duplicate_groups(records: DataFrame) -> DataFrame:
     return groups.where(F.col("copies") >= 2).select("first_record_id", "copies", "record_ids")
 
 
+def duplicate_members(records: DataFrame) -> DataFrame:
+    """(first_record_id, copies, record_id) for every record that has a copy.
+
+    The long form of ``duplicate_groups``: group sizes and first ids are
+    algebraic aggregates, and members are joined back on the fields, so no
+    row grows with a group (adaptive execution splits a hot group's join).
+    """
+    candidates = _duplicate_candidates(records)
+    groups = candidates.groupBy(*FLIGHT_FIELDS).agg(
+        F.min("record_id").alias("first_record_id"), F.count(F.lit(1)).alias("copies")
+    ).where(F.col("copies") >= 2)
+    members = candidates.join(groups, [candidates[c].eqNullSafe(groups[c]) for c in FLIGHT_FIELDS], "inner")
+    return members.select("first_record_id", "copies", candidates["record_id"])
+
+
 def carrier_delay_summary(clean: DataFrame) -> DataFrame:
     """Flights and mean, smallest and largest arrival delay per carrier."""
     return clean.groupBy(F.col("UniqueCarrier").alias("carrier")).agg(

@@ -178,3 +178,10 @@ def test_rename_columns(spark):
     df = spark.createDataFrame([(1, 2)], "a int, b int")
     assert rename_columns(df, ["x", "y"]).columns == ["x", "y"]
     assert rename_columns(df, {"b": "z"}).columns == ["a", "z"]
+
+
+def test_duplicate_members_match_groups(spark, sf_small):
+    records = spark.read.parquet(os.path.join(sf_small, "flight_records.parquet"))
+    packed = flights.duplicate_groups(records).select("first_record_id", "copies", F.explode("record_ids").alias("record_id"))
+    members = flights.duplicate_members(records)
+    assert members.exceptAll(packed).count() == 0 and packed.exceptAll(members).count() == 0
