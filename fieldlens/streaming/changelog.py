@@ -34,13 +34,37 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def current_view(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """The latest emitted row of every key: the table's current state."""
+def current_view(
+    spark: SparkSession, path: str, keys: list[str], columns: list[str], snapshot: str | None = None
+) -> DataFrame:
+    """The latest emitted row of every key: the table's current state.
+
+    With ``snapshot`` (written by ``write_snapshot``), only batches after the
+    snapshot's last batch are read from the log (partition pruning on
+    ``batch_id``), so reading stays proportional to the table, not to the
+    stream's age.
+    """
     log = spark.read.parquet(path)
+    if snapshot:
+        base = spark.read.parquet(snapshot)
+        since = base.agg(F.max(BATCH_COLUMN)).scalar()
+        log = log.where(F.col(BATCH_COLUMN) > since).unionByName(base)
     latest = latest_by_key(log, keys, [BATCH_COLUMN], columns)
     return latest.select(*keys, *[c for c in columns if c not in keys])
 
 
+def write_snapshot(spark: SparkSession, path: str, keys: list[str], columns: list[str], snapshot: str,
+                   previous: str | None = None) -> None:
+    """Write the current state, tagged with the last batch it includes, as a new table."""
+    log = spark.read.parquet(path)
+    if previous:
+        base = spark.read.parquet(previous)
+        since = base.agg(F.max(BATCH_COLUMN)).scalar()
+        log = log.where(F.col(BATCH_COLUMN) > since).unionByName(base)
+    latest = latest_by_key(log, keys, [BATCH_COLUMN], columns)
+    latest.select(*keys, *[c for c in columns if c not in keys], BATCH_COLUMN).write.mode("errorifexists").parquet(snapshot)
+
+
 def run_to_completion(writer, checkpoint: str, available_now: bool = True):
     """Start a query that processes what is available, wait for it, and return it."""
     query = writer.option("checkpointLocation", checkpoint)

@@ -117,3 +117,22 @@ def test_raw_text_log_stream(spark, scratch):
     pagecount_stream.start_hourly_windows(stream, table, os.path.join(scratch, "ckpt"))
     got = {(r.window_start.hour, r.project_name): r.requests for r in pagecount_stream.hourly_windows_table(spark, table).collect()}
     assert got == {(5, "en"): 1, (5, "de"): 2, (6, "en"): 3}
+
+
+def test_changelog_snapshot_keeps_the_view(spark, scratch):
+    from fieldlens.streaming.changelog import changelog_writer, current_view, write_snapshot
+
+    log = os.path.join(scratch, "log")
+    write = changelog_writer(log)
+    write(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long"), 0)
+    write(spark.createDataFrame([("a", 5)], "k string, v long"), 1)
+    snap = os.path.join(scratch, "snap1")
+    write_snapshot(spark, log, ["k"], ["v"], snap)
+    write(spark.createDataFrame([("b", 7), ("c", 1)], "k string, v long"), 2)
+    write(spark.createDataFrame([("b", 7), ("c", 1)], "k string, v long"), 2)   # a replayed batch
+    full = {r.k: r.v for r in current_view(spark, log, ["k"], ["v"]).collect()}
+    fast = {r.k: r.v for r in current_view(spark, log, ["k"], ["v"], snapshot=snap).collect()}
+    assert full == fast == {"a": 5, "b": 7, "c": 1}
+    snap2 = os.path.join(scratch, "snap2")
+    write_snapshot(spark, log, ["k"], ["v"], snap2, previous=snap)
+    assert {r.k: r.v for r in current_view(spark, log, ["k"], ["v"], snapshot=snap2).collect()} == full
