@@ -77,9 +77,22 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_parsed_log(lines: DataFrame, parsed_path: str, quarantine_path: str, mode: str = "errorifexists") -> None:
-    """Write the parsed table and the quarantine of malformed lines."""
-    parse_lines(lines).write.mode(mode).parquet(parsed_path)
+def write_parsed_log(
+    lines: DataFrame, parsed_path: str, quarantine_path: str, mode: str = "errorifexists", by_day: bool = True
+) -> None:
+    """Write the parsed table and the quarantine of malformed lines.
+
+    With ``by_day`` the parsed table is partitioned by the log day
+    (``log_day``, from dump_hour), so readers of a day or hour range prune
+    whole folders.  Each task writes its own file per day it holds; no
+    shuffle gathers a whole day into one task.
+    """
+    parsed = parse_lines(lines)
+    if by_day:
+        day = F.to_date("dump_hour")
+        parsed.withColumn("log_day", day).write.mode(mode).partitionBy("log_day").parquet(parsed_path)
+    else:
+        parsed.write.mode(mode).parquet(parsed_path)
     bad_lines(lines).write.mode(mode).parquet(quarantine_path)
 
 

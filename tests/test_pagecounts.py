@@ -98,6 +98,7 @@ def test_write_parsed_and_quarantine(spark, scratch):
     lines = _lines(spark, ["en A 1 10", "en A x 10"])
     pagecounts.write_parsed_log(lines, f"{scratch}/parsed", f"{scratch}/quarantine")
     assert spark.read.parquet(f"{scratch}/parsed").count() == 1
+    assert [r.log_day for r in spark.read.parquet(f"{scratch}/parsed").collect()] == [HOUR.date()]
     assert spark.read.parquet(f"{scratch}/quarantine").collect()[0].reason == "bad_number"
 
 
