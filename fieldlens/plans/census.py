@@ -38,15 +38,24 @@ def choropleth_classes(
     lo: float = 0.0,
     hi: float = 100.0,
     labels: list[str] | None = None,
+    class_range: tuple[float, float] | None = None,
 ) -> DataFrame:
-    """Per county: value, clamped value, class 1..100 and optional shade label."""
+    """Per county: value, clamped value, class 1..100 and optional shade label.
+
+    Classes span the observed range of the clamped values, so the palette
+    is fully used; pass ``class_range`` (for example the clamp bounds) to
+    span a fixed range instead, as a legend drawn for that range expects.
+    """
     _check(measure)
     if labels is not None and len(labels) != CLASSES:
         raise ValueError(f"expected {CLASSES} shade labels")
     clamped = counties.select(
         "position", "name", F.col(measure).alias("value"), clamp(measure, lo, hi).alias("clamped")
     )
-    scaled = with_bounds(clamped, clamped, "clamped")
+    if class_range is None:
+        scaled = with_bounds(clamped, clamped, "clamped")
+    else:
+        scaled = clamped.select("*", F.lit(float(class_range[0])).alias("_lo"), F.lit(float(class_range[1])).alias("_hi"))
     classed = scaled.select(
         "position", "name", "value", "clamped",
         equal_width_bin(F.col("clamped"), F.col("_lo"), F.col("_hi"), CLASSES).alias("class"),

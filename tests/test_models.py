@@ -162,3 +162,14 @@ def test_elastic_net_reaches_the_optimum(spark, sf_small):
     got = {r.term: r.value for r in jobs.flight_elastic_net(spark, sf_small).collect()}
     for name, exact in zip([*flight_model.FEATURE_NAMES, "intercept"], [*w, b]):
         assert abs(got[name] - exact) <= max(0.05 * abs(exact), 0.01), (name, got[name], exact)
+
+
+def test_forest_with_many_carriers(spark):
+    from fieldlens.operators import modelling
+
+    rows = [(i, float(i % 5), f"c{i % 40:02d}", float(i % 40) + (i % 5)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, x double, carrier string, y double")
+    spec = modelling.ModelSpec(target="y", categoricals=["carrier"], id_cols=["id"])
+    fit = modelling.fit_random_forest(df, spec, seed=1)
+    report = modelling.forest_report(fit).collect()[0]
+    assert report.rmse < report.mean_rmse

@@ -133,3 +133,13 @@ def test_histogram_of_no_values(spark):
     empty = spark.createDataFrame([(None,), (None,)], "x double")
     hist = equal_width_histogram(empty, "x", 3).collect()
     assert [(h.bin, h.lower, h["count"]) for h in hist] == [(1, None, 0), (2, None, 0), (3, None, 0)]
+
+
+def test_choropleth_with_fixed_class_range(spark):
+    counties = spark.createDataFrame(
+        [(1, "a,x", 0, 30.0, 1.0, 1.0, 1.0), (2, "a,y", 0, 40.0, 1.0, 1.0, 1.0)],
+        "position bigint, name string, total_pop bigint, white double, black double, hispanic double, asian double")
+    observed = {r.position: r["class"] for r in census.choropleth_classes(counties).collect()}
+    fixed = {r.position: r["class"] for r in census.choropleth_classes(counties, class_range=(0.0, 100.0)).collect()}
+    assert observed == {1: 1, 2: 100}
+    assert fixed == {1: 30, 2: 40}
