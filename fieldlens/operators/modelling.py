@@ -62,14 +62,18 @@ def assemble(df: DataFrame, spec: ModelSpec, output: str = "features") -> DataFr
 
 
 def balanced(table: DataFrame, key: str) -> DataFrame:
-    """Spread a modelling table over the cluster's task slots for an iterative fit.
+    """Spread a modelling table evenly for an iterative fit.
 
+    The partition count is the larger of the cluster's task slots and the
+    input's own split count, so a few large input files still use every
+    slot and a very large input is never squeezed into fewer partitions.
     Hashing on the row key and sorting inside each partition keeps every
     partition's rows, and so any seeded per-partition sampling, the same
     from run to run.
     """
     slots = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(slots, key).sortWithinPartitions(key)
+    partitions = max(slots, table.rdd.getNumPartitions())
+    return table.repartition(partitions, key).sortWithinPartitions(key)
 
 
 @dataclass
