@@ -65,14 +65,16 @@ def balanced(table: DataFrame, key: str) -> DataFrame:
     """Spread a modelling table evenly for an iterative fit.
 
     The partition count is the larger of the cluster's task slots and the
-    input's own split count, so a few large input files still use every
-    slot and a very large input is never squeezed into fewer partitions.
+    session's shuffle partition count (which a large job sizes to its data),
+    so small inputs still use every slot and large ones are not squeezed
+    into too few partitions.
     Hashing on the row key and sorting inside each partition keeps every
     partition's rows, and so any seeded per-partition sampling, the same
     from run to run.
     """
-    slots = table.sparkSession.sparkContext.defaultParallelism
-    partitions = max(slots, table.rdd.getNumPartitions())
+    spark = table.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    partitions = max(slots, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return table.repartition(partitions, key).sortWithinPartitions(key)
 
 
