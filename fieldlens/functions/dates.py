@@ -14,3 +14,22 @@ def parse_iso_date(col: str | Column) -> Column:
     """Strict ``yyyy-MM-dd`` calendar date; empty, malformed or impossible text gives null."""
     text = as_column(col)
     return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def wall_clock_as_instant(col: str | Column) -> Column:
+    """A zone-less timestamp as the instant with that wall-clock time in UTC.
+
+    Event-time features such as watermarks need zone-aware timestamps; this
+    conversion goes through epoch microseconds, so no session time zone (or
+    daylight-saving gap) is involved.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), as_column(col)))
+
+
+def instant_as_wall_clock(col: str | Column) -> Column:
+    """The inverse of ``wall_clock_as_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(as_column(col)), _epoch())

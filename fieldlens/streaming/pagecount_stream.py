@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlens.functions.dates import instant_as_wall_clock, wall_clock_as_instant
 from fieldlens.plans.pagecounts import classify_lines, hour_of_dump_file
 from fieldlens.streaming.changelog import changelog_writer, current_view, run_to_completion
 
@@ -81,10 +82,15 @@ def start_hourly_windows(
     """
     parsed = classify_lines(lines).where(F.col("problem").isNull())
     if max_lateness:
-        parsed = parsed.withWatermark("dump_hour", max_lateness)
-    windows = _totals(parsed, [F.window("dump_hour", "1 hour").alias("w"), "project_name"]).select(
-        F.col("w.start").alias("window_start"), "project_name", *TOTAL_COLUMNS
-    )
+        # Watermarks need zone-aware event times; the conversion is exact.
+        parsed = parsed.withColumn("_event", wall_clock_as_instant("dump_hour")).withWatermark("_event", max_lateness)
+        windows = _totals(parsed, [F.window("_event", "1 hour").alias("w"), "project_name"]).select(
+            instant_as_wall_clock(F.col("w.start")).alias("window_start"), "project_name", *TOTAL_COLUMNS
+        )
+    else:
+        windows = _totals(parsed, [F.window("dump_hour", "1 hour").alias("w"), "project_name"]).select(
+            F.col("w.start").alias("window_start"), "project_name", *TOTAL_COLUMNS
+        )
     writer = windows.writeStream.outputMode("update").foreachBatch(changelog_writer(table))
     return run_to_completion(writer, checkpoint, available_now)
 

@@ -73,3 +73,17 @@ def test_log_position(spark):
     stops = _eval(spark, [1.0, 10.0, 100.0], lambda c: colour_stop(log_position(c, F.lit(1.0), F.lit(100.0))), "double")
     assert stops == [0, 4, 9]
     assert _eval(spark, [7.0], lambda c: log_position(c, F.lit(7.0), F.lit(7.0)), "double") == [0.5]
+
+
+def test_wall_clock_round_trip_ignores_session_zone(spark):
+    from fieldlens.functions.dates import instant_as_wall_clock, wall_clock_as_instant
+
+    values = [dt.datetime(2025, 3, 9, 2, 30), dt.datetime(2025, 11, 2, 1, 30), dt.datetime(1999, 12, 31, 23, 59, 59)]
+    df = spark.createDataFrame([(v,) for v in values], "t timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in df.select(instant_as_wall_clock(wall_clock_as_instant("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == values
