@@ -23,13 +23,21 @@ def _epoch() -> Column:
 def wall_clock_as_instant(col: str | Column) -> Column:
     """A zone-less timestamp as the instant with that wall-clock time in UTC.
 
-    Event-time features such as watermarks need zone-aware timestamps; this
-    conversion goes through epoch microseconds, so no session time zone (or
-    daylight-saving gap) is involved.
+    Event-time features such as watermarks need zone-aware timestamps.  The
+    instant is built from the wall-clock fields in UTC, so no session time
+    zone (or daylight-saving gap) is involved.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), as_column(col)))
+    t = as_column(col)
+    return F.make_timestamp(
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.date_part(F.lit("SECOND"), t), F.lit("UTC")
+    )
 
 
 def instant_as_wall_clock(col: str | Column) -> Column:
     """The inverse of ``wall_clock_as_instant``."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(as_column(col)), _epoch())
+
+
+def wall_clock_micros(col: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp, exactly."""
+    return F.unix_micros(wall_clock_as_instant(col))

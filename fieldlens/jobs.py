@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlens.functions.dates import instant_as_wall_clock, wall_clock_micros
 from fieldlens.plans import census, flight_model, flights, geyser, pagecounts, panel, regions
 from fieldlens.sources.tables import read_table
 
@@ -285,9 +286,9 @@ def panel_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def panel_as_of_release(spark: SparkSession, folder: str) -> DataFrame:
     """The panel as known halfway between the first and last publication."""
     rows = _country_days(spark, folder)
-    first, last = F.min("release_ts"), F.max("release_ts")
-    half = (F.timestamp_diff("MICROSECOND", first, last) / 2).cast("bigint")
-    mid = rows.select(F.timestamp_add("MICROSECOND", half, first)).scalar()
+    micros = wall_clock_micros("release_ts")
+    middle = ((F.min(micros) + F.max(micros)) / 2).cast("bigint")
+    mid = rows.select(instant_as_wall_clock(F.timestamp_micros(middle))).scalar()
     return panel.as_of_release(rows, mid)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.functions.casts import strict_long
+from fieldlens.functions.dates import wall_clock_micros
 from fieldlens.functions.logline import field, problem_of, split_fields
 from fieldlens.operators.cleaning import select_complete_rows
 from fieldlens.operators.quantiles import approx_quantiles
@@ -236,10 +237,9 @@ def file_arrivals(lines: DataFrame) -> DataFrame:
         F.min("arrived_at").alias("first_arrival"),
         F.max("arrived_at").alias("last_arrival"),
     )
-    due = F.col("dump_hour") + F.expr("INTERVAL 1 HOUR")
-    # Differences of zone-less timestamps: no session time zone is involved.
-    delay = F.timestamp_diff("MICROSECOND", due, F.col("first_arrival")) / F.lit(3.6e9)
-    return per_file.withColumn("delay_hours", delay)
+    # Exact differences of zone-less timestamps, whatever the session time zone.
+    late = wall_clock_micros("first_arrival") - wall_clock_micros("dump_hour") - F.lit(3_600_000_000)
+    return per_file.withColumn("delay_hours", late / F.lit(3.6e9))
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
@@ -260,6 +260,14 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def hour_of_dump_file(name: Column) -> Column:
-    """The hour a ``pagecounts-YYYYMMDD-HH0000`` file covers, or null for other names."""
+    """The hour a ``pagecounts-YYYYMMDD-HH0000`` file covers, or null for other names.
+
+    Built from the name's fields as a zone-less timestamp, so no session
+    time zone (or daylight-saving gap) shifts it.
+    """
     stamp = F.regexp_extract(name, r"pagecounts-([0-9]{8}-[0-9]{2})", 1)
-    return F.try_to_timestamp(stamp, F.lit("yyyyMMdd-HH")).cast("timestamp_ntz")
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(stamp, start, length).try_cast("int")
+
+    return F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(10, 2), F.lit(0), F.lit(0))
