@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.functions.casts import strict_long
-from fieldlens.functions.dates import wall_clock_micros
+from fieldlens.functions.dates import instant_as_wall_clock, wall_clock_micros
 from fieldlens.functions.logline import field, problem_of, split_fields
 from fieldlens.operators.cleaning import select_complete_rows
 from fieldlens.operators.quantiles import approx_quantiles
@@ -246,7 +246,7 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw hourly log files (``pagecounts-YYYYMMDD-HH0000``) as log rows.
 
     The file name gives ``dump_file`` and ``dump_hour``; the file's
-    modification time stands for its arrival.
+    modification time (as UTC wall-clock time) stands for its arrival.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_name").alias("dump_file"),
@@ -255,7 +255,7 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     )
     return raw.select(
         "dump_file", hour_of_dump_file(F.col("dump_file")).alias("dump_hour"),
-        F.col("arrived_at").cast("timestamp_ntz"), "line",
+        instant_as_wall_clock("arrived_at").alias("arrived_at"), "line",
     )
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlens.functions.dates import parse_iso_date
+from fieldlens.functions.dates import instant_as_wall_clock, parse_iso_date
 from fieldlens.operators.cleaning import fill_missing_zero
 from fieldlens.operators.latest import latest_by_key
 from fieldlens.operators.quantiles import approx_quantiles
@@ -66,7 +66,7 @@ def read_export_csv(spark, path: str) -> DataFrame:
     if "release_ts" in present:
         release = F.col("release_ts").try_cast("timestamp_ntz")
     else:
-        release = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+        release = instant_as_wall_clock("_metadata.file_modification_time")
     cols.append(release.alias("release_ts"))
     return raw.select(*cols)
 

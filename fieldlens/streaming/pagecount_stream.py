@@ -32,14 +32,14 @@ def read_raw_log_stream(spark: SparkSession, landing: str, files_per_batch: int
     """Log rows from raw hourly text files (``pagecounts-YYYYMMDD-HH0000``) as they land.
 
     The file name gives the file and its hour; the file's modification time
-    stands for its arrival.
+    (as UTC wall-clock time) stands for its arrival.
     """
     reader = spark.readStream.format("text")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     raw = reader.load(landing).select(
         F.col("_metadata.file_name").alias("dump_file"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+        instant_as_wall_clock("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("line"),
     )
     return raw.select("dump_file", hour_of_dump_file(F.col("dump_file")).alias("dump_hour"), "arrived_at", "line")
