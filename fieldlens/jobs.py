@@ -160,6 +160,11 @@ def pagecount_top_pages(spark: SparkSession, folder: str) -> DataFrame:
     return pagecounts.top_pages(_parsed(spark, folder), "en", 5, "content_size")
 
 
+def pagecount_top_visited_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Five most requested rows among ``en`` projects (ranked by requests, then bytes)."""
+    return pagecounts.top_pages(_parsed(spark, folder), "en", 5, "num_requests")
+
+
 def pagecount_top_pages_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Five largest ``en`` rows by bytes in every file."""
     return pagecounts.top_pages_per_file(_parsed(spark, folder), "en", 5)
