@@ -1,6 +1,7 @@
 """Command-line entry points.
 
-    python -m fieldlens flight-delay --folder DIR --files 2003.csv 2004.csv
+    python -m fieldlens flight-delay --folder DIR --files 2003.csv 2004.csv [--save-model PATH]
+    python -m fieldlens flight-score --model PATH --folder DIR --files 2008.csv --output PATH
     python -m fieldlens flights-clean --folder DIR --files 2003.csv --output PATH
     python -m fieldlens pagecount-report --log PATH [--prefix en] [--strict]
     python -m fieldlens panel-prepare --csv PATH --output PATH [--rejected PATH]
@@ -15,6 +16,7 @@ import inspect
 import sys
 
 from fieldlens import jobs
+from fieldlens.operators import modelling
 from fieldlens.plans import flight_model, flights, pagecounts, panel
 from fieldlens.session import build_session
 
@@ -35,6 +37,13 @@ def main(argv: list[str] | None = None) -> int:
     delay.add_argument("--folder", required=True)
     delay.add_argument("--files", nargs="+", required=True)
     delay.add_argument("--seed", type=int, default=flight_model.DEFAULT_SEED)
+    delay.add_argument("--save-model", default=None, help="save the fitted forest here for later scoring")
+
+    score = sub.add_parser("flight-score", help="predict arrival delays of yearly CSV files with a saved forest")
+    score.add_argument("--model", required=True)
+    score.add_argument("--folder", required=True)
+    score.add_argument("--files", nargs="+", required=True)
+    score.add_argument("--output", required=True)
 
     clean = sub.add_parser("flights-clean", help="clean yearly flight CSV files into a Parquet table")
     clean.add_argument("--folder", required=True)
@@ -68,8 +77,15 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     if args.command == "flight-delay":
         raw = flights.read_flight_files(spark, args.folder, args.files)
-        fit = flight_model.fit_delay_forest(flights.clean_flights(raw), seed=args.seed)
+        clean = flights.clean_flights(raw)
+        fit = flight_model.fit_delay_forest(clean, seed=args.seed)
         flight_model.forest_report(fit).show(truncate=False)
+        if args.save_model:
+            modelling.save_forest(fit, clean, flight_model.SPEC, args.save_model)
+    elif args.command == "flight-score":
+        raw = flights.read_flight_files(spark, args.folder, args.files)
+        scored = modelling.score_saved_forest(flights.clean_flights(raw), args.model)
+        scored.write.mode("errorifexists").parquet(args.output)
     elif args.command == "flights-clean":
         raw = flights.read_flight_files(spark, args.folder, args.files)
         flights.write_clean_flights(flights.clean_flights(raw), args.output)

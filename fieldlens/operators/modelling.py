@@ -89,6 +89,7 @@ class ForestFit:
     train_mean: float
     max_bins: int
     feature_names: list[str]
+    indexer: object = None
 
 
 def fit_random_forest(
@@ -115,7 +116,9 @@ def fit_random_forest(
 
     cached = balanced(table(), key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        indexer = VectorIndexer(inputCol="raw_features", outputCol="features", maxCategories=max_categories).fit(cached)
+        # "keep" gives values first seen when scoring later an unseen category of their own
+        indexer = VectorIndexer(inputCol="raw_features", outputCol="features", maxCategories=max_categories,
+                                handleInvalid="keep").fit(cached)
         arity = max([len(m) for m in indexer.categoryMaps.values()] or [0])
         data = indexer.transform(cached)
         stats = {r["side"]: r for r in data.groupBy("side").agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean")).collect()}
@@ -131,7 +134,47 @@ def fit_random_forest(
         cached.unpersist()
     test = indexer.transform(table()).where(F.col("side") == "test")
     return ForestFit(model, test, stats["train"]["n"], stats["test"]["n"], stats["train"]["mean"],
-                     max(MIN_BINS, arity), spec.feature_names(df))
+                     max(MIN_BINS, arity), spec.feature_names(df), indexer)
+
+
+def save_forest(fit: ForestFit, df: DataFrame, spec: ModelSpec, path: str) -> None:
+    """Save everything needed to score new rows: dictionaries, slot indexer and forest.
+
+    ``df`` is the table the forest was fitted on (its dictionaries are
+    recomputed, which gives the same indexes).  Fails if ``path`` exists.
+    """
+    spark = df.sparkSession
+    spark.createDataFrame(
+        [(spec.target, spec.categoricals, spec.id_cols, spec.numeric_features(df))],
+        "target string, categoricals array<string>, id_cols array<string>, numeric array<string>",
+    ).coalesce(1).write.mode("errorifexists").json(f"{path}/spec")
+    for c in spec.categoricals:
+        frequency_index(df, c).write.mode("errorifexists").parquet(f"{path}/index_{c}")
+    fit.indexer.save(f"{path}/slots")
+    fit.model.save(f"{path}/forest")
+
+
+def score_saved_forest(df: DataFrame, path: str) -> DataFrame:
+    """Predictions of a saved forest for new rows: ids, target when present, ``prediction``.
+
+    Categorical values the forest never saw get their own unseen category
+    instead of failing the job.
+    """
+    from pyspark.ml.feature import VectorIndexerModel
+    from pyspark.ml.regression import RandomForestRegressionModel
+
+    spark = df.sparkSession
+    saved = spark.read.json(f"{path}/spec").first()
+    spec = ModelSpec(saved["target"], list(saved["categoricals"]), list(saved["id_cols"]))
+    indexed = df
+    for c in spec.categoricals:
+        indexed = apply_index(indexed, c, spark.read.parquet(f"{path}/index_{c}"), spec.index_column(c))
+    columns = [*saved["numeric"], *[spec.index_column(c) for c in spec.categoricals]]
+    assembled = VectorAssembler(inputCols=columns, outputCol="raw_features", handleInvalid="keep").transform(indexed)
+    slots = VectorIndexerModel.load(f"{path}/slots")
+    scored = RandomForestRegressionModel.load(f"{path}/forest").transform(slots.transform(assembled))
+    keep = [*spec.id_cols, *([spec.target] if spec.target in df.columns else [])]
+    return scored.select(*keep, "prediction")
 
 
 def forest_report(fit: ForestFit) -> DataFrame:

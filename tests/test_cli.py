@@ -20,8 +20,13 @@ def test_flights_clean_and_delay_from_csv(spark, sf_tiny, scratch, capsys):
                      "--output", out, "--rejected", os.path.join(scratch, "rejected")]) == 0
     cleaned = spark.read.parquet(out)
     assert cleaned.count() > 0 and "TaxiOut" in cleaned.columns
-    assert cli.main(["flight-delay", "--folder", os.path.join(scratch, "in"), "--files", *names]) == 0
+    model = os.path.join(scratch, "model")
+    assert cli.main(["flight-delay", "--folder", os.path.join(scratch, "in"), "--files", *names, "--save-model", model]) == 0
     assert "mean_rmse" in capsys.readouterr().out
+    scored = os.path.join(scratch, "scored")
+    assert cli.main(["flight-score", "--model", model, "--folder", os.path.join(scratch, "in"), "--files", names[0],
+                     "--output", scored]) == 0
+    assert spark.read.parquet(scored).where("prediction IS NULL").count() == 0
 
 
 def test_job_command_writes_output(spark, sf_tiny, scratch):
