@@ -116,7 +116,7 @@ def fit_random_forest(
 
     cached = balanced(table(), key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # "keep" gives values first seen when scoring later an unseen category of their own
+        # "keep": when new rows are scored later, values never seen here get a category of their own
         indexer = VectorIndexer(inputCol="raw_features", outputCol="features", maxCategories=max_categories,
                                 handleInvalid="keep").fit(cached)
         arity = max([len(m) for m in indexer.categoryMaps.values()] or [0])
