@@ -138,3 +138,17 @@ def test_versioned_release_table(spark, sf_small, scratch):
     panel.merge_release_into(spark, root, batches[1], 3)       # a batch applied again
     again = spark.read.parquet(f"{root}/version=3")
     assert again.exceptAll(last).count() == 0 and last.exceptAll(again).count() == 0
+
+
+def test_continent_median_within_rank_error(spark, sf_small):
+    prepared = jobs.panel_prepare(spark, sf_small).where(F.col("continent").isNotNull())
+    pdf = prepared.select("continent", "date", panel.DEFAULT_MEASURE).toPandas()
+    groups = {k: sorted(v) for k, v in pdf.groupby(["continent", "date"])[panel.DEFAULT_MEASURE]}
+    rows = jobs.panel_median_by_continent_approx(spark, sf_small).collect()
+    assert len(rows) == len(groups)
+    for r in rows:
+        values = groups[(r.continent, r.date)]
+        n = len(values)
+        assert r.locations == n
+        ranks = [i + 1 for i, x in enumerate(values) if x == r.median]
+        assert any(abs(k - 0.5 * n) <= 0.01 * n + 1 for k in ranks)
