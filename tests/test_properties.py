@@ -94,3 +94,23 @@ def test_results_ignore_partitioning(spark, sf_small):
     assert _same(pagecounts.project_totals(pagecounts.parse_lines(lines)),
                  pagecounts.project_totals(pagecounts.parse_lines(lines.repartition(9))))
     assert _same(panel.prepare(rows), panel.prepare(rows.repartition(6)))
+
+
+def bin_rule(x, lo, hi, n):
+    import math
+
+    if hi == lo:
+        return (n + 1) // 2
+    return min(n, max(1, math.ceil((x - lo) * n / (hi - lo) - 1e-7)))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(min_value=-500, max_value=500).map(lambda v: v / 4), min_size=1, max_size=60),
+       st.integers(min_value=1, max_value=50))
+def test_bins_match_rule(spark, values, n):
+    from fieldlens.functions.scale import equal_width_bin
+
+    lo, hi = min(values), max(values)
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+    got = [r[0] for r in df.orderBy("i").select(equal_width_bin(F.col("v"), F.lit(lo), F.lit(hi), n)).collect()]
+    assert got == [bin_rule(v, lo, hi, n) for v in values]
