@@ -185,3 +185,12 @@ def test_duplicate_members_match_groups(spark, sf_small):
     packed = flights.duplicate_groups(records).select("first_record_id", "copies", F.explode("record_ids").alias("record_id"))
     members = flights.duplicate_members(records)
     assert members.exceptAll(packed).count() == 0 and packed.exceptAll(members).count() == 0
+
+
+def test_csv_files_with_different_columns_raise(spark, scratch):
+    with open(os.path.join(scratch, "a.csv"), "w") as f:
+        f.write("x,y\n1,2\n")
+    with open(os.path.join(scratch, "b.csv"), "w") as f:
+        f.write("x,z\n3,4\n")
+    with pytest.raises(Exception):
+        read_csv_files(spark, scratch, ["a.csv", "b.csv"]).collect()
