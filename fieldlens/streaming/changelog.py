@@ -65,11 +65,15 @@ def write_snapshot(spark: SparkSession, path: str, keys: list[str], columns: lis
     latest.select(*keys, *[c for c in columns if c not in keys], BATCH_COLUMN).write.mode("errorifexists").parquet(snapshot)
 
 
-def run_to_completion(writer, checkpoint: str, available_now: bool = True):
-    """Start a query that processes what is available, wait for it, and return it."""
+def run_to_completion(writer, checkpoint: str, available_now: bool = True, wait: bool = True):
+    """Start a query; with ``available_now`` it processes what is available and stops.
+
+    ``wait`` blocks until such a query has finished; pass ``False`` to run
+    several queries side by side and await their handles.
+    """
     query = writer.option("checkpointLocation", checkpoint)
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="10 seconds")
     handle = query.start()
-    if available_now:
+    if available_now and wait:
         handle.awaitTermination()
     return handle

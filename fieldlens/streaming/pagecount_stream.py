@@ -53,13 +53,13 @@ def _totals(df: DataFrame, keys) -> DataFrame:
     )
 
 
-def start_quarantine(lines: DataFrame, path: str, checkpoint: str, available_now: bool = True):
+def start_quarantine(lines: DataFrame, path: str, checkpoint: str, available_now: bool = True, wait: bool = True):
     """Append malformed lines, with their reason, to a quarantine table."""
     bad = classify_lines(lines).where(F.col("problem").isNotNull()).select(
         "dump_file", "arrived_at", "line", F.col("problem").alias("reason")
     )
     writer = bad.writeStream.format("parquet").option("path", path).outputMode("append")
-    return run_to_completion(writer, checkpoint, available_now)
+    return run_to_completion(writer, checkpoint, available_now, wait)
 
 
 def start_project_totals(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True):
