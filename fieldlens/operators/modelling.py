@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler, VectorIndexer
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.operators.features import DEFAULT_MAX_CATEGORIES, apply_index, frequency_index, split_side
@@ -188,7 +188,7 @@ def forest_report(fit: ForestFit) -> DataFrame:
     )
 
 
-def forest_importances(fit: ForestFit, spark) -> DataFrame:
+def forest_importances(fit: ForestFit, spark: SparkSession) -> DataFrame:
     """Share of the total variance reduction per feature, averaged over trees."""
     values = [float(v) for v in fit.model.featureImportances.toArray()]
     return spark.createDataFrame(list(zip(fit.feature_names, values)), "feature string, importance double")
@@ -205,7 +205,7 @@ def fit_elastic_net(df: DataFrame, spec: ModelSpec, reg: float = 0.3, l1_share:
                             regParam=reg, elasticNetParam=l1_share).fit(data)
 
 
-def linear_summary(model, names: list[str], spark) -> DataFrame:
+def linear_summary(model, names: list[str], spark: SparkSession) -> DataFrame:
     """(term, value): one coefficient per feature, then the intercept and the training RMSE."""
     terms = list(zip(names, [float(c) for c in model.coefficients.toArray()]))
     terms.append(("intercept", float(model.intercept)))

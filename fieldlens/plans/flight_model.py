@@ -11,7 +11,7 @@ an elastic-net regression is fitted on all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.operators import modelling
@@ -73,12 +73,12 @@ def forest_report(fit: ForestFit) -> DataFrame:
     return modelling.forest_report(fit)
 
 
-def forest_importances(fit: ForestFit, spark) -> DataFrame:
+def forest_importances(fit: ForestFit, spark: SparkSession) -> DataFrame:
     """Share of the total variance reduction per feature."""
     return modelling.forest_importances(fit, spark)
 
 
-def elastic_net(clean: DataFrame, spark) -> DataFrame:
+def elastic_net(clean: DataFrame, spark: SparkSession) -> DataFrame:
     """Elastic-net regression of arrival delay on all cleaned rows: coefficients, intercept, RMSE."""
     model = modelling.fit_elastic_net(clean, SPEC, NET_REG, NET_L1_SHARE, NET_MAX_ITER)
     return modelling.linear_summary(model, SPEC.feature_names(clean), spark)

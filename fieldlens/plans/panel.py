@@ -10,7 +10,7 @@ Dashboards then filter and reshape the prepared panel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.functions.dates import instant_as_wall_clock, parse_iso_date
@@ -49,7 +49,7 @@ WHOLE_WORLD = "The Whole World"
 DEFAULT_MEASURE = "new_cases_smoothed_per_million"
 
 
-def read_export_csv(spark, path: str) -> DataFrame:
+def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """The indicator export from header CSV files, columns matched by name.
 
     Measures are cast to double (``NA`` and other text become null), the
@@ -163,7 +163,7 @@ def merge_releases(current: DataFrame, batch: DataFrame) -> DataFrame:
     return best.select(*RAW_COLUMNS)
 
 
-def merge_release_into(spark, table_root: str, batch: DataFrame, version: int) -> str:
+def merge_release_into(spark: SparkSession, table_root: str, batch: DataFrame, version: int) -> str:
     """Merge a release batch into version ``version - 1`` of a keyed table, writing ``version``.
 
     Versions live side by side as ``<table_root>/version=<n>``; nothing is
