@@ -71,7 +71,10 @@ def main(argv: list[str] | None = None) -> int:
 
     args = parser.parse_args(argv)
     if args.command == "list":
-        print("\n".join(_job_names()))
+        width = max(len(n) for n in _job_names())
+        for name in _job_names():
+            summary = (getattr(jobs, name).__doc__ or "").strip().splitlines()[0]
+            print(f"{name:<{width}}  {summary}")
         return 0
 
     spark = build_session(master=args.master)
