@@ -60,3 +60,10 @@ def test_snapshots_partitioned_by_date(spark, sf_tiny, scratch):
     folders = [d for d in os.listdir(out) if d.startswith("date=")]
     assert len(folders) == snaps.select("date").distinct().count()
     assert spark.read.parquet(out).count() == snaps.count()
+
+
+def test_list_describes_every_job(capsys):
+    assert cli.main(["list"]) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert any(line.startswith("flights_clean ") for line in lines)
+    assert all(len(line.split(None, 1)) == 2 for line in lines)
