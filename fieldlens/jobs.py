@@ -260,16 +260,17 @@ def region_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def compare_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Smoothed new cases over time for the two locations with the most rows."""
     prepared = _panel(spark, folder)
-    names = panel.chosen_locations(prepared, 2) + [None, None]
-    return panel.compare_entities(prepared, panel.DEFAULT_MEASURE, names[0], names[1])
+    rows = panel.rows_of_locations(prepared, panel.busiest_locations(prepared, 2), 2)
+    return rows.select("iso_code", "location", "date", F.col(panel.DEFAULT_MEASURE).alias("value"))
 
 
 def compare_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Smoothed new cases against smoothed new deaths for the location with the most rows."""
     prepared = _panel(spark, folder)
-    names = panel.chosen_locations(prepared, 1) + [None]
-    return panel.compare_measures(
-        prepared, names[0], "new_cases_smoothed_per_million", "new_deaths_smoothed_per_million"
+    rows = panel.rows_of_locations(prepared, panel.busiest_locations(prepared, 1), 1)
+    return rows.select(
+        "iso_code", "location", "date",
+        F.col("new_cases_smoothed_per_million").alias("x"), F.col("new_deaths_smoothed_per_million").alias("y"),
     )
 
 

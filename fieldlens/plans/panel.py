@@ -292,10 +292,12 @@ def measure_column(panel: DataFrame, measure: str, key: list[str]) -> DataFrame:
     return panel.select(*key, F.lit(MEASURE_LABELS[measure]).alias("label"), F.col(measure).alias("value"))
 
 
-def chosen_locations(panel: DataFrame, count: int = 2) -> list[str]:
+def busiest_locations(panel: DataFrame, count: int = 2) -> DataFrame:
     """The ``count`` locations with the most prepared rows (ties by name): dashboard defaults."""
-    top = (
-        panel.groupBy("location").agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), F.asc("location")).limit(count).collect()
-    )
-    return [r["location"] for r in top]
+    per_location = panel.groupBy("location").agg(F.count(F.lit(1)).alias("_rows"))
+    return per_location.orderBy(F.desc("_rows"), F.asc("location")).limit(count).select("location")
+
+
+def rows_of_locations(panel: DataFrame, chosen: DataFrame, count: int) -> DataFrame:
+    """Panel rows whose location is among ``chosen``, at most ``count`` names, so they are broadcast."""
+    return panel.join(F.broadcast(chosen.limit(count)), "location", "left_semi")
