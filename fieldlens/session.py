@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,11 +16,16 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     Jobs that must persist intermediate files (stream checkpoints, staged
     inputs) put them under ``spark.checkpoint.dir`` so that every executor
     sees them; a machine-local temporary folder would not survive the loss
-    of the executor that wrote it.
+    of the executor that wrote it. Only a single-process local session may
+    leave the setting out.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        # all tasks share this machine, so any folder of its own will do
+        base = tempfile.mkdtemp(prefix="fieldlens-")
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
