@@ -7,12 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlens.llm.chat_turns import canonical_turns
 from fieldlens.llm.decontaminate import benchmark_passages
+from fieldlens.llm.embedding_dedup import near_duplicates
 from fieldlens.llm.language_id import fit_profiles, predict_language
+from fieldlens.llm.license_scan import scan_licenses
 from fieldlens.llm.ngram_join import similar_documents
 from fieldlens.llm.source_mix import Mixture
 from fieldlens.llm.storage import new_folder
 from fieldlens.llm.token_files import read_tokenizer, token_file_contents, write_token_files
+from fieldlens.llm.toxicity import fit_severity, grade_severity
+from fieldlens.llm.warc import capture_index, write_archives
 from fieldlens.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -51,3 +56,33 @@ def token_stream(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix with source weights 1, 2, 3 takes from every document."""
     return Mixture(read_table(spark, folder, "documents")).taken()
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    return scan_licenses(read_table(spark, folder, "documents"))
+
+
+def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Severity of every document: 0 for clean, 1 for toxic, 2 for toxic text of low quality."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    grade = F.col("toxic") * (2 - F.coalesce("quality", F.lit(1)))
+    return grade_severity(docs, fit_severity(docs.join(labels.select("doc_id", grade.alias("grade")), "doc_id")))
+
+
+def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as canonical turns with their speakers."""
+    return canonical_turns(read_table(spark, folder, "conversations"))
+
+
+def page_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages as web archives with deduplicated payloads, listed from their global index."""
+    work = new_folder(spark, "archives")
+    archives = write_archives(read_table(spark, folder, "pages"), work)
+    captures = capture_index(spark, archives, work)
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings with a cosine of 0.9 or more, linked and grouped."""
+    return near_duplicates(read_table(spark, folder, "embeddings"))
