@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -72,11 +73,17 @@ def fit_weights(rows: np.ndarray, words: np.ndarray, grades: np.ndarray, n_words
     return free[:n_words], free[n_words] + np.concatenate([[0], np.cumsum(np.exp(free[n_words + 1 :]))])
 
 
+def _passage_key(text: str) -> int:
+    """Smallest checksum of three successive words: near copies mostly agree on it, other texts hardly ever."""
+    words = WORD.findall(text.lower())
+    return min(zlib.crc32(" ".join(words[k : k + 3]).encode()) for k in range(max(1, len(words) - 2)))
+
+
 def _word_lister(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = [sorted(text_words(text)) for text in batch.column(1).to_pylist()]
-        longest = [max(own, key=len, default="") for own in words]
-        yield pa.RecordBatch.from_arrays([pa.array(longest, pa.string()), batch.column(0), pa.array(words, pa.list_(pa.string()))], ["longest", "grade", "words"])
+        texts = batch.column(1).to_pylist()
+        words = [sorted(text_words(text)) for text in texts]
+        yield pa.RecordBatch.from_arrays([pa.array(map(_passage_key, texts), pa.int64()), batch.column(0), pa.array(words, pa.list_(pa.string()))], ["passage", "grade", "words"])
 
 
 def fit_severity(
@@ -85,8 +92,8 @@ def fit_severity(
     """Fit the model to ``text`` and ``grade`` (0 for clean, higher for worse).
 
     About ``sample`` labelled rows are used, chosen by a hash of the text; rows
-    without text or grade teach nothing. Copies of a text, which share its longest
-    word, teach once, so that a wrong label on many copies stays one wrong label.
+    without text or grade teach nothing. Copies and near copies of a text mostly
+    teach once, so that a wrong label on many copies stays one wrong label.
     Up to ``features`` words get a weight: those whose count in severe texts is
     ``deviations`` standard deviations or more from what chance would give.
     Without any labelled row above grade 0 nothing is severe.
@@ -96,8 +103,8 @@ def fit_severity(
     chosen = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < 1_000_003 * min(1.0, sample / max(1, total)))
     listed = store(
         chosen.select(F.col("grade").cast("int").alias("grade"), "text")
-        .mapInArrow(_word_lister, "longest string, grade int, words array<string>")
-        .groupBy("longest").agg(F.min_by(F.struct("grade", "words"), F.xxhash64("words", "grade")).alias("text"))
+        .mapInArrow(_word_lister, "passage long, grade int, words array<string>")
+        .groupBy("passage").agg(F.min_by(F.struct("grade", "words"), F.xxhash64("words", "grade")).alias("text"))
         .select("text.*"),
         f"{new_folder(labelled.sparkSession, 'severity')}/sample",
     )

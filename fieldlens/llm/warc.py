@@ -7,6 +7,7 @@ import gzip
 import hashlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import islice
 from urllib.parse import urlsplit
 
 import pandas as pd
@@ -196,7 +197,7 @@ def _merger(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             runs[-1].append(row)
             last = key
     merged = merge_runs(runs)
-    while rows := [row for row, _ in zip(merged, range(10_000), strict=False)]:
+    while rows := list(islice(merged, 10_000)):
         yield pd.DataFrame(rows, columns=columns)
 
 
