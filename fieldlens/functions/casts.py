@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fieldlens.functions.columns import as_column
 
 # Accepted shape: spaces, optional sign, digits with at most one decimal point, spaces.
-LENIENT_NUMBER_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$"
+LENIENT_NUMBER_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *\z"
 _INTEGER_PART_PATTERN = r"^ *([+-]?[0-9]*)"
 
 

@@ -19,24 +19,9 @@ def drop_header_rows(df: DataFrame, columns: list[str] | None = None) -> DataFra
     return df.filter(~is_header_row(columns or df.columns))
 
 
-def rename_columns(df: DataFrame, names: list[str] | dict[str, str]) -> DataFrame:
-    """Rename all columns by position (a list) or some by name (a mapping)."""
-    if isinstance(names, dict):
-        return df.withColumnsRenamed(names)
-    return df.toDF(*names)
-
-
-def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Drop listed columns; unknown names are ignored."""
-    return df.drop(*columns)
-
-
-def drop_incomplete_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Drop rows with a null (or NaN) in any of ``columns`` (all by default)."""
-    return df.na.drop(how="any", subset=columns)
-
-
-def select_complete_rows(df: DataFrame, outputs: dict[str, Column], required: list[str] | None = None) -> DataFrame:
+def select_complete_rows(
+    df: DataFrame, outputs: dict[str, Column], required: list[str] | None = None, carried: list[str] | None = None
+) -> DataFrame:
     """Project ``outputs`` and keep only rows where none of ``required`` (default: all) is null.
 
     ``df.select(...).na.drop()`` lets Catalyst push the null test beneath
@@ -44,20 +29,17 @@ def select_complete_rows(df: DataFrame, outputs: dict[str, Column], required: li
     evaluated twice.  Emitting each complete row through a generator keeps
     the test above the projection and evaluates each expression once.  The
     outputs should be cheap expressions over already projected columns.
+    Columns named in ``carried`` pass beside the generator as they are, so
+    filters on them reach the scan and unused ones are never read.
     """
     tested = outputs if required is None else {k: outputs[k] for k in required}
     complete = reduce(lambda a, b: a & b, [c.isNotNull() for c in tested.values()])
-    row = F.struct(*[c.alias(name) for name, c in outputs.items()])
-    return df.select(F.inline(F.when(complete, F.array(row)).otherwise(F.array())))
+    carried = carried or []
+    row = F.struct(*[c.alias(name) for name, c in outputs.items() if name not in carried])
+    complete_rows = df.select(*carried, F.inline(F.when(complete, F.array(row)).otherwise(F.array())))
+    return complete_rows.select(*outputs)
 
 
 def fill_missing_zero(df: DataFrame, columns: list[str]) -> DataFrame:
     """Replace null numeric values of ``columns`` with 0.0; text stays as it is."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in columns})
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """Append tables by column name, keeping duplicates."""
-    if not frames:
-        raise ValueError("at least one table is required")
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -10,6 +10,9 @@ from fieldlens.functions.columns import as_column
 # VectorIndexer's rule: a slot with at most this many distinct values is categorical.
 DEFAULT_MAX_CATEGORIES = 21
 
+# Most distinct values of a categorical column whose index is broadcast.
+BROADCAST_VALUES = 50_000
+
 
 def frequency_index(df: DataFrame, column: str) -> DataFrame:
     """(value, count, index): index 0 for the most frequent value, ties by value.
@@ -25,11 +28,14 @@ def frequency_index(df: DataFrame, column: str) -> DataFrame:
 def apply_index(df: DataFrame, column: str, index: DataFrame, out: str) -> DataFrame:
     """Add ``out``, the index of ``column``'s value.
 
-    The index has one row per distinct value; adaptive execution broadcasts
-    it when its measured size allows and falls back to a shuffle join
-    (with skew splitting for a hot value) when it does not.
+    The index has one row per distinct value. Up to ``BROADCAST_VALUES`` of
+    them are broadcast, so the table itself is not shuffled; a larger index
+    is joined by a shuffle, in which adaptive execution splits a hot value.
     """
     lookup = index.select(F.col("value").alias("_value"), F.col("index").alias(out))
+    values = lookup.limit(BROADCAST_VALUES + 1).collect()
+    if len(values) <= BROADCAST_VALUES:
+        lookup = F.broadcast(df.sparkSession.createDataFrame(values, lookup.schema))
     return df.join(lookup, df[column] == lookup["_value"], "left").drop("_value")
 
 

@@ -64,17 +64,13 @@ def assemble(df: DataFrame, spec: ModelSpec, output: str = "features") -> DataFr
 def balanced(table: DataFrame, key: str) -> DataFrame:
     """Spread a modelling table evenly for an iterative fit.
 
-    The partition count is the larger of the cluster's task slots and the
-    session's shuffle partition count (which a large job sizes to its data),
-    so small inputs still use every slot and large ones are not squeezed
-    into too few partitions.
-    Hashing on the row key and sorting inside each partition keeps every
-    partition's rows, and so any seeded per-partition sampling, the same
-    from run to run.
+    The partition count follows from the row count alone, and rows are hashed
+    and sorted by their key, because the forest draws its samples partition by
+    partition: the same rows and seed then give the same forest under any
+    session settings.
     """
-    spark = table.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    partitions = max(slots, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = table.count()
+    partitions = max(1, min(-(-rows // 10_000), max(2_000, -(-rows // 1_000_000))))
     return table.repartition(partitions, key).sortWithinPartitions(key)
 
 

@@ -75,7 +75,7 @@ def classes_long(counties: DataFrame, lo: float = 0.0, hi: float = 100.0) -> Dat
     ).select("position", "s.measure", "s.value")
     clamped = long.withColumn("clamped", clamp("value", lo, hi))
     ranges = clamped.groupBy("measure").agg(F.min("clamped").alias("lo"), F.max("clamped").alias("hi"))
-    joined = clamped.join(ranges, "measure", "left")
+    joined = clamped.join(F.broadcast(ranges), "measure", "left")
     cls = equal_width_bin(F.col("clamped"), F.col("lo"), F.col("hi"), CLASSES)
     return joined.select("position", "measure", "value", "clamped", cls.alias("class"))
 

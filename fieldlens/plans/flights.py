@@ -37,18 +37,6 @@ FLIGHT_FIELDS = [
     "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay",
 ]
 
-# Outcome columns, known only after the flight, which a delay model must not see.
-OUTCOME_COLUMNS = [
-    "ArrTime", "ActualElapsedTime", "AirTime", "TaxiIn", "Diverted", "CarrierDelay",
-    "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay", "DepTime",
-]
-
-# Columns left out of the model (the cancel flag is tested before it goes).
-EXCLUDED_COLUMNS = [
-    "Year", "DayofMonth", "FlightNum", "CRSArrTime", "Cancelled", "TailNum", "DepDelay",
-    "CancellationCode", "Origin", "Dest",
-]
-
 # Columns cast with the lenient integer rule.
 INTEGER_COLUMNS = ["Month", "DayOfWeek", "CRSElapsedTime", "ArrDelay", "Distance", "TaxiOut"]
 
@@ -59,8 +47,6 @@ CLEAN_COLUMNS = [
 ]
 
 TARGET = "ArrDelay"
-DEFAULT_FILES = [f"{year}.csv" for year in range(2003, 2009)]
-
 # Reasons a record is dropped, in the order they are tested.
 HEADER, CANCELLED, INCOMPLETE, CLEAN = "header", "cancelled", "incomplete", "clean"
 
@@ -85,16 +71,14 @@ def clean_flights(records: DataFrame, id_cols: list[str] | None = None) -> DataF
     # repeating the cast inside the hour arithmetic.
     casts = {c: lenient_int(c) for c in INTEGER_COLUMNS}
     casts["_dep_clock"] = lenient_int("CRSDepTime")
-    # Dropping columns is free: Catalyst prunes them from the scan.
-    not_cancelled = records.filter(~is_cancelled()).drop(*OUTCOME_COLUMNS, *EXCLUDED_COLUMNS)
-    kept = not_cancelled.select(
+    kept = records.filter(~is_cancelled()).select(
         *[F.col(c) for c in id_cols], F.col("UniqueCarrier"), *[v.alias(k) for k, v in casts.items()]
     )
     outputs = {c: F.col(c) for c in id_cols}
     for c in CLEAN_COLUMNS:
         outputs[c] = hhmm_to_hour("_dep_clock") if c == "CRSDepTime" else F.col(c)
     # identifiers ride along without taking part in the completeness test
-    return select_complete_rows(kept, outputs, CLEAN_COLUMNS)
+    return select_complete_rows(kept, outputs, CLEAN_COLUMNS, carried=id_cols)
 
 
 def write_clean_flights(clean: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -109,10 +93,9 @@ def write_rejected_records(records: DataFrame, path: str, mode: str = "errorifex
 
 def load_flight_records(records: DataFrame, files: list[str] | None = None) -> DataFrame:
     """Rows of the named yearly files (all by default) without repeated header rows."""
-    names = DEFAULT_FILES if files is None else files
-    if not names:
+    if files is not None and not files:
         raise ValueError("at least one file name is required")
-    chosen = records.filter(F.col("source_file").isin(names))
+    chosen = records if files is None else records.filter(F.col("source_file").isin(files))
     return drop_header_rows(chosen, FLIGHT_FIELDS).select("record_id", "source_file", *FLIGHT_FIELDS)
 
 
@@ -121,14 +104,15 @@ def read_flight_files(spark: SparkSession, folder: str, names: list[str]) -> Dat
 
     Each file is read with its header as column names and files are
     aligned by name.  ``record_id`` is taken from the files when they carry
-    one; otherwise a unique (but not repeatable) id is assigned.  CSV has
+    one; otherwise it is a hash of the file name and all fields, the same however
+    the files are split, so only records identical in every field share one.  CSV has
     no way to tell an empty field from a missing one, so both read as null.
     """
     raw = read_csv_files(spark, folder, names, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     if "record_id" in raw.columns:
         record_id = F.col("record_id").try_cast("bigint")
     else:
-        record_id = F.monotonically_increasing_id()
+        record_id = F.xxhash64("source_file", *FLIGHT_FIELDS)
     # A repeated header row carries the text "record_id" in that column.
     table = raw.withColumn("record_id", record_id)
     return drop_header_rows(table, FLIGHT_FIELDS).select("record_id", "source_file", *FLIGHT_FIELDS)

@@ -66,7 +66,7 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
         error = F.raise_error(F.concat(F.lit("malformed log line ("), problem, F.lit("): "), F.col("line")))
         typed = typed.where(F.when(problem.isNotNull(), error).isNull())
     outputs = {c: F.col(c) for c in PARSED_COLUMNS}
-    return select_complete_rows(typed, outputs, ["num_requests", "content_size"])
+    return select_complete_rows(typed, outputs, ["num_requests", "content_size"], carried=["dump_file", "dump_hour"])
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:

@@ -52,11 +52,13 @@ DEFAULT_MEASURE = "new_cases_smoothed_per_million"
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """The indicator export from header CSV files, columns matched by name.
 
+    Files in one folder must share their column order; others raise.
+
     Measures are cast to double (``NA`` and other text become null), the
     date stays text for strict parsing later, and ``release_ts`` is taken
     from the files when present, else from each file's modification time.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False).csv(path)
     present = set(raw.columns)
     cols = []
     for c in ["iso_code", "continent", "location", "date"]:

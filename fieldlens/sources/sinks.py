@@ -13,11 +13,3 @@ def write_json_new(df: DataFrame, path: str, files: int | None = 1) -> None:
     """
     out = df.coalesce(files) if files else df
     out.write.mode("errorifexists").json(path)
-
-
-def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
-    """Write a Parquet table, optionally partitioned by some columns."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)

@@ -22,6 +22,7 @@ def read_flight_stream(spark: SparkSession, landing: str, files_per_batch: int |
     reader = (
         spark.readStream.schema(CSV_SCHEMA)
         .option("header", True)
+        .option("enforceSchema", False)  # fail on a file whose columns differ instead of reading by position
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.functions.dates import instant_as_wall_clock, wall_clock_as_instant
+from fieldlens.functions.dates import instant_as_wall_clock
 from fieldlens.plans.pagecounts import classify_lines, hour_of_dump_file
 from fieldlens.streaming.changelog import changelog_writer, current_view, run_to_completion
 
@@ -70,27 +70,16 @@ def start_project_totals(lines: DataFrame, table: str, checkpoint: str, availabl
     return run_to_completion(writer, checkpoint, available_now)
 
 
-def start_hourly_windows(
-    lines: DataFrame, table: str, checkpoint: str, max_lateness: str | None = None, available_now: bool = True
-):
+def start_hourly_windows(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True):
     """Keep per (hour window of dump_hour, project) totals current in ``table``.
 
-    Windows are keyed by the hour the counts cover, so a file arriving days
-    late still updates its own hour.  Without ``max_lateness`` every window
-    stays updatable; with it (e.g. ``"14 days"``) state older than the
-    watermark is dropped and later rows for it are ignored.
+    Windows are keyed by the hour the counts cover, so a file arriving any
+    time later still updates its own hour.
     """
     parsed = classify_lines(lines).where(F.col("problem").isNull())
-    if max_lateness:
-        # Watermarks need zone-aware event times; the conversion is exact.
-        parsed = parsed.withColumn("_event", wall_clock_as_instant("dump_hour")).withWatermark("_event", max_lateness)
-        windows = _totals(parsed, [F.window("_event", "1 hour").alias("w"), "project_name"]).select(
-            instant_as_wall_clock(F.col("w.start")).alias("window_start"), "project_name", *TOTAL_COLUMNS
-        )
-    else:
-        windows = _totals(parsed, [F.window("dump_hour", "1 hour").alias("w"), "project_name"]).select(
-            F.col("w.start").alias("window_start"), "project_name", *TOTAL_COLUMNS
-        )
+    windows = _totals(parsed, [F.window("dump_hour", "1 hour").alias("w"), "project_name"]).select(
+        F.col("w.start").alias("window_start"), "project_name", *TOTAL_COLUMNS
+    )
     writer = windows.writeStream.outputMode("update").foreachBatch(changelog_writer(table))
     return run_to_completion(writer, checkpoint, available_now)
 

@@ -33,6 +33,6 @@ def test_job_on_empty_tables(spark, empty_tables, name):
     if name.endswith("histogram"):
         assert len(rows) == 30 and all(r["count"] == 0 for r in rows)
     elif name in ("pagecount_report", "panel_date_bounds", "flight_feature_correlation_export"):
-        assert len(rows) >= 0
+        assert all(not value for row in rows for value in row if isinstance(value, (int, float)))
     else:
         assert rows == [] or name in ("region_snapshot", "map_features_load")

@@ -172,14 +172,6 @@ def test_inferred_csv_reads_na_as_missing(spark, scratch):
     assert typed.schema["total_cases_per_million"].dataType.typeName() == "double"
 
 
-def test_rename_columns(spark):
-    from fieldlens.operators.cleaning import rename_columns
-
-    df = spark.createDataFrame([(1, 2)], "a int, b int")
-    assert rename_columns(df, ["x", "y"]).columns == ["x", "y"]
-    assert rename_columns(df, {"b": "z"}).columns == ["a", "z"]
-
-
 def test_duplicate_members_match_groups(spark, sf_small):
     records = spark.read.parquet(os.path.join(sf_small, "flight_records.parquet"))
     packed = flights.duplicate_groups(records).select("first_record_id", "copies", F.explode("record_ids").alias("record_id"))
@@ -194,3 +186,8 @@ def test_csv_files_with_different_columns_raise(spark, scratch):
         f.write("x,z\n3,4\n")
     with pytest.raises(Exception):
         read_csv_files(spark, scratch, ["a.csv", "b.csv"]).collect()
+
+
+def test_all_files_are_loaded_by_default(spark):
+    records = _records(spark, [_record(1), _record(2, source="2009.csv")])
+    assert {r.source_file for r in flights.load_flight_records(records).collect()} == {"2003.csv", "2009.csv"}

@@ -145,17 +145,17 @@ def _hourly_file(spark, folder, rows):
     spark.createDataFrame(data, pagecount_stream.LOG_SCHEMA).coalesce(1).write.parquet(folder)
 
 
-def test_hourly_windows_with_lateness_bound(spark, scratch):
+def test_hourly_windows_count_rows_however_late(spark, scratch):
     landing, table, ckpt = (os.path.join(scratch, p) for p in ("landing", "windows", "ckpt"))
     batches = [
         [(10, "en A 1 10"), (20, "en A 1 10")],
         [(12, "en A 5 10")],     # 8 hours behind the latest hour seen: kept
         [(21, "de B 1 10")],     # moves the watermark on
-        [(2, "en A 7 10")],      # 19 hours late with a 12-hour bound: ignored
+        [(2, "en A 7 10")],      # 19 hours late
     ]
     for i, rows in enumerate(batches):
         _hourly_file(spark, os.path.join(landing, f"b{i}"), rows)
         stream = pagecount_stream.read_log_stream(spark, os.path.join(landing, "*"))
-        pagecount_stream.start_hourly_windows(stream, table, ckpt, max_lateness="12 hours")
+        pagecount_stream.start_hourly_windows(stream, table, ckpt)
     got = {(r.window_start.hour, r.project_name): r.requests for r in pagecount_stream.hourly_windows_table(spark, table).collect()}
-    assert got == {(10, "en"): 1, (20, "en"): 1, (12, "en"): 5, (21, "de"): 1}
+    assert got == {(10, "en"): 1, (20, "en"): 1, (12, "en"): 5, (21, "de"): 1, (2, "en"): 7}
