@@ -32,7 +32,9 @@ def test_job_on_empty_tables(spark, empty_tables, name):
     rows = job(spark, empty_tables).collect()
     if name.endswith("histogram"):
         assert len(rows) == 30 and all(r["count"] == 0 for r in rows)
-    elif name in ("pagecount_report", "panel_date_bounds", "flight_feature_correlation_export"):
+    elif name == "flight_feature_correlation_export":
+        assert all(row["corr"] == (1.0 if row["feature_a"] == row["feature_b"] else None) for row in rows)
+    elif name in ("pagecount_report", "panel_date_bounds"):
         assert all(not value for row in rows for value in row if isinstance(value, (int, float)))
     else:
         assert rows == [] or name in ("region_snapshot", "map_features_load")
