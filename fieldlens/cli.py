@@ -5,7 +5,7 @@
     python -m fieldlens flights-clean --folder DIR --files 2003.csv --output PATH
     python -m fieldlens pagecount-report --log PATH [--prefix en] [--strict]
     python -m fieldlens panel-prepare --csv PATH --output PATH [--rejected PATH]
-    python -m fieldlens job NAME --tables DIR [--output PATH]
+    python -m fieldlens job NAME --tables DIR [--set PARAMETER=VALUE ...] [--output PATH]
     python -m fieldlens list
 """
 
@@ -28,6 +28,22 @@ def _job_names() -> list[str]:
     )
 
 
+def _parameters(job, settings: list[str]) -> dict:
+    """``PARAMETER=VALUE`` texts as the job's arguments; repeating a list parameter adds to it."""
+    known = dict(list(inspect.signature(job).parameters.items())[2:])
+    values: dict = {}
+    for setting in settings:
+        name, given, value = setting.partition("=")
+        if name not in known or not given:
+            raise ValueError(f"{setting!r} is not PARAMETER=VALUE with a parameter of {list(known)}")
+        if str(known[name].annotation).startswith("list"):
+            values.setdefault(name, []).append(value)
+        else:
+            default = known[name].default
+            values[name] = type(default)(value) if default is not None else value
+    return values
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="fieldlens")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[*]; default from spark-submit")
@@ -65,6 +81,8 @@ def main(argv: list[str] | None = None) -> int:
     job = sub.add_parser("job", help="run one job over a folder of Parquet tables")
     job.add_argument("name", choices=_job_names())
     job.add_argument("--tables", required=True)
+    job.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", dest="settings",
+                     help="a parameter of the job, such as measure=black; repeat it for more, or for lists")
     job.add_argument("--output", default=None, help="write the result as Parquet instead of showing it")
 
     sub.add_parser("list", help="list the jobs")
@@ -74,9 +92,16 @@ def main(argv: list[str] | None = None) -> int:
         width = max(len(n) for n in _job_names())
         for name in _job_names():
             summary = (getattr(jobs, name).__doc__ or "").strip().splitlines()[0]
-            print(f"{name:<{width}}  {summary}")
+            parameters = ", ".join(list(inspect.signature(getattr(jobs, name)).parameters)[2:])
+            print(f"{name:<{width}}  {summary}" + (f" [{parameters}]" if parameters else ""))
         return 0
 
+    if args.command == "job":
+        try:
+            parameters = _parameters(getattr(jobs, args.name), args.settings)
+        except ValueError as error:
+            parser.error(str(error))
+
     spark = build_session(master=args.master)
     if args.command == "flight-delay":
         raw = flights.read_flight_files(spark, args.folder, args.files)
@@ -87,7 +112,7 @@ def main(argv: list[str] | None = None) -> int:
             modelling.save_forest(fit, clean, flight_model.SPEC, args.save_model)
     elif args.command == "flight-score":
         raw = flights.read_flight_files(spark, args.folder, args.files)
-        scored = modelling.score_saved_forest(flights.clean_flights(raw), args.model)
+        scored = modelling.score_saved_model(flights.clean_flights(raw), args.model)
         scored.write.mode("errorifexists").parquet(args.output)
     elif args.command == "flights-clean":
         raw = flights.read_flight_files(spark, args.folder, args.files)
@@ -103,7 +128,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "panel-prepare":
         panel.write_prepared(panel.read_export_csv(spark, args.csv), args.output, args.rejected)
     elif args.command == "job":
-        result = getattr(jobs, args.name)(spark, args.tables)
+        result = getattr(jobs, args.name)(spark, args.tables, **parameters)
         if args.output:
             result.write.mode("errorifexists").parquet(args.output)
         else:

@@ -78,7 +78,7 @@ def colour_ramp(start: str, end: str, n: int = 100) -> list[str]:
     """``n`` hex colours interpolated linearly in RGB from ``start`` to ``end``.
 
     Labels for ``label_for_class``: class 1 gets ``start``, class ``n`` gets
-    ``end``.  Channels are rounded half up, as R's ``rgb`` does.
+    ``end``.  Channels are rounded down.
     """
     def channels(hex_colour: str) -> list[int]:
         h = hex_colour.lstrip("#")
@@ -87,7 +87,6 @@ def colour_ramp(start: str, end: str, n: int = 100) -> list[str]:
     a, b = channels(start), channels(end)
     out = []
     for i in range(n):
-        t = i / (n - 1) if n > 1 else 0.0
-        rgb = [int(x + t * (y - x) + 0.5) for x, y in zip(a, b)]
+        rgb = [x + (y - x) * i // max(1, n - 1) for x, y in zip(a, b)]
         out.append("#" + "".join(f"{v:02X}" for v in rgb))
     return out

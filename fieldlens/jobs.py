@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.dates import instant_as_wall_clock, wall_clock_micros
 from fieldlens.plans import census, flight_model, flights, geyser, pagecounts, panel, regions
+from fieldlens.session import shared_work_dir
 from fieldlens.sources.tables import read_table
 
 
@@ -26,7 +27,7 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flight_files_load(spark: SparkSession, folder: str) -> DataFrame:
-    """All six yearly files' records, header rows removed, text unchanged."""
+    """All yearly files' records, header rows removed, text unchanged."""
     return flights.load_flight_records(_records(spark, folder))
 
 
@@ -50,9 +51,9 @@ def flight_hour_rounding(spark: SparkSession, folder: str) -> DataFrame:
     return flights.hour_rounding(_records(spark, folder))
 
 
-def flight_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """First three cleaned rows by record_id."""
-    return flights.preview(_clean(spark, folder), 3)
+def flight_preview(spark: SparkSession, folder: str, rows: int = 3) -> DataFrame:
+    """First cleaned rows by record_id."""
+    return flights.preview(_clean(spark, folder), rows)
 
 
 def flight_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,9 +71,9 @@ def flight_delay_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return flights.delay_by_hour(_clean(spark, folder))
 
 
-def flight_arrdelay_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """30-bin histogram of arrival delay."""
-    return flights.arrival_delay_histogram(_clean(spark, folder), 30)
+def flight_arrdelay_histogram(spark: SparkSession, folder: str, bins: int = 30) -> DataFrame:
+    """Equal-width histogram of arrival delay."""
+    return flights.arrival_delay_histogram(_clean(spark, folder), bins)
 
 
 def flight_delay_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,6 +126,19 @@ def flight_feature_correlation_export(spark: SparkSession, folder: str) -> DataF
     return flight_model.feature_correlations(_clean(spark, folder))
 
 
+def flight_delay_scoring(spark: SparkSession, folder: str, scored_file: str | None = None) -> DataFrame:
+    """Delays of one file's flights, by default the last file's, predicted by a saved forest of earlier files."""
+    records = _records(spark, folder)
+    scored_file = scored_file or records.agg(F.max("source_file")).first()[0]
+    clean = flights.clean_flights(records, ["record_id", "source_file"])
+    return flight_model.score_later_file(clean, scored_file, shared_work_dir(spark, "delay-forest"))
+
+
+def flight_model_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated errors of the delay models; the best is refitted and saved."""
+    return flight_model.select_delay_model(_clean(spark, folder), shared_work_dir(spark, "delay-model"))
+
+
 # ------------------------------------------------------------- page counts
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,29 +159,35 @@ def pagecount_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     return pagecounts.bad_lines(_lines(spark, folder))
 
 
-def pagecount_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines, projects and bytes for the ``en`` prefix."""
-    return pagecounts.report(_lines(spark, folder), "en")
+def pagecount_report(spark: SparkSession, folder: str, prefix: str = pagecounts.DEFAULT_PREFIX) -> DataFrame:
+    """Lines, projects and bytes for projects with a prefix."""
+    return pagecounts.report(_lines(spark, folder), prefix)
 
 
-def pagecount_report_per_file(spark: SparkSession, folder: str) -> DataFrame:
+def pagecount_report_per_file(spark: SparkSession, folder: str, prefix: str = pagecounts.DEFAULT_PREFIX) -> DataFrame:
     """The report per hourly file."""
-    return pagecounts.report_per_file(_lines(spark, folder), "en")
+    return pagecounts.report_per_file(_lines(spark, folder), prefix)
 
 
-def pagecount_top_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Five largest rows by bytes among ``en`` projects."""
-    return pagecounts.top_pages(_parsed(spark, folder), "en", 5, "content_size")
+def pagecount_top_pages(
+    spark: SparkSession, folder: str, prefix: str = pagecounts.DEFAULT_PREFIX, k: int = 5
+) -> DataFrame:
+    """Largest rows by bytes among projects with a prefix."""
+    return pagecounts.top_pages(_parsed(spark, folder), prefix, k, "content_size")
 
 
-def pagecount_top_visited_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Five most requested rows among ``en`` projects (ranked by requests, then bytes)."""
-    return pagecounts.top_pages(_parsed(spark, folder), "en", 5, "num_requests")
+def pagecount_top_visited_pages(
+    spark: SparkSession, folder: str, prefix: str = pagecounts.DEFAULT_PREFIX, k: int = 5
+) -> DataFrame:
+    """Most requested rows among projects with a prefix (ranked by requests, then bytes)."""
+    return pagecounts.top_pages(_parsed(spark, folder), prefix, k, "num_requests")
 
 
-def pagecount_top_pages_per_file(spark: SparkSession, folder: str) -> DataFrame:
-    """Five largest ``en`` rows by bytes in every file."""
-    return pagecounts.top_pages_per_file(_parsed(spark, folder), "en", 5)
+def pagecount_top_pages_per_file(
+    spark: SparkSession, folder: str, prefix: str = pagecounts.DEFAULT_PREFIX, k: int = 5
+) -> DataFrame:
+    """Largest rows by bytes of projects with a prefix, in every file."""
+    return pagecounts.top_pages_per_file(_parsed(spark, folder), prefix, k)
 
 
 def pagecount_distinct_projects(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,9 +205,9 @@ def pagecount_hourly_project_totals(spark: SparkSession, folder: str) -> DataFra
     return pagecounts.hourly_project_totals(_parsed(spark, folder))
 
 
-def pagecount_top_pages_per_project(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten most requested pages per project."""
-    return pagecounts.top_pages_per_project(_parsed(spark, folder), 10)
+def pagecount_top_pages_per_project(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Most requested pages per project."""
+    return pagecounts.top_pages_per_project(_parsed(spark, folder), k)
 
 
 def pagecount_prefix_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,6 +235,18 @@ def pagecount_file_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return pagecounts.file_arrivals(_lines(spark, folder))
 
 
+def pagecount_daily_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily page table: requests, bytes and hourly profile per page, written by day."""
+    path = shared_work_dir(spark, "daily-pages")
+    pagecounts.write_daily_pages(_lines(spark, folder), path)
+    return pagecounts.read_daily_pages(spark, path)
+
+
+def pagecount_rising_pages(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Pages whose requests grew most since the day before, per day and project."""
+    return pagecounts.rising_pages(pagecount_daily_pages(spark, folder), k)
+
+
 # ------------------------------------------------------------------ panel
 
 def _country_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,29 +281,62 @@ def _median_day(prepared: DataFrame):
     return panel.date_bounds(prepared).first()["median_day"]
 
 
-def region_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole-world snapshot of smoothed new cases on the panel's median day."""
-    prepared = _panel(spark, folder)
-    return regions.region_snapshot(
-        prepared, _features(spark, folder), _median_day(prepared), panel.DEFAULT_MEASURE, panel.WHOLE_WORLD
-    )
-
-
-def compare_entities(spark: SparkSession, folder: str) -> DataFrame:
-    """Smoothed new cases over time for the two locations with the most rows."""
+def region_snapshot(
+    spark: SparkSession,
+    folder: str,
+    day: str | None = None,
+    measure: str = panel.DEFAULT_MEASURE,
+    continent: str = panel.WHOLE_WORLD,
+) -> DataFrame:
+    """Snapshot of a measure on one day, by default the panel's median day."""
+    rows = _country_days(spark, folder)
+    day = day or _median_day(panel.prepare(rows))
+    prepared = panel.prepare(panel.rows_of_day(rows, day))
+    return regions.region_snapshot(prepared, _features(spark, folder), day, measure, continent)
+
+
+def compare_entities(
+    spark: SparkSession,
+    folder: str,
+    measure: str = panel.DEFAULT_MEASURE,
+    first: str | None = None,
+    second: str | None = None,
+) -> DataFrame:
+    """One measure over time for two locations, by default those with the most rows."""
     prepared = _panel(spark, folder)
+    if first or second:
+        return panel.compare_entities(prepared, measure, first or second, second or first)
     rows = panel.rows_of_locations(prepared, panel.busiest_locations(prepared, 2), 2)
-    return rows.select("iso_code", "location", "date", F.col(panel.DEFAULT_MEASURE).alias("value"))
+    return rows.select("iso_code", "location", "date", F.col(panel.check_measure(measure)).alias("value"))
 
 
-def compare_measures(spark: SparkSession, folder: str) -> DataFrame:
-    """Smoothed new cases against smoothed new deaths for the location with the most rows."""
+def compare_measures(
+    spark: SparkSession,
+    folder: str,
+    x: str = "new_cases_smoothed_per_million",
+    y: str = "new_deaths_smoothed_per_million",
+    location: str | None = None,
+) -> DataFrame:
+    """Two measures against each other for one location, by default that with the most rows."""
     prepared = _panel(spark, folder)
+    if location:
+        return panel.compare_measures(prepared, location, x, y)
     rows = panel.rows_of_locations(prepared, panel.busiest_locations(prepared, 1), 1)
-    return rows.select(
-        "iso_code", "location", "date",
-        F.col("new_cases_smoothed_per_million").alias("x"), F.col("new_deaths_smoothed_per_million").alias("y"),
-    )
+    x, y = panel.check_measure(x), panel.check_measure(y)
+    return rows.select("iso_code", "location", "date", F.col(x).alias("x"), F.col(y).alias("y"))
+
+
+def panel_dashboard_data(
+    spark: SparkSession,
+    folder: str,
+    measures: list[str] | None = None,
+    locations: list[str] | None = None,
+    continent: str = panel.WHOLE_WORLD,
+    first_day: str | None = None,
+    last_day: str | None = None,
+) -> DataFrame:
+    """Every country, day and measure with its label, narrowed by the choices given."""
+    return panel.dashboard_rows(_panel(spark, folder), measures, locations, continent, first_day, last_day)
 
 
 def panel_release_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,34 +363,38 @@ def panel_as_of_release(spark: SparkSession, folder: str) -> DataFrame:
     return panel.as_of_release(rows, mid)
 
 
-def panel_late_publications(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows published seven or more days after their date."""
-    return panel.late_publications(_country_days(spark, folder), 7)
+def panel_late_publications(spark: SparkSession, folder: str, min_days: int = 7) -> DataFrame:
+    """Rows published ``min_days`` or more days after their date."""
+    return panel.late_publications(_country_days(spark, folder), min_days)
 
 
-def panel_continent_day_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Smoothed new cases summarised per continent and day."""
-    return panel.continent_day_summary(_panel(spark, folder), panel.DEFAULT_MEASURE)
+def panel_continent_day_summary(spark: SparkSession, folder: str, measure: str = panel.DEFAULT_MEASURE) -> DataFrame:
+    """One measure summarised per continent and day."""
+    return panel.continent_day_summary(_panel(spark, folder), measure)
 
 
-def panel_latest_value_per_location(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest reported smoothed new cases per country."""
-    return panel.latest_value_per_location(_country_days(spark, folder), panel.DEFAULT_MEASURE)
+def panel_latest_value_per_location(
+    spark: SparkSession, folder: str, measure: str = panel.DEFAULT_MEASURE
+) -> DataFrame:
+    """Latest reported value of a measure per country."""
+    return panel.latest_value_per_location(_country_days(spark, folder), measure)
 
 
-def panel_series_packed(spark: SparkSession, folder: str) -> DataFrame:
-    """Smoothed new cases packed per country."""
-    return panel.series_packed(_panel(spark, folder), panel.DEFAULT_MEASURE)
+def panel_series_packed(spark: SparkSession, folder: str, measure: str = panel.DEFAULT_MEASURE) -> DataFrame:
+    """One measure's series packed per country."""
+    return panel.series_packed(_panel(spark, folder), measure)
 
 
-def panel_median_by_continent_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate median smoothed new cases per continent and day."""
-    return panel.median_by_continent(_panel(spark, folder), panel.DEFAULT_MEASURE)
+def panel_median_by_continent_approx(
+    spark: SparkSession, folder: str, measure: str = panel.DEFAULT_MEASURE
+) -> DataFrame:
+    """Approximate median of a measure per continent and day."""
+    return panel.median_by_continent(_panel(spark, folder), measure)
 
 
-def region_snapshot_all_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole-world snapshots of smoothed new cases for every panel day."""
-    return regions.region_snapshot_all_days(_panel(spark, folder), _features(spark, folder), panel.DEFAULT_MEASURE)
+def region_snapshot_all_days(spark: SparkSession, folder: str, measure: str = panel.DEFAULT_MEASURE) -> DataFrame:
+    """Whole-world snapshots of a measure for every panel day."""
+    return regions.region_snapshot_all_days(_panel(spark, folder), _features(spark, folder), measure)
 
 
 def panel_unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,19 +413,29 @@ def _counties(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "county_shares")
 
 
-def choropleth_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Shade classes of the white share, clamped to 0-100."""
-    return census.choropleth_classes(_counties(spark, folder), "white", 0.0, 100.0)
+def choropleth_classes(
+    spark: SparkSession, folder: str, measure: str = "white", lo: float = 0.0, hi: float = 100.0
+) -> DataFrame:
+    """Shade classes of one census share, clamped to a range."""
+    return census.choropleth_classes(_counties(spark, folder), measure, lo, hi)
 
 
-def county_classes_long(spark: SparkSession, folder: str) -> DataFrame:
+def county_classes_long(spark: SparkSession, folder: str, lo: float = 0.0, hi: float = 100.0) -> DataFrame:
     """Shade classes of all four shares."""
-    return census.classes_long(_counties(spark, folder), 0.0, 100.0)
+    return census.classes_long(_counties(spark, folder), lo, hi)
+
+
+def county_share_histogram(spark: SparkSession, folder: str, measure: str = "white", bins: int = 30) -> DataFrame:
+    """Equal-width histogram of one census share."""
+    return census.share_histogram(_counties(spark, folder), measure, bins)
 
 
-def county_share_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """30-bin histogram of the white share."""
-    return census.share_histogram(_counties(spark, folder), "white", 30)
+def county_shapes_join(
+    spark: SparkSession, folder: str, measure: str = "white", lo: float = 0.0, hi: float = 100.0
+) -> DataFrame:
+    """Every map shape with its county's share, class and colour."""
+    shapes = read_table(spark, folder, "county_shapes")
+    return census.coloured_shapes(shapes, _counties(spark, folder), measure, lo, hi)
 
 
 # ----------------------------------------------------------------- geyser
@@ -365,9 +444,9 @@ def _waits(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "geyser_waits")
 
 
-def waiting_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """30-bin histogram of waiting times."""
-    return geyser.waiting_histogram(_waits(spark, folder), 30)
+def waiting_histogram(spark: SparkSession, folder: str, bins: int = 30) -> DataFrame:
+    """Equal-width histogram of waiting times."""
+    return geyser.waiting_histogram(_waits(spark, folder), bins)
 
 
 def waiting_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,15 +8,17 @@ uses no labels and test rows never meet an unseen category.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler, VectorIndexer
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.operators.features import DEFAULT_MAX_CATEGORIES, apply_index, frequency_index, split_side
+from fieldlens.operators.features import DEFAULT_MAX_CATEGORIES, apply_index, frequency_index, hash_uniform, split_side
 from fieldlens.operators.metrics import correlation_long, rmse
 
 MIN_BINS = 32
@@ -88,17 +90,38 @@ class ForestFit:
     indexer: object = None
 
 
+def slot_indexer(max_categories: int = DEFAULT_MAX_CATEGORIES) -> VectorIndexer:
+    """Finds the categorical slots; values first met when scoring get a category of their own."""
+    return VectorIndexer(
+        inputCol="raw_features", outputCol="features", maxCategories=max_categories, handleInvalid="keep"
+    )
+
+
+def forest_regressor(seed: int, num_trees: int, max_depth: int, max_bins: int = MIN_BINS) -> RandomForestRegressor:
+    return RandomForestRegressor(
+        featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins,
+        impurity="variance", subsamplingRate=1.0, bootstrap=True, featureSubsetStrategy="onethird", seed=seed,
+    )
+
+
+def elastic_net_regressor(reg: float, l1_share: float, max_iter: int, features: str = "features") -> LinearRegression:
+    return LinearRegression(
+        featuresCol=features, labelCol="label", maxIter=max_iter, regParam=reg, elasticNetParam=l1_share
+    )
+
+
 def fit_random_forest(
     df: DataFrame,
     spec: ModelSpec,
     seed: int = 42,
-    weights: tuple[float, float] = (0.8, 0.2),
+    weights: tuple[float, float] | None = (0.8, 0.2),
     num_trees: int = 20,
     max_depth: int = 5,
     max_categories: int = DEFAULT_MAX_CATEGORIES,
 ) -> ForestFit:
     """Index, split on the first id column, and fit a regression forest on the training side.
 
+    Without ``weights`` all rows are for training.
     ``maxBins`` is raised above 32 when a categorical slot has more values.
     The modelling table is cached only during the fit.
     """
@@ -108,35 +131,35 @@ def fit_random_forest(
 
     def table() -> DataFrame:
         t = assemble(df, spec, "raw_features")
-        return t.withColumn("side", split_side(key, weights, seed))
+        return t.withColumn("side", split_side(key, weights, seed) if weights else F.lit("train"))
 
     cached = balanced(table(), key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # "keep": when new rows are scored later, values never seen here get a category of their own
-        indexer = VectorIndexer(inputCol="raw_features", outputCol="features", maxCategories=max_categories,
-                                handleInvalid="keep").fit(cached)
+        indexer = slot_indexer(max_categories).fit(cached)
         arity = max([len(m) for m in indexer.categoryMaps.values()] or [0])
         data = indexer.transform(cached)
         stats = {r["side"]: r for r in data.groupBy("side").agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean")).collect()}
-        if "train" not in stats or "test" not in stats:
-            raise ValueError("the split left one side empty")
-        forest = RandomForestRegressor(
-            featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth,
-            maxBins=max(MIN_BINS, arity), impurity="variance", subsamplingRate=1.0, bootstrap=True,
-            featureSubsetStrategy="onethird", seed=seed,
-        )
+        if "train" not in stats or (weights and "test" not in stats):
+            raise ValueError("no rows to train on" if weights is None else "the split left one side empty")
+        forest = forest_regressor(seed, num_trees, max_depth, max(MIN_BINS, arity))
         model = forest.fit(data.where(F.col("side") == "train"))
     finally:
         cached.unpersist()
     test = indexer.transform(table()).where(F.col("side") == "test")
-    return ForestFit(model, test, stats["train"]["n"], stats["test"]["n"], stats["train"]["mean"],
+    test_rows = stats["test"]["n"] if "test" in stats else 0
+    return ForestFit(model, test, stats["train"]["n"], test_rows, stats["train"]["mean"],
                      max(MIN_BINS, arity), spec.feature_names(df), indexer)
 
 
 def save_forest(fit: ForestFit, df: DataFrame, spec: ModelSpec, path: str) -> None:
-    """Save everything needed to score new rows: dictionaries, slot indexer and forest.
+    """Save a forest with everything needed to score new rows (see :func:`save_model`)."""
+    save_model([fit.indexer, fit.model], df, spec, path)
+
 
-    ``df`` is the table the forest was fitted on (its dictionaries are
+def save_model(stages: list, df: DataFrame, spec: ModelSpec, path: str) -> None:
+    """Save dictionaries and fitted stages (slot indexer and model).
+
+    ``df`` is the table the stages were fitted on (its dictionaries are
     recomputed, which gives the same indexes).  Fails if ``path`` exists.
     """
     spark = df.sparkSession
@@ -146,19 +169,15 @@ def save_forest(fit: ForestFit, df: DataFrame, spec: ModelSpec, path: str) -> No
     ).coalesce(1).write.mode("errorifexists").json(f"{path}/spec")
     for c in spec.categoricals:
         frequency_index(df, c).write.mode("errorifexists").parquet(f"{path}/index_{c}")
-    fit.indexer.save(f"{path}/slots")
-    fit.model.save(f"{path}/forest")
+    PipelineModel(stages).save(f"{path}/model")
 
 
-def score_saved_forest(df: DataFrame, path: str) -> DataFrame:
-    """Predictions of a saved forest for new rows: ids, target when present, ``prediction``.
+def score_saved_model(df: DataFrame, path: str) -> DataFrame:
+    """Predictions of a saved model for new rows: ids, target when present, ``prediction``.
 
-    Categorical values the forest never saw get their own unseen category
+    Categorical values a forest never saw get their own unseen category
     instead of failing the job.
     """
-    from pyspark.ml.feature import VectorIndexerModel
-    from pyspark.ml.regression import RandomForestRegressionModel
-
     spark = df.sparkSession
     saved = spark.read.json(f"{path}/spec").first()
     spec = ModelSpec(saved["target"], list(saved["categoricals"]), list(saved["id_cols"]))
@@ -167,8 +186,7 @@ def score_saved_forest(df: DataFrame, path: str) -> DataFrame:
         indexed = apply_index(indexed, c, spark.read.parquet(f"{path}/index_{c}"), spec.index_column(c))
     columns = [*saved["numeric"], *[spec.index_column(c) for c in spec.categoricals]]
     assembled = VectorAssembler(inputCols=columns, outputCol="raw_features", handleInvalid="keep").transform(indexed)
-    slots = VectorIndexerModel.load(f"{path}/slots")
-    scored = RandomForestRegressionModel.load(f"{path}/forest").transform(slots.transform(assembled))
+    scored = PipelineModel.load(f"{path}/model").transform(assembled)
     keep = [*spec.id_cols, *([spec.target] if spec.target in df.columns else [])]
     return scored.select(*keep, "prediction")
 
@@ -197,8 +215,47 @@ def fit_elastic_net(df: DataFrame, spec: ModelSpec, reg: float = 0.3, l1_share:
     which one distributed pass aggregates.
     """
     data = assemble(df, spec)
-    return LinearRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
-                            regParam=reg, elasticNetParam=l1_share).fit(data)
+    return elastic_net_regressor(reg, l1_share, max_iter).fit(data)
+
+
+def select_model(
+    df: DataFrame, spec: ModelSpec, candidates: dict, path: str,
+    seed: int = 42, weights: tuple[float, float] = (0.8, 0.2), folds: int = 3,
+) -> DataFrame:
+    """Choose one of the named estimators by cross-validation, refit it and save it to ``path``.
+
+    Only training rows are fitted and compared; each is predicted once, by a
+    fit on the other folds. One row per candidate: its error ``cv_rmse`` and
+    whether it was ``chosen`` (ties: the first). The chosen one also has its
+    error on the test rows and that of predicting the training mean.
+    """
+    key = spec.id_cols[0]
+    table = assemble(df, spec, "raw_features").withColumn("side", split_side(key, weights, seed))
+    fold = F.floor(hash_uniform(key, seed + 1) * folds)
+    train = balanced(table.where("side = 'train'").withColumn("fold", fold), key).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        slots = slot_indexer().fit(train)
+        rows = slots.transform(train)
+        errors = {}
+        for name, estimator in candidates.items():
+            squares = count = 0
+            for k in range(folds):
+                scored = estimator.fit(rows.where(F.col("fold") != k)).transform(rows.where(F.col("fold") == k))
+                part = scored.agg(F.sum(F.pow(F.col("label") - F.col("prediction"), 2)), F.count("*")).first()
+                squares, count = squares + (part[0] or 0), count + part[1]
+            errors[name] = math.sqrt(squares / count)
+        chosen = min(errors, key=errors.get)
+        model = candidates[chosen].fit(rows)
+        mean = train.agg(F.avg("label")).first()[0]
+    finally:
+        train.unpersist()
+    save_model([slots, model], df, spec, path)
+    held_out = model.transform(slots.transform(table.where("side = 'test'")))
+    test = held_out.agg(rmse("label", "prediction"), rmse("label", F.lit(mean))).first()
+    return df.sparkSession.createDataFrame(
+        [(name, error, name == chosen, *(test if name == chosen else (None, None))) for name, error in errors.items()],
+        "candidate string, cv_rmse double, chosen boolean, test_rmse double, mean_rmse double",
+    )
 
 
 def linear_summary(model, names: list[str], spark: SparkSession) -> DataFrame:

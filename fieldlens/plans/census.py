@@ -93,3 +93,15 @@ def join_to_shapes(shapes: DataFrame, classes: DataFrame) -> DataFrame:
     key on both sides, never a scan position.
     """
     return shapes.join(classes.drop("name"), "position", "left")
+
+
+def coloured_shapes(
+    shapes: DataFrame, counties: DataFrame, measure: str = "white", lo: float = 0.0, hi: float = 100.0
+) -> DataFrame:
+    """Every map shape with its county's share, class and colour.
+
+    Classes span all counties, also those without a shape; a shape without a
+    county, or whose county has no value, stays uncoloured.
+    """
+    classes = choropleth_classes(counties, measure, lo, hi, shade_labels(measure))
+    return join_to_shapes(shapes, classes).select("position", "name", "value", "class", "shade", "outline")

@@ -62,6 +62,29 @@ def fit_delay_forest(clean: DataFrame, seed: int = DEFAULT_SEED, weights: tuple[
     return modelling.fit_random_forest(clean, SPEC, seed, weights, NUM_TREES, MAX_DEPTH)
 
 
+def score_later_file(clean: DataFrame, scored_file: str, path: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Train the delay forest on the files before ``scored_file``, save it to ``path`` and score that file.
+
+    ``clean`` holds the cleaned flights with their ``source_file``; files are
+    ordered by name. Returns record_id, source_file, ArrDelay and prediction.
+    """
+    spec = ModelSpec(target=TARGET, categoricals=[CATEGORICAL], id_cols=["record_id", "source_file"])
+    earlier = clean.where(F.col("source_file") < scored_file)
+    fit = modelling.fit_random_forest(earlier, spec, seed, None, NUM_TREES, MAX_DEPTH)
+    modelling.save_forest(fit, earlier, spec, path)
+    return modelling.score_saved_model(clean.where(F.col("source_file") == scored_file), path)
+
+
+def select_delay_model(clean: DataFrame, path: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Choose between two forests and the elastic net, and save the best, refitted, to ``path``."""
+    candidates = {
+        "forest_5": modelling.forest_regressor(seed, NUM_TREES, MAX_DEPTH),
+        "forest_10": modelling.forest_regressor(seed, NUM_TREES, 10),
+        "linear": modelling.elastic_net_regressor(NET_REG, NET_L1_SHARE, NET_MAX_ITER, "raw_features"),
+    }
+    return modelling.select_model(clean, SPEC, candidates, path, seed, WEIGHTS)
+
+
 def predictions(fit: ForestFit) -> DataFrame:
     """(record_id, ArrDelay, prediction) for every held-out flight."""
     scored = fit.model.transform(fit.test)

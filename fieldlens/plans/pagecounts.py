@@ -9,7 +9,7 @@ repeated and re-delivered lines count each time unless de-duplicated first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldlens.functions.casts import strict_long
@@ -24,6 +24,7 @@ PARSED_COLUMNS = ["dump_file", "dump_hour", "project_name", "page_title", "num_r
 # log2 of the HyperLogLog register count: about 0.4% relative standard error,
 # and exact counting (a coupon list) below a few thousand distinct titles.
 HLL_LG_K = 16
+DAILY_SCHEMA = "day date, project_name string, page_title string, requests bigint, bytes bigint, hourly array<bigint>"
 
 
 def _typed_fields(lines: DataFrame) -> DataFrame:
@@ -212,6 +213,59 @@ def dedup_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def daily_pages(lines: DataFrame) -> DataFrame:
+    """Requests and bytes per (day, project, title), and the requests of each clock hour.
+
+    A line delivered again for the same file and hour counts once. ``hourly``
+    has 24 numbers, 0 where an hour has no requests.
+    """
+    parsed = parse_lines(lines.select("dump_file", "dump_hour", "line").distinct())
+    hour = F.hour("dump_hour")
+    hourly = [F.sum(F.when(hour == h, F.col("num_requests")).otherwise(0)) for h in range(24)]
+    return parsed.groupBy(F.to_date("dump_hour").alias("day"), "project_name", "page_title").agg(
+        F.sum("num_requests").alias("requests"), F.sum("content_size").alias("bytes"), F.array(*hourly).alias("hourly")
+    )
+
+
+def write_daily_pages(lines: DataFrame, path: str) -> None:
+    """Write the daily page table, one folder per day.
+
+    Rows are dealt by range, so a busy day is written by many tasks and each
+    file covers few projects.
+    """
+    keys = ["day", "project_name", "page_title"]
+    pages = daily_pages(lines).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    pages.write.partitionBy("day").parquet(path)
+
+
+def read_daily_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The daily page table written by :func:`write_daily_pages`."""
+    columns = [c.split()[0] for c in DAILY_SCHEMA.split(", ")]
+    return spark.read.schema(DAILY_SCHEMA).parquet(path).select(*columns)
+
+
+def rising_pages(daily: DataFrame, k: int = 10) -> DataFrame:
+    """Per day and project, the ``k`` pages whose requests grew most since the day before.
+
+    A page without a row on the day before had 0 requests; days that do not
+    follow a logged day are left out.
+    """
+    page = Window.partitionBy("project_name", "page_title").orderBy("day")
+    day_before = F.lag("day").over(page) == F.date_sub("day", 1)
+    previous = F.when(day_before, F.lag("requests").over(page)).otherwise(0)
+    grown = (
+        daily.select("day", "project_name", "page_title", "requests", previous.alias("previous_requests"))
+        .withColumn("gain", F.col("requests") - F.col("previous_requests"))
+        .where("gain > 0")
+    )
+    # one row per calendar day of the log
+    comparable = F.broadcast(daily.select(F.date_add("day", 1).alias("day")).distinct())
+    ranked = top_k_per_group(
+        grown.join(comparable, "day", "left_semi"), ["day", "project_name"], [F.desc("gain"), F.asc("page_title")], k
+    )
+    return ranked.select("day", "project_name", "rank", "page_title", "requests", "previous_requests", "gain")
+
+
 def approx_distinct_pages(parsed: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Exact lines and an HLL estimate of distinct titles per project.
 

@@ -24,16 +24,6 @@ MEASURES = [
     "new_deaths_smoothed_per_million", "reproduction_rate", "people_fully_vaccinated_per_hundred",
     "total_boosters_per_hundred",
 ]
-# Labels of the seven measures, as a chart legend shows them.
-MEASURE_LABELS = {
-    "total_cases_per_million": "Total Cases Per Million",
-    "total_deaths_per_million": "Total Deaths Per Million",
-    "new_cases_smoothed_per_million": "New Cases Smoothed Per Million",
-    "new_deaths_smoothed_per_million": "New Deaths Smoothed Per Million",
-    "reproduction_rate": "Reproduction Rate",
-    "people_fully_vaccinated_per_hundred": "People Fully Vaccinated Per Hundred",
-    "total_boosters_per_hundred": "Total Boosters Per Hundred",
-}
 # All 17 measures of the export, in table order.
 ALL_MEASURES = [
     "total_cases", "new_cases", "new_cases_smoothed", "total_deaths", "new_deaths",
@@ -288,10 +278,44 @@ def median_by_continent(panel: DataFrame, measure: str = DEFAULT_MEASURE) -> Dat
     return approx_quantiles(rows, ["continent", "date"], measure, {"median": 0.5}, count_col="locations")
 
 
-def measure_column(panel: DataFrame, measure: str, key: list[str]) -> DataFrame:
-    """Key columns, the measure's label and its value, for a chart series."""
-    check_measure(measure)
-    return panel.select(*key, F.lit(MEASURE_LABELS[measure]).alias("label"), F.col(measure).alias("value"))
+def measure_label(measure: str) -> str:
+    """The measure's name as menus and chart legends show it."""
+    return check_measure(measure).replace("_", " ").title()
+
+
+def dashboard_rows(
+    panel: DataFrame,
+    measures: list[str] | None = None,
+    locations: list[str] | None = None,
+    continent: str = WHOLE_WORLD,
+    first_day=None,
+    last_day=None,
+) -> DataFrame:
+    """One row per country, day and measure, with the measure's label.
+
+    Every choice left out keeps all rows; those given apply together. The
+    whole world includes rows without a continent.
+    """
+    chosen = MEASURES if measures is None else list(dict.fromkeys(map(check_measure, measures)))
+    rows = panel if chosen else panel.limit(0)
+    if locations is not None:
+        rows = rows.where(F.col("location").isin(locations))
+    if continent != WHOLE_WORLD:
+        rows = rows.where(F.col("continent") == continent)
+    if first_day is not None:
+        rows = rows.where(F.col("date") >= F.lit(first_day).cast("date"))
+    if last_day is not None:
+        rows = rows.where(F.col("date") <= F.lit(last_day).cast("date"))
+    values = [
+        F.struct(F.lit(m).alias("measure"), F.lit(measure_label(m)).alias("label"), F.col(m).alias("value"))
+        for m in chosen or MEASURES
+    ]
+    return rows.select("iso_code", "continent", "location", "date", F.inline(F.array(*values)))
+
+
+def rows_of_day(rows: DataFrame, day) -> DataFrame:
+    """Export rows of one day, chosen by the raw ISO text so that the scan skips all others."""
+    return rows.where(F.col("date") == str(day))
 
 
 def busiest_locations(panel: DataFrame, count: int = 2) -> DataFrame:

@@ -18,6 +18,7 @@ from fieldlens.streaming.changelog import changelog_writer, current_view, run_to
 
 LOG_SCHEMA = "dump_file string, dump_hour timestamp_ntz, arrived_at timestamp_ntz, line string"
 TOTAL_COLUMNS = ["lines", "requests", "bytes"]
+QUARANTINE_SCHEMA = "dump_file string, arrived_at timestamp_ntz, line string, reason string"
 
 
 def read_log_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -84,6 +85,11 @@ def start_hourly_windows(lines: DataFrame, table: str, checkpoint: str, availabl
     return run_to_completion(writer, checkpoint, available_now)
 
 
+def quarantine_table(spark: SparkSession, path: str) -> DataFrame:
+    """Malformed lines set aside so far."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+
+
 def project_totals_table(spark: SparkSession, table: str) -> DataFrame:
     """Current per-project totals."""
     return current_view(spark, table, ["project_name"], TOTAL_COLUMNS)

@@ -184,9 +184,9 @@ def test_saved_forest_scores_like_the_fitted_one(spark, sf_tiny, scratch):
     modelling.save_forest(fit, clean, flight_model.SPEC, path)
     expected = {r.record_id: r.prediction for r in flight_model.predictions(fit).collect()}
     test_rows = clean.join(flight_model.train_test_split(clean).where("side = 'test'"), "record_id")
-    got = {r.record_id: r.prediction for r in modelling.score_saved_forest(test_rows.drop("side"), path).collect()}
+    got = {r.record_id: r.prediction for r in modelling.score_saved_model(test_rows.drop("side"), path).collect()}
     assert got.keys() == expected.keys()
     assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
     # a made-up carrier the forest never saw still gets a prediction
     unseen = clean.limit(3).withColumn("UniqueCarrier", F.lit("ZZ-new"))
-    assert modelling.score_saved_forest(unseen, path).where("prediction IS NOT NULL").count() == 3
+    assert modelling.score_saved_model(unseen, path).where("prediction IS NOT NULL").count() == 3
