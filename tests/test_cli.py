@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fieldlens import cli
@@ -67,3 +68,15 @@ def test_list_describes_every_job(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert any(line.startswith("flights_clean ") for line in lines)
     assert all(len(line.split(None, 1)) == 2 for line in lines)
+
+
+def test_job_parameters(spark, sf_tiny, scratch):
+    out = os.path.join(scratch, "rows")
+    assert cli.main(["job", "panel_dashboard_data", "--tables", sf_tiny, "--output", out,
+                     "--set", "measures=reproduction_rate", "--set", "continent=Asia"]) == 0
+    got = spark.read.parquet(out)
+    assert {tuple(r) for r in got.select("measure", "continent").distinct().collect()} == {("reproduction_rate", "Asia")}
+    assert cli.main(["job", "waiting_histogram", "--tables", sf_tiny, "--output", f"{out}-7", "--set", "bins=7"]) == 0
+    assert spark.read.parquet(f"{out}-7").count() == 7
+    with pytest.raises(SystemExit):
+        cli.main(["job", "waiting_histogram", "--tables", sf_tiny, "--set", "colour=red"])

@@ -190,3 +190,33 @@ def test_saved_forest_scores_like_the_fitted_one(spark, sf_tiny, scratch):
     # a made-up carrier the forest never saw still gets a prediction
     unseen = clean.limit(3).withColumn("UniqueCarrier", F.lit("ZZ-new"))
     assert modelling.score_saved_model(unseen, path).where("prediction IS NOT NULL").count() == 3
+
+
+def test_later_file_is_scored_without_its_outcomes(spark, sf_tiny, scratch):
+    from fieldlens.plans import flights
+    from fieldlens.sources.tables import read_table
+
+    clean = flights.clean_flights(read_table(spark, sf_tiny, "flight_records"), ["record_id", "source_file"])
+    later = F.col("source_file") == "2008.csv"
+    changed = clean.withColumn("ArrDelay", F.when(later, F.lit(-999)).otherwise(F.col("ArrDelay")))
+    scores = []
+    for number, rows in enumerate([clean, changed]):
+        scored = flight_model.score_later_file(rows, "2008.csv", f"{scratch}/model-{number}")
+        scores.append({r.record_id: r.prediction for r in scored.collect()})
+    assert scores[0].keys() == scores[1].keys() and len(scores[0]) == clean.where(later).count() > 0
+    assert all(abs(scores[0][k] - scores[1][k]) < 1e-9 for k in scores[0])
+
+
+def test_best_candidate_is_refitted_and_saved(spark, scratch):
+    from fieldlens.operators import modelling
+
+    rows = [(i, float(i % 7), float(i % 11), 3.0 * (i % 7) - 2.0 * (i % 11)) for i in range(1500)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, y double")
+    spec = modelling.ModelSpec(target="y", id_cols=["id"])
+    candidates = {"stump": modelling.forest_regressor(1, 2, 1),
+                  "line": modelling.elastic_net_regressor(0.0, 0.0, 10, "raw_features")}
+    report = {r.candidate: r for r in modelling.select_model(df, spec, candidates, f"{scratch}/model").collect()}
+    assert report["line"].chosen and not report["stump"].chosen and report["stump"].test_rmse is None
+    assert report["line"].test_rmse < 1e-6 < report["line"].mean_rmse
+    scored = modelling.score_saved_model(df, f"{scratch}/model")
+    assert scored.where("abs(prediction - y) > 1e-6").count() == 0

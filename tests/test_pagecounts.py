@@ -108,3 +108,22 @@ def test_strict_mode_fails_even_when_only_counting(spark):
         pagecounts.parse_lines(lines, strict=True).count()
     with pytest.raises(Exception, match="malformed log line"):
         pagecounts.parse_lines(lines, strict=True).select("project_name").collect()
+
+
+def test_daily_pages_count_repeated_deliveries_once(spark):
+    first = _lines(spark, ["en A 1 10", "en A 2 10", "en A 2 10", "en B 5 1", "bad"])
+    later = first.withColumn("arrived_at", F.col("arrived_at") + F.expr("interval 3 hours"))
+    once, twice = pagecounts.daily_pages(first), pagecounts.daily_pages(first.unionAll(later))
+    got = {r.page_title: r for r in once.collect()}
+    assert got.keys() == {"A", "B"} and got["A"].requests == 3 and got["A"].bytes == 20
+    assert got["A"].hourly == [3] + [0] * 23 and got["A"].day == HOUR.date()
+    assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_rising_pages_need_the_day_before(spark):
+    days = [dt.date(2025, 3, 1), dt.date(2025, 3, 2), dt.date(2025, 3, 4)]
+    rows = [(days[0], "en", "A", 5), (days[0], "en", "B", 5), (days[1], "en", "A", 7), (days[1], "en", "B", 5),
+            (days[1], "en", "C", 2), (days[2], "en", "A", 90)]
+    daily = spark.createDataFrame(rows, "day date, project_name string, page_title string, requests bigint")
+    got = [tuple(r) for r in pagecounts.rising_pages(daily).orderBy("rank").collect()]
+    assert got == [(days[1], "en", 1, "A", 7, 5, 2), (days[1], "en", 2, "C", 2, 0, 2)]

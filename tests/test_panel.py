@@ -152,3 +152,15 @@ def test_continent_median_within_rank_error(spark, sf_small):
         assert r.locations == n
         ranks = [i + 1 for i, x in enumerate(values) if x == r.median]
         assert any(abs(k - 0.5 * n) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_dashboard_choices_apply_together(spark):
+    rows = _rows(spark, [("AAA", "Aland", "2021-01-01", T0, {"reproduction_rate": 1.5}),
+                         ("AAA", "Aland", "2021-01-02", T0, {}), ("AGG", "World", "2021-01-02", T0, {})])
+    prepared = panel.prepare(rows)
+    assert panel.dashboard_rows(prepared).count() == 7 * 3
+    assert panel.dashboard_rows(prepared, continent="Europe").count() == 7 * 2
+    assert panel.dashboard_rows(prepared, measures=[]).count() == 0
+    got = panel.dashboard_rows(prepared, ["reproduction_rate"] * 2, ["Aland", "Aland", "Nowhere"], last_day="2021-01-01")
+    assert [(r.date, r.measure, r.label, r.value) for r in got.collect()] == [
+        (dt.date(2021, 1, 1), "reproduction_rate", "Reproduction Rate", 1.5)]

@@ -12,7 +12,8 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 BATCH_JOBS = [
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
     if not name.startswith("_") and fn.__module__ == jobs.__name__
-    and name not in ("flight_delay_forest", "flight_delay_predictions", "flight_forest_importances", "flight_elastic_net")
+    and name not in ("flight_delay_forest", "flight_delay_predictions", "flight_forest_importances", "flight_elastic_net",
+                     "flight_delay_scoring", "flight_model_selection")
 ]
 
 
@@ -55,3 +56,7 @@ def test_file_filter_reaches_the_scan(spark, sf_tiny):
 
     df = flights.load_flight_records(read_table(spark, sf_tiny, "flight_records"), ["2003.csv"])
     assert "In(source_file, [2003.csv])" in _plan(df) or "EqualTo(source_file,2003.csv)" in _plan(df)
+
+
+def test_snapshot_day_reaches_the_scan(spark, sf_tiny):
+    assert "EqualTo(date,2021-03-01)" in _plan(jobs.region_snapshot(spark, sf_tiny, day="2021-03-01"))

@@ -143,3 +143,14 @@ def test_choropleth_with_fixed_class_range(spark):
     fixed = {r.position: r["class"] for r in census.choropleth_classes(counties, class_range=(0.0, 100.0)).collect()}
     assert observed == {1: 1, 2: 100}
     assert fixed == {1: 30, 2: 40}
+
+
+def test_coloured_shapes_keep_shapes_without_a_county(spark):
+    # made-up counties and shapes; names differ on purpose
+    counties = spark.createDataFrame(
+        [(1, "a", 0.0), (2, "b", 100.0), (3, "c", None), (4, "no shape", 50.0)], "position bigint, name string, black double")
+    shapes = spark.createDataFrame([(p, f"shape {p}", None) for p in (1, 2, 3, 9)],
+                                   "position bigint, name string, outline array<struct<lon: double, lat: double>>")
+    got = {r.position: (r.name, r["class"], r.shade) for r in census.coloured_shapes(shapes, counties, "black").collect()}
+    assert got == {1: ("shape 1", 1, "#FFFFFF"), 2: ("shape 2", 100, "#000000"),
+                   3: ("shape 3", None, None), 9: ("shape 9", None, None)}
