@@ -94,15 +94,21 @@ def _counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def fit_profiles(labelled: DataFrame, length: int = 400, sample: int = 4000) -> Profiles:
+def fit_profiles(labelled: DataFrame, length: int = 400, sample: int = 4000, max_languages: int = 10_000) -> Profiles:
     """Learn one profile per non-null ``lang`` from the ``text`` of ``labelled``.
 
     About ``sample`` rows of each language are read, chosen by a hash of the text;
     rows with null text teach nothing. Only the profiles, ``length`` n-grams for
-    each language, come to the driver.
+    each language, come to the driver; more than ``max_languages`` distinct
+    values of ``lang`` are an error.
     """
     labelled = labelled.filter("lang is not null and text is not null").select("lang", "text")
-    share = labelled.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("share"))
+    sizes = labelled.groupBy("lang").count().limit(max_languages + 1).collect()
+    if len(sizes) > max_languages:
+        raise ValueError(f"more than {max_languages} distinct languages")
+    share = labelled.sparkSession.createDataFrame(
+        [(row["lang"], sample / row["count"]) for row in sizes], "lang string, share double"
+    )
     chosen = (
         labelled.join(F.broadcast(share), "lang")
         .filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.col("share") * 1_000_003)

@@ -100,6 +100,13 @@ def test_languages_of_held_out_texts(spark, odd_rows):
     assert {r.lang_pred for r in language_id.predict_language(table(spark, odd_rows), nothing).collect()} == {"und"}
 
 
+def test_more_languages_than_allowed_are_an_error(spark):
+    rows = [(k, some_text(k, 5), f"l{k}", "a") for k in range(3)]
+    assert language_id.fit_profiles(table(spark, rows), max_languages=3).languages == ["l0", "l1", "l2"]
+    with pytest.raises(ValueError, match="more than 2 distinct languages"):
+        language_id.fit_profiles(table(spark, rows), max_languages=2)
+
+
 def test_token_files_hold_the_tokenizers_ids(spark, odd_rows):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
