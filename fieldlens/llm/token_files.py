@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from fieldlens.llm.storage import in_order
 #: Where a space is followed by more white space, or a special token may stand, words can't be encoded one by one.
 NOT_BY_WORD = r" [\s\pZ\x0b\x1c-\x1f\x{85}]|<\|"
 #: Words that a Python worker remembers with their ids.
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 19
 WORDS_AT_ONCE = 2000
 
 
@@ -50,12 +51,18 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.token_bytes = _token_bytes(self.tokenizer)
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.known_ids = np.zeros(0, np.int32)
         self.known_sizes = np.zeros(0, np.int64)
+        self.met_again = np.zeros(0, bool)
+
+    def _forget_rare(self) -> None:
+        """Keep the words that were met again since the last time, unless they are too many as well."""
+        keep = self.met_again if self.met_again.sum() <= REMEMBERED_WORDS // 2 else np.zeros_like(self.met_again)
+        self.known = {word: k for k, word in enumerate(compress(self.known, keep.tolist()))}
+        self.known_ids = self.known_ids[np.repeat(keep, self.known_sizes)]
+        self.known_sizes = self.known_sizes[keep]
+        self.met_again = np.zeros(len(self.known), bool)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -74,16 +81,17 @@ class TextEncoder:
         """Pool of ids, and where in it the ids of each word begin and how many they are."""
         at = np.fromiter((self.known.get(w, -1) for w in words), np.int64, len(words))
         new = np.flatnonzero(at < 0)
+        self.met_again[at[at >= 0]] = True
         new_ids, new_sizes = self._encode_words([words[k] for k in new.tolist()])
         sizes = np.concatenate([self.known_sizes, new_sizes])
         ids = np.concatenate([self.known_ids, new_ids])
         at[new] = len(self.known_sizes) + np.arange(len(new))
         begins = np.cumsum(sizes) - sizes
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self._forget()
-        else:
-            self.known.update((words[k], int(at[k])) for k in new.tolist())
-            self.known_sizes, self.known_ids = sizes, ids
+        self.known.update((words[k], int(at[k])) for k in new.tolist())
+        self.known_sizes, self.known_ids = sizes, ids
+        self.met_again = np.concatenate([self.met_again, np.zeros(len(new), bool)])
+        if len(self.known) > REMEMBERED_WORDS:
+            self._forget_rare()
         return ids, begins[at], sizes[at]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,6 +146,7 @@ def _encoder(tokenizer: str, end_id: int, rows: int) -> Callable:
                     ],
                     ["doc_id", "n_tokens", "ids"],
                 )
+        pa.default_memory_pool().release_unused()  # the worker may idle beside other jobs
 
     return encode
 

@@ -6,8 +6,10 @@ import os
 import re
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -124,6 +126,20 @@ def test_token_files_hold_the_tokenizers_ids(spark, odd_rows):
         start += len(ids)
 
 
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 60)
+    encoder = token_files.TextEncoder(token_files.read_tokenizer(tokenizer_path()))
+    plain = Tokenizer.from_file(tokenizer_path())
+    for seed in range(12):
+        texts = [some_text(seed, 40, 30), some_text(seed, 40), "", some_text(seed + 1, 25, 90)]
+        ids, offsets = encoder.encode(pa.array(texts), 0)
+        expected = [[*plain.encode(text, add_special_tokens=False).ids, 0] for text in texts]
+        assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == expected
+        assert len(encoder.known) <= 60
+
+
 def test_license_phrases_match_a_plain_search(spark, odd_rows):
     texts = [
         "Under the MIT License, or the mit-license. CC BY", "GNU General Public\nLicense v3", "mit licensed",
