@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.llm.word_hash import PUNCTUATION, WordHasher, mix, multipliers
+from fieldlens.llm.worker_memory import released
 
 #: Words of the exact runs that mark where a window may start.
 SEED_WORDS = 3
@@ -168,7 +169,7 @@ def _passes(benchmark: DataFrame, max_edits: float, min_words: int, repeats: int
 def _finder(index: PassageIndex) -> Callable:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(PUNCTUATION)
-        for batch in batches:
+        for batch in released(batches):
             docs, items, begins, lengths, edits = [], [], [], [], []
             for first, words, bounds in hasher.slices(batch.column(1)):
                 for (text, item), (cost, begin) in index.find(words, bounds).items():
@@ -186,7 +187,7 @@ def _finder(index: PassageIndex) -> Callable:
 def _cleaner(index: PassageIndex, text_at: int) -> Callable:
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(PUNCTUATION)
-        for batch in batches:
+        for batch in released(batches):
             keep = np.ones(len(batch), bool)
             for first, words, bounds in hasher.slices(batch.column(text_at)):
                 for text, _ in index.find(words, bounds):

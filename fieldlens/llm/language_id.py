@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldlens.llm.worker_memory import released
+
 UNKNOWN = "und"
 
 
@@ -81,7 +83,7 @@ def _counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the n-grams of every language inside one partition."""
     counts: dict[str, dict[int, int]] = {}
     letters = letter_table()
-    for batch in batches:
+    for batch in released(batches):
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             own = counts.setdefault(lang, {})
             for gram, n in zip(*(x.tolist() for x in _gram_counts(text, letters)), strict=True):
@@ -129,7 +131,7 @@ def fit_profiles(labelled: DataFrame, length: int = 400, sample: int = 4000, max
 def _predictor(profiles: Profiles, text_at: int) -> Callable:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = letter_table()
-        for batch in batches:
+        for batch in released(batches):
             found = [profiles.predict(text, letters) for text in batch.column(text_at).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],

@@ -16,6 +16,7 @@ from fieldlens.llm.components import connected_components
 from fieldlens.llm.signature_tree import linked_sets
 from fieldlens.llm.storage import new_folder, store
 from fieldlens.llm.word_hash import WHITE_SPACE, WordHasher, distinct, mix, multipliers
+from fieldlens.llm.worker_memory import released
 
 #: Min-hash values that form one band key.
 BAND_ROWS = 3
@@ -62,7 +63,7 @@ def _signer(words: int, bands: int) -> Callable:
         hasher = WordHasher(WHITE_SPACE)
         factors = (multipliers(bands * BAND_ROWS, 3) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
         weights = multipliers(BAND_ROWS, 2)
-        for batch in batches:
+        for batch in released(batches):
             size, first, second, keys = [], [], [], []
             for grams in shingle_sets(hasher, batch.column(1), words):
                 size.append(len(grams))
@@ -90,7 +91,7 @@ def _signer(words: int, bands: int) -> Callable:
 def _set_packer(words: int) -> Callable:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(WHITE_SPACE)
-        for batch in batches:
+        for batch in released(batches):
             grams = [g.tobytes() for g in shingle_sets(hasher, batch.column(1), words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.binary())], ["doc", "grams"])
 

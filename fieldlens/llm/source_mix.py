@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fieldlens.llm.running_totals import add_start
 from fieldlens.llm.storage import in_order, new_folder, store
 from fieldlens.llm.word_hash import mix
+from fieldlens.llm.worker_memory import released
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Above this many blocks a draw is replaced by its expectation, which it then meets to a millionth.
@@ -91,7 +92,7 @@ def _drawer(sizes: np.ndarray, wanted: np.ndarray, block_words: int, shards: int
     slots = rounds * blocks - (-rest // block_words)
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in released(batches):
             for shard in batch["id"]:
                 before, counts = shard_counts(slots, int(shard), shards, shard_slots, seed)
                 parts = []
@@ -207,7 +208,7 @@ def _cut(text: str, pieces: list[tuple[int, int]], size: int) -> str:
 
 
 def _cutter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in released(batches):
         rows = zip(batch["text"], batch["pieces"], batch["size"], strict=True)
         text = [_cut(t, [(p["begin"], p["end"]) for p in pieces], size) for t, pieces, size in rows]
         yield batch.assign(text=text).drop(columns=["pieces", "size"])
