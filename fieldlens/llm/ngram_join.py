@@ -102,7 +102,9 @@ def _link_finder(threshold: Fraction) -> Callable:
     def find(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("doc")
         sets = [np.frombuffer(x, np.uint64) for x in group["grams"]]
-        left, right = linked_sets(sets, group["label"].to_numpy(), threshold)
+        # two parts meet here only for the pairs between them
+        sides = group["part"].to_numpy() if (group["low"] < group["high"]).any() else None
+        left, right = linked_sets(sets, group["label"].to_numpy(), threshold, sides)
         docs = group["doc"].to_numpy()
         return pd.DataFrame({"a": docs[left], "b": docs[right]})
 
@@ -110,14 +112,46 @@ def _link_finder(threshold: Fraction) -> Callable:
 
 
 def _search(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Run the signature-tree join inside every (bucket, part) of ``members``."""
+    """Run the signature-tree join for every pair of parts (bucket, low, high) of ``members``."""
     return (
         members.join(sets, "doc")
-        .groupBy("bucket", "part")
+        .groupBy("bucket", "low", "high")
         .applyInPandas(_link_finder(threshold), "a long, b long")
     )
 
 
+def _pairs_of_parts(labelled: DataFrame, group_rows: int) -> DataFrame:
+    """Deal every bucket over parts and list the pairs of parts in which each document is searched.
+
+    Documents of a bucket's largest component (``main``) are connected already, so
+    their parts meet only those of the other documents, which meet each other too.
+    Two documents of different components meet in exactly one pair.
+    """
+    main = (
+        labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+        .groupBy("bucket")
+        .agg(
+            F.max_by("label", F.struct("n", "label")).alias("main"),
+            F.max("n").alias("main_rows"),
+            F.count("*").alias("labels"),
+        )
+        .filter("labels > 1").drop("labels")
+    )
+    whole = F.col("rows") <= group_rows
+    in_main = F.col("label") == F.col("main")
+    main_parts = F.ceil(F.col("main_rows") / group_rows)
+    other_parts = F.ceil((F.col("rows") - F.col("main_rows")) / group_rows)
+    number = F.xxhash64("doc", "bucket")
+    zero = F.lit(0).cast("long")
+    part = F.when(whole, zero).when(in_main, other_parts + F.pmod(number, main_parts)).otherwise(F.pmod(number, other_parts))
+    last = F.when(whole, zero).when(in_main, other_parts - 1).otherwise(other_parts + main_parts - 1)
+    return (
+        labelled.join(main, "bucket")
+        .select("bucket", "doc", "label", part.alias("part"), F.explode(F.sequence(zero, last)).alias("met"))
+        .select("bucket", "doc", "label", "part", F.least("part", "met").alias("low"), F.greatest("part", "met").alias("high"))
+    )
+
+
 def similar_documents(
     docs: DataFrame,
     words: int = 5,
@@ -141,9 +175,11 @@ def similar_documents(
     Min-hash bands decide which documents meet in a tree, so that a pair at the
     threshold is missed at ``miss_rate`` at most. Identical sets join as one
     leaf. A bucket beyond ``group_rows`` documents is dealt over several trees,
-    other ones in each band; whatever is still unconnected afterwards meets
-    every part of its bucket, so large groups of near copies stay whole without
-    comparing all their pairs.
+    other ones in each band. Afterwards all of a bucket is dealt over parts of that
+    size and two parts at a time are searched, except pairs within the largest
+    component: large groups of near copies stay whole without comparing all their
+    pairs, and no search holds more than about two parts, however many documents
+    stay just below the threshold.
     """
     folder = new_folder(docs.sparkSession, "ngram-join")
     threshold = Fraction(str(similarity))
@@ -174,7 +210,7 @@ def similar_documents(
     parts = F.ceil(F.col("rows") / group_rows)
     own_part = F.pmod(F.xxhash64("doc", "bucket"), parts)
     first = members.filter(F.col("band") < FIRST_BANDS).select(
-        "bucket", "doc", own_part.alias("part"), F.col("doc").alias("label")
+        "bucket", "doc", F.col("doc").alias("label"), *(own_part.alias(name) for name in ("part", "low", "high"))
     )
     links = store(_search(first, sets, threshold), f"{folder}/links-first")
     labels = store(connected_components(links, f"{folder}/first"), f"{folder}/labels")
@@ -182,16 +218,7 @@ def similar_documents(
     labelled = members.join(labels.withColumnRenamed("node", "doc"), "doc", "left").select(
         "bucket", "doc", "rows", F.coalesce("component", "doc").alias("label")
     )
-    main = (
-        labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-        .groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels"))
-        .filter("labels > 1").drop("labels")
-    )
-    everywhere = F.sequence(F.lit(0).cast("long"), parts - 1)
-    rest = labelled.join(main, "bucket").select(
-        "bucket", "doc", "label",
-        F.explode(F.when(F.col("label") == F.col("main"), F.array(own_part)).otherwise(everywhere)).alias("part"),
-    )
+    rest = _pairs_of_parts(labelled, group_rows)
     links = links.unionAll(store(_search(rest, sets, threshold), f"{folder}/links-rest"))
     found = connected_components(links, f"{folder}/all")
     groups = store(

@@ -54,15 +54,20 @@ def _leaves(sets: list[np.ndarray]) -> Level:
     return Level(np.packbits(flags, axis=1).view(np.uint64), sizes, sizes, sizes - flags.sum(axis=1))
 
 
-def _candidates(sets: list[np.ndarray], threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of sets that no node bound rules out."""
+def _candidates(
+    sets: list[np.ndarray], labels: np.ndarray, sides: np.ndarray | None, threshold: Fraction
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of sets with different labels, and on different sides, that no node bound rules out."""
     levels = [_leaves(sets)]
     while len(levels[-1].least) > FAN_OUT:
         levels.append(levels[-1].parents())
     i, j = np.triu_indices(len(levels[-1].least))
     for height in range(len(levels) - 1, -1, -1):
         if height == 0:
-            i, j = i[i != j], j[i != j]
+            apart = labels[i] != labels[j]
+            if sides is not None:
+                apart &= sides[i] != sides[j]
+            i, j = i[apart], j[apart]
         keep = levels[height].may_link(i, j, threshold)
         i, j = i[keep], j[keep]
         if height:
@@ -81,19 +86,22 @@ def _root(parent: np.ndarray, i: int) -> int:
     return i
 
 
-def linked_sets(sets: list[np.ndarray], labels: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+def linked_sets(
+    sets: list[np.ndarray], labels: np.ndarray, threshold: Fraction, sides: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Links between sorted distinct integer sets with Jaccard similarity ``threshold`` or more.
 
     Returns index pairs that connect the same sets as all links do: a pair whose
     ends are connected already, or share a label from the start, is not needed.
-    Every returned link was verified on the sets themselves.
+    Every returned link was verified on the sets themselves. With ``sides``, only
+    sets on different sides are compared.
     """
     none = np.zeros(0, np.int64)
     sizes = np.array([len(s) for s in sets], np.int64)
     if len(sets) < 2:
         return none, none
     order = np.lexsort((sizes, [s[0] if len(s) else 0 for s in sets]))
-    i, j = _candidates([sets[k] for k in order], threshold)
+    i, j = _candidates([sets[k] for k in order], labels[order], None if sides is None else sides[order], threshold)
     i, j = order[i], order[j]
     _, parent = np.unique(labels, return_inverse=True)
     first = np.zeros(parent.max() + 1, np.int64)

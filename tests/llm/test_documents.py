@@ -71,6 +71,27 @@ def test_large_group_of_near_copies_stays_whole(spark):
     assert ngram_join.keep_one_of_each(table(spark, rows)).columns == [f.split()[0] for f in SCHEMA.split(", ")]
 
 
+def test_documents_below_the_threshold_are_searched_in_bounded_groups(spark, monkeypatch):
+    link_finder = ngram_join._link_finder
+
+    def bounded_finder(threshold):
+        find = link_finder(threshold)
+
+        def bounded(group):
+            assert len(group) <= 80, f"{len(group)} documents in one search"
+            return find(group)
+
+        return bounded
+
+    monkeypatch.setattr(ngram_join, "_link_finder", bounded_finder)
+    # one template with an own ending for each text (similarity about 0.7), and a near copy of every tenth text
+    template = some_text(5, 200, 5000)
+    rows = [(k, f"{template} {some_text(1000 + k, 42, 5000)}", "en", "a") for k in range(300)]
+    rows += [(1000 + k, rows[k][1] + " end", "en", "a") for k in range(0, 300, 10)]
+    found = ngram_join.similar_documents(table(spark, rows), group_rows=25).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 1000 for i, *_ in rows}
+
+
 def test_edited_benchmark_items_are_found(spark):
     items = [(k, some_text(100 + k, 40)) for k in range(30)] + [(98, None), (99, "too short")]
     rows = []
