@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -131,6 +132,7 @@ class Mixture:
     point order, null last. Sources together keep their total size. The same
     input and ``seed`` always give the same mix. Null or empty texts have size 0
     and are never taken; a null doc_id sorts first; repeated rows count each.
+    ``row_number`` names a column that tells the rows apart; ``pieces`` carry it.
 
     Sources are categories: their sizes and targets are held on the driver, and
     more than ``max_sources`` are an error.
@@ -145,12 +147,18 @@ class Mixture:
         shard_slots: int = 4096,
         seed: int = 0,
         max_sources: int = 100_000,
+        row_number: str | None = None,
     ) -> None:
         spark = docs.sparkSession
         self.folder = new_folder(spark, "source-mix")
         size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-        sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), size.alias("size"))
-        ordered = store(in_order(sized, "source", "doc_id"), f"{self.folder}/sizes")
+        number = [F.col(row_number).alias("row_number")] if row_number else []
+        sized = docs.select(
+            F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), size.alias("size"),
+            F.xxhash64("text").alias("text_hash"), *number,
+        )
+        # rows that share a doc_id keep their order however the input is partitioned
+        ordered = store(in_order(sized, "source", "doc_id", "text_hash").drop("text_hash"), f"{self.folder}/sizes")
         totals = ordered.groupBy("source").agg(F.sum("size").alias("size")).limit(max_sources + 1).collect()
         if len(totals) > max_sources:
             raise ValueError(f"more than {max_sources} distinct sources")
@@ -176,12 +184,13 @@ class Mixture:
             f"{self.folder}/blocks",
         )
         block = F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)))
-        pieces = self.docs.filter("size > 0").select("position", "doc_id", "source_no", "start", "size", block.alias("block"))
+        names = ["position", *(["row_number"] if row_number else [])]
+        pieces = self.docs.filter("size > 0").select(*names, "source_no", "start", "size", block.alias("block"))
         begin = F.greatest(F.col("start"), F.col("block") * block_words)
         end = F.least(F.col("start") + F.col("size"), F.col("block") * block_words + F.col("words"))
         self.pieces = (
             pieces.join(self.blocks, ["source_no", "block"])
-            .select("position", "doc_id", "copy", (begin - F.col("start")).alias("begin"), (end - F.col("start")).alias("end"))
+            .select(*names, "copy", (begin - F.col("start")).alias("begin"), (end - F.col("start")).alias("end"))
             .filter("begin < end")
         )
 
@@ -207,11 +216,17 @@ def _cut(text: str, pieces: list[tuple[int, int]], size: int) -> str:
     return "\n".join(text[words[begin][0] : words[end - 1][1]] for begin, end in merged)
 
 
-def _cutter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in released(batches):
-        rows = zip(batch["text"], batch["pieces"], batch["size"], strict=True)
-        text = [_cut(t, [(p["begin"], p["end"]) for p in pieces], size) for t, pieces, size in rows]
-        yield batch.assign(text=text).drop(columns=["pieces", "size"])
+def _cutter(text_at: int) -> Callable:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in released(batches):
+            row, pieces, sizes = batch.columns
+            columns = row.flatten()
+            rows = zip(columns[text_at].to_pylist(), pieces.to_pylist(), sizes.to_pylist(), strict=True)
+            text = [_cut(t, [(p["begin"], p["end"]) for p in taken], size) for t, taken, size in rows]
+            columns[text_at] = pa.array(text, columns[text_at].type)
+            yield pa.RecordBatch.from_arrays(columns, [field.name for field in row.type])
+
+    return cut
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
@@ -219,13 +234,18 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
 
     A document taken repeatedly gives one row per copy; where only some of its
     blocks were taken, its text is cut to their words. ``n_chars``, if present,
-    follows the text. ``doc_id`` must be unique.
+    follows the text. Every row counts on its own, also without a ``doc_id`` or
+    with one that other rows share.
     """
-    pieces = Mixture(docs, **options).pieces
-    copies = pieces.groupBy("doc_id", "copy").agg(F.collect_list(F.struct("begin", "end")).alias("pieces"))
-    size = F.regexp_count("text", F.lit(WORD))
-    rows = docs.join(copies.drop("copy"), "doc_id").select(*docs.columns, "pieces", size.alias("size"))
-    mixed = rows.mapInPandas(_cutter, docs.schema)
+    folder = new_folder(docs.sparkSession, "mixed-documents")
+    # the columns of docs stay inside "row", apart from those added here
+    rows = store(docs.select(F.monotonically_increasing_id().alias("row_number"), F.struct("*").alias("row")), f"{folder}/rows")
+    keys = rows.select("row_number", "row.doc_id", "row.text", "row.source")
+    pieces = Mixture(keys, row_number="row_number", **options).pieces
+    copies = pieces.groupBy("row_number", "copy").agg(F.collect_list(F.struct("begin", "end")).alias("pieces"))
+    size = F.regexp_count("row.text", F.lit(WORD))
+    taken = rows.join(copies.drop("copy"), "row_number").select("row", "pieces", size.alias("size"))
+    mixed = taken.mapInArrow(_cutter(docs.columns.index("text")), docs.schema)
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return mixed

@@ -209,6 +209,22 @@ def test_mixed_documents_have_the_taken_words(spark):
     assert words == Counter({k: n for k, n in taken.items() if n})
 
 
+def test_rows_without_an_id_of_their_own_are_mixed(spark):
+    rows = [(None if k % 3 else 7, some_text(k, 20 + k), "en", f"s{k % 2}") for k in range(30)] + [(7, "twice the same", "en", "s0")] * 2
+    docs = table(spark, rows).selectExpr("*", "'big' as size", "array(1) as pieces", "doc_id as row_number")
+    expected = source_mix.Mixture(docs, block_words=16).taken().collect()
+    found = source_mix.mix_documents(docs, block_words=16).collect()
+    words = Counter()
+    for r in found:
+        words[r.doc_id, r.source] += len(r.text.split())
+        assert (r["size"], r.pieces, r.row_number) == ("big", [1], r.doc_id)
+        assert any(set(r.text.split()) <= set(text.split()) for i, text, *_ in rows if i == r.doc_id)
+    taken = Counter()
+    for r in expected:
+        taken[r.doc_id, r.source] += r.taken
+    assert words == taken and len(taken) == 4
+
+
 def test_toxic_words_are_learned(spark):
     # made-up insults
     rude = ["grumblewort", "snozzle", "fleptard"]
