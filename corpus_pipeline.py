@@ -7,6 +7,7 @@ written to Parquet; the next stage starts from those files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldlens.llm.decontaminate import drop_contaminated
 from fieldlens.llm.language_id import UNKNOWN, fit_profiles, predict_language
@@ -19,9 +20,19 @@ from fieldlens.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any recognisable language."""
-    predicted = predict_language(docs, fit_profiles(docs))
-    return predicted.filter(predicted["lang_pred"] != UNKNOWN).select(*docs.columns)
+    """Drop documents whose language cannot be told: null texts and texts without any letter.
+
+    Languages are learned from the rows that name theirs in ``lang``. Every text
+    with a letter is nearest to one of them and stays, whichever it is; it also
+    stays where no row names a language. All columns keep their values.
+    """
+    profiles = fit_profiles(docs)
+    if not profiles.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    # names of their own keep the columns of docs apart from the prediction
+    own = docs.toDF(*("text" if name == "text" else f"own_{k}" for k, name in enumerate(docs.columns)))
+    predicted = predict_language(own, profiles)
+    return predicted.filter(predicted["lang_pred"] != UNKNOWN).drop("lang_pred", "score").toDF(*docs.columns)
 
 
 def no_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

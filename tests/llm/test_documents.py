@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fieldlens.llm import decontaminate, language_id, license_scan, ngram_join, source_mix, token_files, toxicity
 from fieldlens.llm.queries import tokenizer_path
 from fieldlens.llm.storage import new_folder
@@ -123,6 +124,14 @@ def test_languages_of_held_out_texts(spark, odd_rows):
     assert {r.lang_pred for r in language_id.predict_language(table(spark, odd_rows), nothing).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("labelled", [True, False])
+def test_texts_with_letters_stay_in_the_corpus(spark, odd_rows, labelled):
+    docs = table(spark, [(i, t, la if labelled else None, s) for i, t, la, s in odd_rows])
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.schema == docs.schema
+    assert sorted(map(str, kept.collect())) == sorted(str(r) for r in docs.collect() if r.doc_id not in (5, 6, 7, 11))
+
+
 def test_more_languages_than_allowed_are_an_error(spark):
     rows = [(k, some_text(k, 5), f"l{k}", "a") for k in range(3)]
     assert language_id.fit_profiles(table(spark, rows), max_languages=3).languages == ["l0", "l1", "l2"]
