@@ -17,11 +17,18 @@ from fieldlens.llm.source_mix import Mixture
 from fieldlens.llm.storage import new_folder
 from fieldlens.llm.token_files import read_tokenizer, token_file_contents, write_token_files
 from fieldlens.llm.toxicity import fit_severity, grade_severity
+from fieldlens.llm.url_filter import judge_urls
 from fieldlens.llm.warc import capture_index, write_archives
 from fieldlens.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+#: Which sites to crawl: host, path and verdict.
+URL_RULES = """VALUES
+    ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+    ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+    AS rules(host, path, verdict)"""
+
 
 def tokenizer_path(folder: str | None = None) -> str:
     """The byte-level tokenizer in ``folder``, by default the one TOKENIZER_DIR names."""
@@ -86,3 +93,8 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings with a cosine of 0.9 or more, linked and grouped."""
     return near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the url of every page is allowed or blocked, and by which rule."""
+    return judge_urls(read_table(spark, folder, "pages"), spark.sql(URL_RULES))
