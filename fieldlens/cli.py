@@ -3,8 +3,11 @@
     python -m fieldlens flight-delay --folder DIR --files 2003.csv 2004.csv [--save-model PATH]
     python -m fieldlens flight-score --model PATH --folder DIR --files 2008.csv --output PATH
     python -m fieldlens flights-clean --folder DIR --files 2003.csv --output PATH
+    python -m fieldlens flight-archive --folder DIR --files 2003.csv --table PATH
+    python -m fieldlens flight-correlations --folder DIR --files 2003.csv --output PATH
     python -m fieldlens pagecount-report --log PATH [--prefix en] [--strict]
     python -m fieldlens panel-prepare --csv PATH --output PATH [--rejected PATH]
+    python -m fieldlens panel-merge --csv PATH --table PATH
     python -m fieldlens job NAME --tables DIR [--set PARAMETER=VALUE ...] [--output PATH]
     python -m fieldlens list
 """
@@ -67,6 +70,16 @@ def main(argv: list[str] | None = None) -> int:
     clean.add_argument("--output", required=True)
     clean.add_argument("--rejected", default=None, help="also write rejected records here")
 
+    archive = sub.add_parser("flight-archive", help="add yearly flight CSV files to a lasting table with record numbers")
+    archive.add_argument("--folder", required=True)
+    archive.add_argument("--files", nargs="+", required=True)
+    archive.add_argument("--table", required=True)
+
+    correlations = sub.add_parser("flight-correlations", help="write the correlation of every pair of model features as JSON")
+    correlations.add_argument("--folder", required=True)
+    correlations.add_argument("--files", nargs="+", required=True)
+    correlations.add_argument("--output", required=True)
+
     report = sub.add_parser("pagecount-report", help="lines, projects and prefix bytes of raw page-view logs")
     report.add_argument("--log", required=True)
     report.add_argument("--prefix", default=pagecounts.DEFAULT_PREFIX)
@@ -78,6 +91,10 @@ def main(argv: list[str] | None = None) -> int:
     prep.add_argument("--output", required=True)
     prep.add_argument("--rejected", default=None, help="also write rows with unreadable dates here")
 
+    merge = sub.add_parser("panel-merge", help="merge a release of the indicator export into a lasting table")
+    merge.add_argument("--csv", required=True)
+    merge.add_argument("--table", required=True)
+
     job = sub.add_parser("job", help="run one job over a folder of Parquet tables")
     job.add_argument("name", choices=_job_names())
     job.add_argument("--tables", required=True)
@@ -119,6 +136,11 @@ def main(argv: list[str] | None = None) -> int:
         flights.write_clean_flights(flights.clean_flights(raw), args.output)
         if args.rejected:
             flights.write_rejected_records(raw, args.rejected)
+    elif args.command == "flight-archive":
+        flights.import_flight_files(spark, args.folder, args.files, args.table)
+    elif args.command == "flight-correlations":
+        raw = flights.read_flight_files(spark, args.folder, args.files)
+        flight_model.export_feature_correlations(flights.clean_flights(raw), args.output)
     elif args.command == "pagecount-report":
         lines = pagecounts.read_log_files(spark, args.log)
         if args.strict:
@@ -127,6 +149,8 @@ def main(argv: list[str] | None = None) -> int:
         pagecounts.top_pages(pagecounts.parse_lines(lines), args.prefix, args.top).show(truncate=False)
     elif args.command == "panel-prepare":
         panel.write_prepared(panel.read_export_csv(spark, args.csv), args.output, args.rejected)
+    elif args.command == "panel-merge":
+        panel.merge_release_into(spark, args.table, panel.read_export_csv(spark, args.csv))
     elif args.command == "job":
         result = getattr(jobs, args.name)(spark, args.tables, **parameters)
         if args.output:

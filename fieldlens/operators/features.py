@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlens.functions.columns import as_column
+from fieldlens.operators.numbering import number_in_order
 
 # VectorIndexer's rule: a slot with at most this many distinct values is categorical.
 DEFAULT_MAX_CATEGORIES = 21
@@ -17,12 +18,12 @@ BROADCAST_VALUES = 50_000
 def frequency_index(df: DataFrame, column: str) -> DataFrame:
     """(value, count, index): index 0 for the most frequent value, ties by value.
 
-    Values are counted with a partial aggregate; only the distinct values
-    (a dictionary, like the labels of a string indexer) are then ordered.
+    Values are counted with a partial aggregate. The distinct ones are ordered in
+    ranges side by side, so a column with a value for every row can be indexed too.
     """
     counts = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("count"))
-    order = Window.orderBy(F.desc("count"), F.asc("value"))
-    return counts.withColumn("index", (F.row_number().over(order) - 1).cast("double"))
+    ranked = number_in_order(counts, [F.desc("count"), F.asc("value")], "index")
+    return ranked.select("value", "count", F.col("index").cast("double").alias("index"))
 
 
 def apply_index(df: DataFrame, column: str, index: DataFrame, out: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from fieldlens.functions.columns import as_column
 from fieldlens.functions.scale import bin_lower, bin_upper, equal_width_bin
@@ -45,22 +46,24 @@ def equal_width_histogram(df: DataFrame, value: str | Column, n: int = 30) -> Da
     """
     if not 1 <= n <= MAX_BINS:
         raise ValueError(f"n must be between 1 and {MAX_BINS}")
-    values = df.select(as_column(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    # The edges depend on both bounds, so they are fetched first: one
-    # partial aggregate whose two numbers are all that reach the driver.
-    low, high = values.agg(F.min("x"), F.max("x")).first()
-    lo, hi = F.lit(low).cast("double"), F.lit(high).cast("double")
-    counts = values.groupBy(equal_width_bin(F.col("x"), lo, hi, n).alias("bin")).agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    bins = values.sparkSession.range(1, n + 1).select(F.col("id").cast("int").alias("bin"))
-    b = F.col("bin")
+    values = df.select(as_column(value).alias("x")).where(F.col("x").isNotNull())
+    if isinstance(values.schema["x"].dataType, IntegralType):
+        # few distinct whole numbers: counted once, they give the bounds as well as the bins
+        values = values.groupBy("x").agg(F.count(F.lit(1)).alias("rows"))
+    else:
+        values = values.select("x", F.lit(1).alias("rows"))
+    values = values.select(F.col("x").cast("double").alias("x"), "rows")
+    # naming the count keeps both uses of the table alike, so that Spark evaluates it once
+    counted = F.when(F.col("rows") > 0, F.col("x"))
+    bounds = values.select(F.struct(F.min(counted).alias("lo"), F.max(counted).alias("hi")).alias("b")).scalar()
+    bounded = values.select("x", "rows", bounds.alias("b")).select("x", "rows", "b.lo", "b.hi")
+    counts = bounded.groupBy(equal_width_bin(F.col("x"), F.col("lo"), F.col("hi"), n).alias("bin")).agg(F.sum("rows").alias("count"))
+    # every bin, also an empty one, has a row; a join would repeat the bin test in both scans
+    bins = values.sparkSession.range(1, n + 1).select(F.col("id").cast("int").alias("bin"), F.lit(0).cast("long").alias("count"))
+    b, lo, hi = F.col("bin"), F.col("b.lo"), F.col("b.hi")
     return (
-        bins.join(counts, "bin", "left")
-        .select(
-            b,
-            bin_lower(b, lo, hi, n).alias("lower"),
-            bin_upper(b, lo, hi, n).alias("upper"),
-            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-        )
+        counts.unionByName(bins).groupBy("bin").agg(F.sum("count").alias("count"))
+        .coalesce(1).sortWithinPartitions("bin")
+        .select("*", bounds.alias("b"))
+        .select(b, bin_lower(b, lo, hi, n).alias("lower"), bin_upper(b, lo, hi, n).alias("upper"), "count")
     )

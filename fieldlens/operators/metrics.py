@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,27 +21,21 @@ def rmse(label: str | Column, prediction: str | Column) -> Column:
 def correlation_long(df: DataFrame, columns: list[str], names: list[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, in long form.
 
-    All pairs are computed in one pass of partial aggregates (population
-    covariance over the product of population standard deviations).  The
-    diagonal is 1; a constant column gives null off the diagonal.
+    Rows with a missing value are left out. All products are summed together in
+    one matrix, so hundreds of columns take no more passes than two.  The diagonal
+    is 1; a constant column gives null off the diagonal, and so does an empty table.
     """
     names = names or columns
-    cols = [F.col(c).cast("double") for c in columns]
-    aggs = []
-    for i, a in enumerate(cols):
-        aggs.append(F.stddev_pop(a).alias(f"sd{i}"))
-        for j in range(i + 1, len(cols)):
-            aggs.append(F.covar_pop(a, cols[j]).alias(f"cov{i}_{j}"))
-    stats = df.agg(*aggs)
+    complete = df.select(*[F.col(c).cast("double").alias(f"x{k}") for k, c in enumerate(columns)]).dropna()
+    vectors = VectorAssembler(inputCols=complete.columns, outputCol="features").transform(complete).select("features")
+    vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        known = [] if vectors.isEmpty() else Correlation.corr(vectors, "features").first()[0].toArray().tolist()
+    finally:
+        vectors.unpersist()
     cells = []
-    for i in range(len(cols)):
-        for j in range(len(cols)):
-            if i == j:
-                value = F.lit(1.0)
-            else:
-                lo, hi = min(i, j), max(i, j)
-                r = F.try_divide(F.col(f"cov{lo}_{hi}"), F.col(f"sd{lo}") * F.col(f"sd{hi}"))
-                value = F.when(r.isNotNull() & ~F.isnan(r), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
-            cells.append(F.struct(F.lit(names[i]).alias("feature_a"), F.lit(names[j]).alias("feature_b"),
-                                  value.cast("double").alias("corr")))
-    return stats.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    for i, a in enumerate(names):
+        for j, b in enumerate(names):
+            value = 1.0 if i == j else known[i][j] if known else math.nan
+            cells.append((a, b, None if math.isnan(value) else max(-1.0, min(1.0, value))))
+    return df.sparkSession.createDataFrame(cells, "feature_a string, feature_b string, corr double")

@@ -9,6 +9,9 @@ uses no labels and test rows never meet an unseen category.
 from __future__ import annotations
 
 import math
+import os
+import uuid
+import zlib
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -20,8 +23,11 @@ from pyspark.sql import functions as F
 
 from fieldlens.operators.features import DEFAULT_MAX_CATEGORIES, apply_index, frequency_index, hash_uniform, split_side
 from fieldlens.operators.metrics import correlation_long, rmse
+from fieldlens.session import shared_dir
+from fieldlens.sources.tables import read_or_empty
 
 MIN_BINS = 32
+FIT_SCHEMA = "path string, train_rows bigint, test_rows bigint, train_mean double, max_bins int"
 
 
 @dataclass
@@ -72,6 +78,8 @@ def balanced(table: DataFrame, key: str) -> DataFrame:
     session settings.
     """
     rows = table.count()
+    if not rows:
+        raise ValueError("no rows to train on")
     partitions = max(1, min(-(-rows // 10_000), max(2_000, -(-rows // 1_000_000))))
     return table.repartition(partitions, key).sortWithinPartitions(key)
 
@@ -110,6 +118,12 @@ def elastic_net_regressor(reg: float, l1_share: float, max_iter: int, features:
     )
 
 
+def _with_sides(df: DataFrame, spec: ModelSpec, seed: int, weights: tuple[float, float] | None) -> DataFrame:
+    """The modelling table with the side of the split each row is on."""
+    side = split_side(spec.id_cols[0], weights, seed) if weights else F.lit("train")
+    return assemble(df, spec, "raw_features").withColumn("side", side)
+
+
 def fit_random_forest(
     df: DataFrame,
     spec: ModelSpec,
@@ -129,11 +143,7 @@ def fit_random_forest(
         raise ValueError("a row key in id_cols is needed for a repeatable split")
     key = spec.id_cols[0]
 
-    def table() -> DataFrame:
-        t = assemble(df, spec, "raw_features")
-        return t.withColumn("side", split_side(key, weights, seed) if weights else F.lit("train"))
-
-    cached = balanced(table(), key).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = balanced(_with_sides(df, spec, seed, weights), key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         indexer = slot_indexer(max_categories).fit(cached)
         arity = max([len(m) for m in indexer.categoryMaps.values()] or [0])
@@ -145,12 +155,47 @@ def fit_random_forest(
         model = forest.fit(data.where(F.col("side") == "train"))
     finally:
         cached.unpersist()
-    test = indexer.transform(table()).where(F.col("side") == "test")
+    test = indexer.transform(_with_sides(df, spec, seed, weights)).where(F.col("side") == "test")
     test_rows = stats["test"]["n"] if "test" in stats else 0
     return ForestFit(model, test, stats["train"]["n"], test_rows, stats["train"]["mean"],
                      max(MIN_BINS, arity), spec.feature_names(df), indexer)
 
 
+def table_fingerprint(df: DataFrame) -> str:
+    """A text that is the same for the same rows, whatever their order and files."""
+    row = F.xxhash64(*[F.col(c) for c in df.columns], *[F.isnull(c) for c in df.columns])
+    small = F.pmod(F.xxhash64(row), F.lit(1 << 31))
+    return "-".join(str(value) for value in df.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(small)).first())
+
+
+def shared_random_forest(
+    df: DataFrame, spec: ModelSpec, seed: int = 42, weights: tuple[float, float] = (0.8, 0.2),
+    num_trees: int = 20, max_depth: int = 5, folder: str | None = None,
+) -> ForestFit:
+    """The forest of :func:`fit_random_forest`, fitted once for the same rows and settings.
+
+    Fits are kept in ``folder``, by default below the session's shared folder. Each
+    lies in a folder of its own and counts from when its report is written, so jobs
+    that fit side by side or fail do no harm.
+    """
+    spark = df.sparkSession
+    settings = repr((df.columns, spec, seed, weights, num_trees, max_depth))
+    key = f"{table_fingerprint(df)}-{zlib.crc32(settings.encode())}"
+    kept = os.path.join(folder or os.path.join(shared_dir(spark), "forests"), key)
+    known = read_or_empty(spark, os.path.join(kept, "*", "report"), FIT_SCHEMA).first()
+    if known is None:
+        fit = fit_random_forest(df, spec, seed, weights, num_trees, max_depth)
+        path = os.path.join(kept, uuid.uuid4().hex)
+        PipelineModel([fit.indexer, fit.model]).save(os.path.join(path, "model"))
+        report = (path, fit.train_rows, fit.test_rows, fit.train_mean, fit.max_bins)
+        spark.createDataFrame([report], FIT_SCHEMA).coalesce(1).write.parquet(os.path.join(path, "report"))
+        return fit
+    indexer, model = PipelineModel.load(os.path.join(known["path"], "model")).stages
+    test = indexer.transform(_with_sides(df, spec, seed, weights)).where(F.col("side") == "test")
+    return ForestFit(model, test, known["train_rows"], known["test_rows"], known["train_mean"],
+                     known["max_bins"], spec.feature_names(df), indexer)
+
+
 def save_forest(fit: ForestFit, df: DataFrame, spec: ModelSpec, path: str) -> None:
     """Save a forest with everything needed to score new rows (see :func:`save_model`)."""
     save_model([fit.indexer, fit.model], df, spec, path)
@@ -215,6 +260,8 @@ def fit_elastic_net(df: DataFrame, spec: ModelSpec, reg: float = 0.3, l1_share:
     which one distributed pass aggregates.
     """
     data = assemble(df, spec)
+    if data.isEmpty():
+        raise ValueError("no rows to train on")
     return elastic_net_regressor(reg, l1_share, max_iter).fit(data)
 
 

@@ -58,8 +58,8 @@ def train_test_split(clean: DataFrame, weights: tuple[float, float] = WEIGHTS, s
 
 
 def fit_delay_forest(clean: DataFrame, seed: int = DEFAULT_SEED, weights: tuple[float, float] = WEIGHTS) -> ForestFit:
-    """The default forest on the training side of the split."""
-    return modelling.fit_random_forest(clean, SPEC, seed, weights, NUM_TREES, MAX_DEPTH)
+    """The default forest on the training side of the split, fitted once for the same flights."""
+    return modelling.shared_random_forest(clean, SPEC, seed, weights, NUM_TREES, MAX_DEPTH)
 
 
 def score_later_file(clean: DataFrame, scored_file: str, path: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -18,6 +18,9 @@ the result needs.
 
 from __future__ import annotations
 
+import os
+import zlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +29,8 @@ from fieldlens.functions.clock import hhmm_to_hour
 from fieldlens.operators.cleaning import drop_header_rows, is_header_row, select_complete_rows
 from fieldlens.operators.histogram import equal_width_histogram
 from fieldlens.operators.quantiles import approx_quantiles
-from fieldlens.sources.csv import read_csv_files
+from fieldlens.sources.csv import number_csv_rows, read_csv_files, read_csv_with_header
+from fieldlens.sources.tables import read_or_empty
 
 # The 29 fields of a yearly flight CSV file, in file order.
 FLIGHT_FIELDS = [
@@ -46,6 +50,13 @@ CLEAN_COLUMNS = [
     "Distance", "TaxiOut",
 ]
 
+# Record numbers of files that bring none: 2^36 places for each of 2^27 files.
+ROWS_PER_FILE = 1 << 36
+MOST_FILES = 1 << 27
+# CSV options that keep every field's text as it stands in the file: white space stays, and a
+# marker for missing fields that no file holds keeps them apart from quoted empty ones.
+AS_WRITTEN = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\x00", "emptyValue": ""}
+
 TARGET = "ArrDelay"
 # Reasons a record is dropped, in the order they are tested.
 HEADER, CANCELLED, INCOMPLETE, CLEAN = "header", "cancelled", "incomplete", "clean"
@@ -103,21 +114,70 @@ def read_flight_files(spark: SparkSession, folder: str, names: list[str]) -> Dat
     """Read yearly flight CSV files into the raw record layout.
 
     Each file is read with its header as column names and files are
-    aligned by name.  ``record_id`` is taken from the files when they carry
-    one; otherwise it is a hash of the file name and all fields, the same however
-    the files are split, so only records identical in every field share one.  CSV has
-    no way to tell an empty field from a missing one, so both read as null.
+    aligned by name.  ``record_id`` is taken from the files when the first of
+    them carries one; otherwise records are numbered by their place in their
+    file (see :func:`numbered_flight_files`).  Quoted empty fields are empty text,
+    unquoted ones null.
     """
-    raw = read_csv_files(spark, folder, names, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    if "record_id" in raw.columns:
-        record_id = F.col("record_id").try_cast("bigint")
-    else:
-        record_id = F.xxhash64("source_file", *FLIGHT_FIELDS)
+    if not names:
+        raise ValueError("at least one file name is required")
+    if "record_id" not in read_csv_with_header(spark, os.path.join(folder, names[0])).columns:
+        return numbered_flight_files(spark, folder, names, {})
+    raw = read_csv_files(spark, folder, names, **AS_WRITTEN)
     # A repeated header row carries the text "record_id" in that column.
-    table = raw.withColumn("record_id", record_id)
+    table = raw.withColumn("record_id", F.col("record_id").try_cast("bigint"))
     return drop_header_rows(table, FLIGHT_FIELDS).select("record_id", "source_file", *FLIGHT_FIELDS)
 
 
+def file_numbers(names: list[str], taken: dict[str, int]) -> dict[str, int]:
+    """A number for each file name: a hash of the name, or the next one that no other file has.
+
+    ``taken`` holds the numbers that files already have; they keep them.
+    """
+    numbers = dict(taken)
+    for name in sorted(set(names) - set(taken)):
+        number = zlib.crc32(name.encode()) % MOST_FILES
+        while number in numbers.values():
+            number = (number + 1) % MOST_FILES
+        numbers[name] = number
+    return numbers
+
+
+def numbered_flight_files(spark: SparkSession, folder: str, names: list[str], taken: dict[str, int]) -> DataFrame:
+    """Records of flight CSV files that bring no numbers, with one made of file and place.
+
+    ``record_id`` is the file's number (see :func:`file_numbers`) times
+    ``ROWS_PER_FILE`` plus the record's place in the file.  So copies of a record
+    have different numbers, and these depend neither on the other files nor on how
+    the work is divided.
+    """
+    numbers = F.create_map(*[F.lit(x) for item in file_numbers(names, taken).items() for x in item])
+    rows = number_csv_rows(spark, folder, sorted(set(names)), **AS_WRITTEN)
+    record_id = numbers[F.col("source_file")].cast("long") * ROWS_PER_FILE + F.col("file_row")
+    return drop_header_rows(rows, FLIGHT_FIELDS).select(record_id.alias("record_id"), "source_file", *FLIGHT_FIELDS)
+
+
+def import_flight_files(spark: SparkSession, folder: str, names: list[str], table: str) -> None:
+    """Add yearly flight CSV files without record numbers to the lasting ``table``, a Parquet folder.
+
+    Every record gets a number of its own.  Files that the table already holds are
+    skipped, so an import can be repeated after a failure and adding a further file
+    changes no earlier record.  The table has one folder per source file.
+    """
+    held = read_flight_archive(spark, table).groupBy("source_file").agg(F.min("record_id").alias("first")).collect()
+    taken = {row["source_file"]: row["first"] // ROWS_PER_FILE for row in held}
+    new = sorted(set(names) - set(taken))
+    if new:
+        records = numbered_flight_files(spark, folder, new, taken)
+        records.write.mode("append").partitionBy("source_file").parquet(table)
+
+
+def read_flight_archive(spark: SparkSession, table: str) -> DataFrame:
+    """The records of :func:`import_flight_files`; a filter on ``source_file`` reads only its folder."""
+    schema = "record_id bigint, source_file string, " + ", ".join(f"{c} string" for c in FLIGHT_FIELDS)
+    return read_or_empty(spark, table, schema).select("record_id", "source_file", *FLIGHT_FIELDS)
+
+
 def rejection_reason() -> Column:
     """First reason a raw record is dropped by cleaning, or ``clean``.
 

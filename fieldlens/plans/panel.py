@@ -17,6 +17,7 @@ from fieldlens.functions.dates import instant_as_wall_clock, parse_iso_date
 from fieldlens.operators.cleaning import fill_missing_zero
 from fieldlens.operators.latest import latest_by_key
 from fieldlens.operators.quantiles import approx_quantiles
+from fieldlens.sources.tables import read_or_empty
 
 # The seven measures a dashboard can show, in table order.
 MEASURES = [
@@ -33,6 +34,9 @@ ALL_MEASURES = [
     "total_boosters_per_hundred", "stringency_index", "population",
 ]
 RAW_COLUMNS = ["iso_code", "continent", "location", "date", *ALL_MEASURES, "release_ts"]
+RAW_TYPES = {**dict.fromkeys(["iso_code", "continent", "location", "date"], "string"), "release_ts": "timestamp_ntz"}
+# Most files that a month of the merged table is written to.
+MONTH_FILES = 4
 PANEL_COLUMNS = ["iso_code", "continent", "location", "date", *MEASURES]
 CONTINENTS = ["Africa", "Asia", "Europe", "North America", "South America", "Oceania"]
 WHOLE_WORLD = "The Whole World"
@@ -155,25 +159,39 @@ def merge_releases(current: DataFrame, batch: DataFrame) -> DataFrame:
     return best.select(*RAW_COLUMNS)
 
 
-def merge_release_into(spark: SparkSession, table_root: str, batch: DataFrame, version: int) -> str:
-    """Merge a release batch into version ``version - 1`` of a keyed table, writing ``version``.
+def read_release_table(spark: SparkSession, table: str) -> DataFrame:
+    """The rows that :func:`merge_release_into` keeps, with their ``month`` and ``version``.
 
-    Versions live side by side as ``<table_root>/version=<n>``; nothing is
-    overwritten, so readers of an older version are never disturbed, and
-    each written version starts a fresh lineage.  Version 0 is the first
-    batch alone.  Re-applying a batch gives a version equal to the last.
-    Returns the path written.
+    Of each month only the newest version is read.
     """
-    if version < 0:
-        raise ValueError("version must be at least 0")
-    if version == 0:
-        merged = merge_releases(batch.limit(0), batch)
-    else:
-        current = spark.read.parquet(f"{table_root}/version={version - 1}")
-        merged = merge_releases(current, batch)
-    path = f"{table_root}/version={version}"
-    merged.write.mode("errorifexists").parquet(path)
-    return path
+    schema = ", ".join(f"{c} {RAW_TYPES.get(c, 'double')}" for c in RAW_COLUMNS) + ", month string, version int"
+    rows = read_or_empty(spark, table, schema)
+    # one row per month; their names and numbers come from the folders
+    newest = rows.groupBy("month").agg(F.max("version").alias("version")).collect()
+    label = F.concat_ws("/", "month", "version")
+    return rows.where(label.isin([f"{row['month']}/{row['version']}" for row in newest]))
+
+
+def merge_release_into(spark: SparkSession, table: str, batch: DataFrame) -> None:
+    """Merge a release into the lasting ``table`` keyed by country and day, a Parquet folder.
+
+    Only the months that the release has days of are read and written again, each
+    as a new version beside the old one; all other files stay as they are, and
+    nothing is overwritten, so readers are never disturbed. Applying a release
+    twice changes no row.
+    """
+    day = parse_iso_date("date")
+    month = F.when(day.isNotNull(), F.substring("date", 1, 7)).otherwise(F.lit("unreadable"))
+    months = [row["month"] for row in batch.select(month.alias("month")).distinct().collect()]
+    if not months:
+        return
+    current = read_release_table(spark, table)
+    version = current.agg(F.max("version")).first()[0]
+    merged = merge_releases(current.where(F.col("month").isin(months)), batch)
+    versioned = merged.withColumns({"month": month, "version": F.lit(0 if version is None else version + 1)})
+    # countries of a month share a few files
+    spread = versioned.repartition("month", F.pmod(F.hash("iso_code"), F.lit(MONTH_FILES)))
+    spread.write.mode("append").partitionBy("month", "version").parquet(table)
 
 
 def upsert_all_releases(rows: DataFrame) -> DataFrame:

@@ -10,14 +10,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def shared_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder of ``spark.checkpoint.dir``, which every executor sees.
 
-    Jobs that must persist intermediate files (stream checkpoints, staged
-    inputs) put them under ``spark.checkpoint.dir`` so that every executor
-    sees them; a machine-local temporary folder would not survive the loss
-    of the executor that wrote it. Only a single-process local session may
-    leave the setting out.
+    A machine-local temporary folder would not survive the loss of the executor
+    that wrote it. Only a single-process local session may leave the setting out.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -30,7 +27,12 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
-    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return base
+
+
+def shared_work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for intermediate files (stream checkpoints, staged inputs) below :func:`shared_dir`."""
+    return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def build_session(app_name: str = "fieldlens", master: str | None = None) -> SparkSession:

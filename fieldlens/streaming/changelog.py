@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.operators.latest import latest_by_key
+from fieldlens.sources.tables import read_or_empty
 
 BATCH_COLUMN = "batch_id"
 
@@ -35,16 +36,18 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def current_view(
-    spark: SparkSession, path: str, keys: list[str], columns: list[str], snapshot: str | None = None
+    spark: SparkSession, path: str, keys: list[str], columns: list[str], snapshot: str | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
     """The latest emitted row of every key: the table's current state.
 
+    ``schema`` (of keys and columns) lets a table be read before its first batch.
     With ``snapshot`` (written by ``write_snapshot``), only batches after the
     snapshot's last batch are read from the log (partition pruning on
     ``batch_id``), so reading stays proportional to the table, not to the
     stream's age.
     """
-    log = spark.read.parquet(path)
+    log = read_or_empty(spark, path, f"{schema}, {BATCH_COLUMN} bigint") if schema else spark.read.parquet(path)
     if snapshot:
         base = spark.read.parquet(snapshot)
         since = base.agg(F.max(BATCH_COLUMN)).scalar()

@@ -11,11 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.plans.flights import FLIGHT_FIELDS, clean_flights
+from fieldlens.plans.flights import CLEAN_COLUMNS, FLIGHT_FIELDS, clean_flights
+from fieldlens.sources.tables import read_or_empty
 from fieldlens.streaming.changelog import run_to_completion
 
 CSV_SCHEMA = "record_id string, " + ", ".join(f"{c} string" for c in FLIGHT_FIELDS)
 
+CLEAN_TYPES = {"CRSDepTime": "double", "UniqueCarrier": "string"}
+CLEAN_SCHEMA = "record_id bigint, " + ", ".join(f"{c} {CLEAN_TYPES.get(c, 'int')}" for c in CLEAN_COLUMNS)
+
 
 def read_flight_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
     """Raw flight rows from CSV files as they land (``record_id`` plus the 29 fields)."""
@@ -41,4 +45,4 @@ def start_cleaning(raw: DataFrame, table: str, checkpoint: str, available_now: b
 
 def cleaned_table(spark: SparkSession, table: str) -> DataFrame:
     """The appended rows, read through the sink's commit log."""
-    return spark.read.parquet(table)
+    return read_or_empty(spark, table, CLEAN_SCHEMA)

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.dates import instant_as_wall_clock
 from fieldlens.plans.pagecounts import classify_lines, hour_of_dump_file
+from fieldlens.sources.tables import read_or_empty
 from fieldlens.streaming.changelog import changelog_writer, current_view, run_to_completion
 
 LOG_SCHEMA = "dump_file string, dump_hour timestamp_ntz, arrived_at timestamp_ntz, line string"
 TOTAL_COLUMNS = ["lines", "requests", "bytes"]
+TOTAL_TYPES = "lines bigint, requests bigint, bytes bigint"
 QUARANTINE_SCHEMA = "dump_file string, arrived_at timestamp_ntz, line string, reason string"
 
 
@@ -87,14 +89,15 @@ def start_hourly_windows(lines: DataFrame, table: str, checkpoint: str, availabl
 
 def quarantine_table(spark: SparkSession, path: str) -> DataFrame:
     """Malformed lines set aside so far."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+    return read_or_empty(spark, path, QUARANTINE_SCHEMA)
 
 
 def project_totals_table(spark: SparkSession, table: str) -> DataFrame:
     """Current per-project totals."""
-    return current_view(spark, table, ["project_name"], TOTAL_COLUMNS)
+    return current_view(spark, table, ["project_name"], TOTAL_COLUMNS, schema=f"project_name string, {TOTAL_TYPES}")
 
 
 def hourly_windows_table(spark: SparkSession, table: str) -> DataFrame:
     """Current per-hour, per-project totals."""
-    return current_view(spark, table, ["window_start", "project_name"], TOTAL_COLUMNS)
+    schema = f"window_start timestamp_ntz, project_name string, {TOTAL_TYPES}"
+    return current_view(spark, table, ["window_start", "project_name"], TOTAL_COLUMNS, schema=schema)

@@ -42,5 +42,5 @@ def start_upsert(rows: DataFrame, table: str, checkpoint: str, available_now: bo
 
 def upserted_table(spark: SparkSession, table: str) -> DataFrame:
     """The keyed table's current rows, in the export's column order."""
-    view = current_view(spark, table, KEYS, ORDER)
+    view = current_view(spark, table, KEYS, ORDER, schema=ROW_SCHEMA)
     return view.select(*RAW_COLUMNS)

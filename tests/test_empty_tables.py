@@ -9,8 +9,9 @@ import pytest
 
 from fieldlens import jobs
 
-TABLES = ["flight_records", "pagecount_lines", "country_days", "map_features", "county_shares", "geyser_waits"]
-MODEL_JOBS = {"flight_delay_forest", "flight_delay_predictions", "flight_forest_importances", "flight_elastic_net"}
+TABLES = ["flight_records", "pagecount_lines", "country_days", "map_features", "county_shares", "county_shapes", "geyser_waits"]
+MODEL_JOBS = {"flight_delay_forest", "flight_delay_predictions", "flight_forest_importances", "flight_elastic_net",
+              "flight_delay_scoring", "flight_model_selection"}
 JOBS = [n for n, f in inspect.getmembers(jobs, inspect.isfunction) if not n.startswith("_") and f.__module__ == jobs.__name__]
 
 
@@ -26,7 +27,7 @@ def empty_tables(spark, sf_tiny, tmp_path_factory):
 def test_job_on_empty_tables(spark, empty_tables, name):
     job = getattr(jobs, name)
     if name in MODEL_JOBS:
-        with pytest.raises(Exception):
+        with pytest.raises(ValueError, match="no rows to train on"):
             job(spark, empty_tables).collect()
         return
     rows = job(spark, empty_tables).collect()

@@ -108,11 +108,50 @@ def test_flight_csv_round_trip(spark, sf_tiny, scratch):
     loaded = flights.read_flight_files(spark, scratch, names)
     expected = flights.load_flight_records(records, names)
     assert loaded.columns == expected.columns
-    # CSV cannot tell an empty field from a missing one: both read back as null.
-    expected = expected.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in FIELDS})
     assert loaded.exceptAll(expected).count() == 0 and expected.exceptAll(loaded).count() == 0
 
 
+def _write_unnumbered(records, folder, names):
+    for name in names:
+        (records.where(F.col("source_file") == name).select(*FIELDS).coalesce(1)
+         .write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(os.path.join(folder, name)))
+
+
+def test_archive_numbers_never_change(spark, scratch, monkeypatch):
+    # two identical flights, a repeated header, an empty and a missing field
+    rows = [_record(k, name, Year=str(k // 2)) for k in range(40) for name in ("2003.csv", "2004.csv")]
+    rows += [_header(90, "2003.csv"), _record(91, "2003.csv", TailNum=""), _record(92, "2003.csv", TailNum=None)]
+    records = _records(spark, rows)
+    names = ["2003.csv", "2004.csv"]
+    _write_unnumbered(records, scratch, names)
+    table, other = os.path.join(scratch, "table"), os.path.join(scratch, "other")
+    flights.import_flight_files(spark, scratch, ["2004.csv"], table)
+    earlier = flights.read_flight_archive(spark, table).collect()
+    flights.import_flight_files(spark, scratch, names, table)
+    flights.import_flight_files(spark, scratch, names[::-1], table)      # nothing new
+    archive = flights.read_flight_archive(spark, table)
+    assert set(earlier) <= set(archive.collect())
+    assert archive.select("record_id").distinct().count() == archive.count() == 82
+    loaded = flights.load_flight_records(records).drop("record_id")
+    assert archive.drop("record_id").exceptAll(loaded).isEmpty() and loaded.exceptAll(archive.drop("record_id")).isEmpty()
+    # blocks of 200 bytes instead of whole files
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        flights.import_flight_files(spark, scratch, names[::-1], other)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert set(flights.read_flight_archive(spark, other).collect()) == set(archive.collect())
+    assert set(flights.read_flight_files(spark, scratch, names).collect()) == set(archive.collect())
+
+
+def test_file_numbers_differ_even_where_hashes_do_not(monkeypatch):
+    monkeypatch.setattr(flights, "MOST_FILES", 8)
+    first = flights.file_numbers(["a", "b", "c"], {})
+    more = flights.file_numbers(["h", "g", "f", "e", "d"], first)
+    assert sorted(more.values()) == list(range(8)) and first.items() <= more.items()
+
+
 def test_duplicate_groups_are_disjoint(spark, sf_small):
     groups = jobs.flight_duplicate_groups(spark, sf_small).collect()
     seen = set()

@@ -10,6 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from fieldlens import jobs
+from fieldlens.operators import modelling
 from fieldlens.operators.features import frequency_index, slot_categories, split_side
 from fieldlens.operators.metrics import correlation_long
 from fieldlens.plans import flight_model
@@ -21,6 +22,35 @@ def test_frequency_index_ties_alphabetical(spark):
     assert got == {"c": 0.0, "a": 1.0, "b": 2.0}
 
 
+def test_frequency_index_orders_ranges_side_by_side(spark):
+    # every value but one occurs once, so nearly all tie
+    df = spark.range(5000).selectExpr("cast(if(id < 3, 7, id) as string) as v").repartition(5)
+    index = frequency_index(df, "v")
+    got = [r["value"] for r in index.orderBy("index").collect()]
+    assert got == ["7", *sorted({str(k) for k in range(3, 5000)} - {"7"})]
+    assert [r["index"] for r in index.select("index").orderBy("index").collect()] == list(range(4997))
+    windows = [line for line in index._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window [" in line]
+    assert all("value" not in line for line in windows)      # only totals of ranges meet in one task
+
+
+def test_forest_is_fitted_once_for_the_same_rows(spark, sf_tiny, scratch, monkeypatch):
+    clean = jobs.flights_clean(spark, sf_tiny)
+    fits = []
+    fit = modelling.fit_random_forest
+    monkeypatch.setattr(modelling, "fit_random_forest", lambda *a: fits.append(a) or fit(*a))
+
+    def shared(rows, seed=1):
+        return modelling.shared_random_forest(rows, flight_model.SPEC, seed, folder=scratch)
+
+    first, again = shared(clean), shared(clean.repartition(3))
+    assert len(fits) == 1
+    for of in (flight_model.predictions, flight_model.forest_report, lambda f: flight_model.forest_importances(f, spark)):
+        assert sorted(of(first).collect()) == sorted(of(again).collect())
+    shared(clean, seed=2)
+    shared(clean.where("record_id % 10 > 0"))
+    assert len(fits) == 3
+
+
 def test_slot_categories_zero_first(spark):
     df = spark.createDataFrame([([-1.0, 1.0],), ([0.0, 2.0],), ([5.0, 3.0],)], "features array<double>")
     got = {(r.slot, r.value): r.category for r in slot_categories(df, "features", 2).collect()}
@@ -100,6 +130,15 @@ def test_correlation_of_constant_column_is_null(spark):
     assert got[("x", "y")] == pytest.approx(got[("y", "x")]) and -1 <= got[("x", "y")] <= 1
 
 
+def test_correlation_of_hundreds_of_columns(spark):
+    columns = [((F.xxhash64("id", F.lit(k)) % 100) + (F.col("id") % 7) * (k % 3)).cast("double").alias(f"c{k}") for k in range(199)]
+    df = spark.range(500).select(*columns, F.lit(3).alias("same")).union(spark.range(1).select(*[F.lit(None)] * 200))
+    got = {(r.feature_a, r.feature_b): r.corr for r in correlation_long(df, df.columns).collect()}
+    expected = df.toPandas().dropna().astype(float).corr()
+    assert len(got) == 200 * 200 and got["same", "same"] == 1.0 and got["c1", "same"] is None
+    assert all(got[a, b] == pytest.approx(expected.loc[a, b], abs=1e-9) for a in expected for b in expected if "same" not in (a, b))
+
+
 def test_correlation_export_refuses_existing_folder(spark, sf_tiny, scratch):
     clean = jobs.flights_clean(spark, sf_tiny)
     target = os.path.join(scratch, "corr.json")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from fieldlens import jobs
 from fieldlens.plans import panel
 
 T0 = dt.datetime(2021, 1, 1, 9, 0)
+T1 = dt.datetime(2021, 5, 1, 9, 0)
 
 
 def _rows(spark, rows):
@@ -124,20 +126,38 @@ def test_series_points_total(spark, sf_small):
         assert dates == sorted(dates)
 
 
-def test_versioned_release_table(spark, sf_small, scratch):
+def _files(root):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(root) for f in names if f.endswith(".parquet")}
+
+
+def test_merging_releases_one_by_one(spark, sf_small, scratch):
     rows = spark.read.parquet(f"{sf_small}/country_days.parquet")
     day = F.to_date("release_ts")
-    batches = [rows.where(day < "2021-01-01"), rows.where((day >= "2021-01-01") & (day < "2022-01-01")),
-               rows.where(day >= "2022-01-01")]
-    root = f"{scratch}/releases"
-    for version, batch in enumerate(batches):
-        panel.merge_release_into(spark, root, batch, version)
-    last = spark.read.parquet(f"{root}/version=2")
+    batches = [rows.where(day >= "2022-01-01"), rows.where(day < "2021-01-01"),     # a late release comes second
+               rows.where((day >= "2021-01-01") & (day < "2022-01-01"))]
+    table = f"{scratch}/releases"
+    for batch in batches:
+        panel.merge_release_into(spark, table, batch)
+    merged = panel.read_release_table(spark, table).select(*panel.RAW_COLUMNS)
     full = panel.upsert_all_releases(rows)
-    assert last.exceptAll(full).count() == 0 and full.exceptAll(last).count() == 0
-    panel.merge_release_into(spark, root, batches[1], 3)       # a batch applied again
-    again = spark.read.parquet(f"{root}/version=3")
-    assert again.exceptAll(last).count() == 0 and last.exceptAll(again).count() == 0
+    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+    panel.merge_release_into(spark, table, batches[1])       # a batch applied again
+    again = panel.read_release_table(spark, table).select(*panel.RAW_COLUMNS)
+    assert again.exceptAll(full).count() == 0 and full.exceptAll(again).count() == 0
+
+
+def test_a_release_of_one_day_touches_one_month(spark, scratch):
+    table = f"{scratch}/releases"
+    days = ["2021-01-31", "2021-02-01", "2021-02-02", "2021-03-01", "", "2021-02-30"]
+    panel.merge_release_into(spark, table, _rows(spark, [("AAA", "Aland", d, T0, {"reproduction_rate": 1.0}) for d in days]))
+    earlier = _files(table)
+    panel.merge_release_into(spark, table, _rows(spark, [("AAA", "Aland", "2021-02-02", T1, {"reproduction_rate": 2.0})]))
+    panel.merge_release_into(spark, table, _rows(spark, []))
+    later = _files(table)
+    assert earlier.items() <= later.items()
+    assert {os.path.basename(os.path.dirname(os.path.dirname(f))) for f in later.keys() - earlier.keys()} == {"month=2021-02"}
+    rates = {r.date: r.reproduction_rate for r in panel.read_release_table(spark, table).collect()}
+    assert rates == {d: 2.0 if d == "2021-02-02" else 1.0 for d in days}
 
 
 def test_continent_median_within_rank_error(spark, sf_small):

@@ -8,6 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from fieldlens import jobs
+from fieldlens.operators.histogram import equal_width_histogram
 from fieldlens.plans import census, geyser, panel, regions
 from fieldlens.sources.geojson import read_geojson_features
 
@@ -127,6 +128,14 @@ def test_shade_labels_ramp_from_white():
     assert census.shade_labels("black")[50] == "#7E7E7E"
 
 
+def test_whole_numbers_are_scanned_once(spark, sf_small):
+    waits = spark.read.parquet(f"{sf_small}/geyser_waits.parquet").selectExpr("cast(waiting_min as int) as x", "waiting_min as y")
+    once, twice = equal_width_histogram(waits, "x", 7), equal_width_histogram(waits, "y", 7)
+    assert sorted(once.collect()) == sorted(twice.collect())
+    final = once._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+    assert "ReusedExchange" in final      # the bounds come from the counted values
+
+
 def test_histogram_of_no_values(spark):
     from fieldlens.operators.histogram import equal_width_histogram
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from fieldlens import jobs
 from fieldlens.plans import flights, pagecounts, panel
 from fieldlens.streaming import flight_stream, pagecount_stream, panel_stream
 
@@ -159,3 +160,19 @@ def test_hourly_windows_count_rows_however_late(spark, scratch):
         pagecount_stream.start_hourly_windows(stream, table, ckpt)
     got = {(r.window_start.hour, r.project_name): r.requests for r in pagecount_stream.hourly_windows_table(spark, table).collect()}
     assert got == {(10, "en"): 1, (20, "en"): 1, (12, "en"): 5, (21, "de"): 1, (2, "en"): 7}
+
+
+def test_tables_of_streams_without_files_are_empty(spark, scratch, sf_tiny):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    lines = pagecount_stream.read_log_stream(spark, landing)
+    pagecount_stream.start_project_totals(lines, f"{scratch}/totals", f"{scratch}/c1")
+    pagecount_stream.start_hourly_windows(lines, f"{scratch}/hours", f"{scratch}/c2")
+    pagecount_stream.start_quarantine(lines, f"{scratch}/bad", f"{scratch}/c3")
+    panel_stream.start_upsert(panel_stream.read_release_stream(spark, landing), f"{scratch}/panel", f"{scratch}/c4")
+    flight_stream.start_cleaning(flight_stream.read_flight_stream(spark, landing), f"{scratch}/flights", f"{scratch}/c5")
+    tables = [pagecount_stream.project_totals_table(spark, f"{scratch}/totals"), pagecount_stream.hourly_windows_table(spark, f"{scratch}/hours"),
+              pagecount_stream.quarantine_table(spark, f"{scratch}/bad"), panel_stream.upserted_table(spark, f"{scratch}/panel"),
+              flight_stream.cleaned_table(spark, f"{scratch}/flights")]
+    assert [t.collect() for t in tables] == [[]] * 5
+    assert tables[4].schema == jobs.flights_clean(spark, sf_tiny).schema
