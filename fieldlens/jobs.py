@@ -139,6 +139,16 @@ def flight_model_selection(spark: SparkSession, folder: str) -> DataFrame:
     return flight_model.select_delay_model(_clean(spark, folder), shared_work_dir(spark, "delay-model"))
 
 
+def flight_aircraft_rotations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every aircraft's flights of a day in order, with the arrival before each departure."""
+    return flights.aircraft_rotations(_records(spark, folder))
+
+
+def flight_delay_history(spark: SparkSession, folder: str, window: int = 28) -> DataFrame:
+    """Recent delays at each flight's departure airport and on its route, as known before its day."""
+    return flights.delay_history(_records(spark, folder), window)
+
+
 # ------------------------------------------------------------- page counts
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,6 +252,11 @@ def pagecount_daily_pages(spark: SparkSession, folder: str) -> DataFrame:
     return pagecounts.read_daily_pages(spark, path)
 
 
+def pagecount_canonical_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and bytes of each page over all spellings of its title."""
+    return pagecounts.canonical_pages(_lines(spark, folder))
+
+
 def pagecount_rising_pages(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Pages whose requests grew most since the day before, per day and project."""
     return pagecounts.rising_pages(pagecount_daily_pages(spark, folder), k)
@@ -380,6 +395,26 @@ def panel_latest_value_per_location(
     return panel.latest_value_per_location(_country_days(spark, folder), measure)
 
 
+def panel_complete_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken daily series of every country, written as a table."""
+    path = shared_work_dir(spark, "complete-series")
+    series = panel.complete_series(_country_days(spark, folder))
+    series.write.parquet(path)
+    return spark.read.schema(series.schema).parquet(path)
+
+
+def panel_similar_countries(
+    spark: SparkSession, folder: str, measure: str = panel.DEFAULT_MEASURE, k: int = 5, min_days: int = 30
+) -> DataFrame:
+    """Countries whose course of a measure is most like each country's."""
+    return panel.similar_countries(_country_days(spark, folder), measure, k, min_days)
+
+
+def panel_growth_phases(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which infections grew, per country."""
+    return panel.growth_phases(_country_days(spark, folder))
+
+
 def panel_series_packed(spark: SparkSession, folder: str, measure: str = panel.DEFAULT_MEASURE) -> DataFrame:
     """One measure's series packed per country."""
     return panel.series_packed(_panel(spark, folder), measure)

@@ -21,11 +21,12 @@ from __future__ import annotations
 import os
 import zlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldlens.functions.casts import lenient_int
 from fieldlens.functions.clock import hhmm_to_hour
+from fieldlens.functions.dates import parse_iso_date
 from fieldlens.operators.cleaning import drop_header_rows, is_header_row, select_complete_rows
 from fieldlens.operators.histogram import equal_width_histogram
 from fieldlens.operators.quantiles import approx_quantiles
@@ -310,3 +311,58 @@ def delay_quantiles(clean: DataFrame) -> DataFrame:
         by_carrier, ["carrier"], TARGET, {"p50": 0.5, "p90": 0.9, "p99": 0.99}, count_col="flights"
     )
 
+
+
+def flight_date() -> Column:
+    """The day of a raw record; null unless its year, month and day form one."""
+    parts = [F.format_string("%04d", lenient_int("Year")), *[F.format_string("%02d", lenient_int(c)) for c in ("Month", "DayofMonth")]]
+    known = lenient_int("Year").isNotNull() & lenient_int("Month").isNotNull() & lenient_int("DayofMonth").isNotNull()
+    return F.when(known, parse_iso_date(F.concat_ws("-", *parts)))
+
+
+def aircraft_rotations(records: DataFrame) -> DataFrame:
+    """Each aircraft's flights of a day in order, with the arrival before each departure.
+
+    Cancelled flights and those without a known aircraft, day or scheduled
+    departure are left out, and copies of a record count once. Copies are reduced
+    inside each task before records meet, so many of them do no harm; an aircraft's
+    day is the largest group that has to be ordered.
+    """
+    aircraft = F.col("TailNum").isNotNull() & ~F.col("TailNum").isin("", "NA", "UNKNOW")
+    usable = drop_header_rows(records, FLIGHT_FIELDS).where(aircraft & (lenient_int("Cancelled") < 1) & lenient_int("CRSDepTime").isNotNull())
+    flown = usable.groupBy(*FLIGHT_FIELDS).agg(F.min("record_id").alias("record_id")).select(
+        "record_id", "TailNum", flight_date().alias("flight_date"), lenient_int("CRSDepTime").alias("clock"),
+        lenient_int("DepDelay").alias("dep_delay"), lenient_int("ArrDelay").alias("arr_delay"), "Origin", "Dest",
+    )
+    day = Window.partitionBy("TailNum", "flight_date").orderBy("clock", "record_id")
+    return flown.where(F.col("flight_date").isNotNull()).select(
+        "record_id", "TailNum", "flight_date", F.row_number().over(day).alias("leg"), "dep_delay",
+        F.lag("record_id").over(day).alias("previous_record_id"), F.lag("arr_delay").over(day).alias("previous_arr_delay"),
+        (F.lag("Dest").over(day) == F.col("Origin")).alias("connected"),
+    )
+
+
+def delay_history(records: DataFrame, window: int = 28) -> DataFrame:
+    """Number and mean arrival delay of the flights from the same airport, and on the same route, in the days before.
+
+    The history of a cleaned flight covers the ``window`` days before its own, so
+    nothing of its day or later is used. Delays are summed per day first: only one
+    row per airport (or route) and day is ordered, and flights look theirs up.
+    """
+    if window < 1:
+        raise ValueError("window must be at least 1 day")
+    dated = records.withColumn("flight_date", flight_date())
+    clean = clean_flights(dated, ["record_id", "Origin", "Dest", "flight_date"]).select("record_id", "Origin", "Dest", "flight_date", TARGET)
+    result = clean.drop(TARGET)
+    for name, keys in (("origin", ["Origin"]), ("route", ["Origin", "Dest"])):
+        daily = clean.dropna(subset=[*keys, "flight_date"]).groupBy(*keys, "flight_date").agg(
+            F.count(F.lit(1)).alias("n"), F.sum(TARGET).alias("total")
+        )
+        before = Window.partitionBy(*keys).orderBy(F.unix_date("flight_date")).rangeBetween(-window, -1)
+        flights, total = F.coalesce(F.sum("n").over(before), F.lit(0)), F.sum("total").over(before)
+        history = daily.select(*keys, "flight_date", flights.alias(f"{name}_flights"), F.try_divide(total, flights).alias(f"{name}_mean_delay"))
+        result = result.join(history, [*keys, "flight_date"], "left")
+    return result.select(
+        "record_id", "flight_date", F.coalesce("origin_flights", F.lit(0)).alias("origin_flights"), "origin_mean_delay",
+        F.coalesce("route_flights", F.lit(0)).alias("route_flights"), "route_mean_delay",
+    )

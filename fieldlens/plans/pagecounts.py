@@ -227,6 +227,31 @@ def daily_pages(lines: DataFrame) -> DataFrame:
     )
 
 
+def canonical_title(title: Column) -> Column:
+    """A page title with its percent-encoded bytes decoded once and spaces as underscores.
+
+    A ``%`` without two hexadecimal digits stays. A title whose bytes are not UTF-8
+    stays as it was logged.
+    """
+    pieces = F.regexp_extract_all(title, F.lit("%[0-9A-Fa-f]{2}|%|[^%]+"), F.lit(0))
+    digits = F.transform(pieces, lambda p: F.when(p.startswith("%") & (F.length(p) == 3), F.substring(p, 2, 2)).otherwise(F.hex(p)))
+    decoded = F.unhex(F.array_join(digits, "")).cast("string")
+    plain = F.when(F.contains(title, F.lit("%")) & F.is_valid_utf8(decoded), decoded).otherwise(title)
+    return F.when(F.is_valid_utf8(title), F.translate(plain, " ", "_")).otherwise(title)
+
+
+def canonical_pages(lines: DataFrame) -> DataFrame:
+    """Requests and bytes of each page over all spellings of its title, repeated deliveries counted once.
+
+    Rows are summed per logged title first, so each spelling is decoded once.
+    """
+    once = parse_lines(lines.select("dump_file", "dump_hour", "line").distinct())
+    logged = once.groupBy("project_name", "page_title").agg(F.sum("num_requests").alias("requests"), F.sum("content_size").alias("bytes"))
+    return logged.groupBy("project_name", canonical_title(F.col("page_title")).alias("page_title")).agg(
+        F.count(F.lit(1)).alias("spellings"), F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes")
+    )
+
+
 def write_daily_pages(lines: DataFrame, path: str) -> None:
     """Write the daily page table, one folder per day.
 

@@ -10,13 +10,14 @@ Dashboards then filter and reshape the prepared panel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldlens.functions.dates import instant_as_wall_clock, parse_iso_date
 from fieldlens.operators.cleaning import fill_missing_zero
 from fieldlens.operators.latest import latest_by_key
 from fieldlens.operators.quantiles import approx_quantiles
+from fieldlens.operators.ranking import top_k_per_group
 from fieldlens.sources.tables import read_or_empty
 
 # The seven measures a dashboard can show, in table order.
@@ -25,6 +26,8 @@ MEASURES = [
     "new_deaths_smoothed_per_million", "reproduction_rate", "people_fully_vaccinated_per_hundred",
     "total_boosters_per_hundred",
 ]
+# Measures that count from the start; over a gap they keep their last value.
+CUMULATIVE = ["total_cases_per_million", "total_deaths_per_million", "people_fully_vaccinated_per_hundred", "total_boosters_per_hundred"]
 # All 17 measures of the export, in table order.
 ALL_MEASURES = [
     "total_cases", "new_cases", "new_cases_smoothed", "total_deaths", "new_deaths",
@@ -345,3 +348,74 @@ def busiest_locations(panel: DataFrame, count: int = 2) -> DataFrame:
 def rows_of_locations(panel: DataFrame, chosen: DataFrame, count: int) -> DataFrame:
     """Panel rows whose location is among ``chosen``, at most ``count`` names, so they are broadcast."""
     return panel.join(F.broadcast(chosen.limit(count)), "location", "left_semi")
+
+
+def complete_series(rows: DataFrame) -> DataFrame:
+    """Each country's days from its first to its last without gaps, marked by ``has_row``.
+
+    Cumulative measures keep the value last reported; other missing measures are
+    0.0. Each row also stands for the days up to the next one, so the calendar is
+    never joined. Continent and location are those of the last day.
+    """
+    country = Window.partitionBy("iso_code").orderBy("date")
+    so_far, whole = country.rowsBetween(Window.unboundedPreceding, 0), country.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    following = F.coalesce(F.date_sub(F.lead("date").over(country), 1), F.col("date"))
+    known = latest_release(rows).select(
+        "iso_code", F.last("continent").over(whole).alias("continent"), F.last("location").over(whole).alias("location"), "date",
+        *[F.last(m, ignorenulls=True).over(so_far).alias(m) if m in CUMULATIVE else F.col(m) for m in MEASURES],
+        following.alias("until"),
+    ).select("*", F.explode(F.sequence("date", "until")).alias("day"))
+    has_row = F.col("day") == F.col("date")
+    return known.select(
+        "iso_code", "continent", "location", F.col("day").alias("date"),
+        *[F.coalesce(F.col(m) if m in CUMULATIVE else F.when(has_row, F.col(m)), F.lit(0.0)).alias(m) for m in MEASURES],
+        has_row.alias("has_row"),
+    )
+
+
+def similar_countries(rows: DataFrame, measure: str = DEFAULT_MEASURE, k: int = 5, min_days: int = 30) -> DataFrame:
+    """The ``k`` countries whose course of a measure correlates best with each country's.
+
+    Two countries are compared over the days on which both reported, at least
+    ``min_days``; aggregates such as the whole world take no part. Countries meet day
+    by day, and their products are summed inside each task before pairs are shuffled.
+    """
+    check_measure(measure)
+    reduced = latest_release(rows)
+    countries = reduced.where(F.col("continent").isNotNull()).select("iso_code").distinct()
+    values = reduced.where(F.col(measure).isNotNull()).join(countries, "iso_code", "left_semi").select("iso_code", "date", F.col(measure).alias("x"))
+    others = values.select(F.col("iso_code").alias("similar_iso_code"), "date", F.col("x").alias("y"))
+    pairs = values.join(others, "date").where(F.col("iso_code") < F.col("similar_iso_code")).groupBy("iso_code", "similar_iso_code").agg(
+        F.count(F.lit(1)).alias("shared_days"),
+        F.covar_pop("x", "y").alias("together"), F.stddev_pop("x").alias("sx"), F.stddev_pop("y").alias("sy"),
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varied"),
+    )
+    similarity = F.try_divide("together", F.col("sx") * F.col("sy"))
+    known = pairs.where((F.col("shared_days") >= min_days) & F.col("varied")).select(
+        "iso_code", "similar_iso_code", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), similarity)).alias("similarity"), "shared_days"
+    ).where(F.col("similarity").isNotNull())
+    # each pair counts for both of its countries
+    ends = F.array(*[F.struct(F.col(a).alias("iso_code"), F.col(b).alias("similar_iso_code"))
+                     for a, b in (("iso_code", "similar_iso_code"), ("similar_iso_code", "iso_code"))])
+    both = known.select(F.inline(ends), "similarity", "shared_days")
+    ranked = top_k_per_group(both, ["iso_code"], [F.desc(F.round("similarity", 9)), F.asc("similar_iso_code")], k)
+    return ranked.select("iso_code", "rank", "similar_iso_code", "similarity", "shared_days")
+
+
+def growth_phases(rows: DataFrame) -> DataFrame:
+    """Periods in which infections grew: successive reported days with a reproduction rate above 1.
+
+    Days without a rate neither end nor lengthen a phase.
+    """
+    country = Window.partitionBy("iso_code")
+    until = country.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    rate = F.col("reproduction_rate")
+    days = latest_release(rows).select(
+        "iso_code", F.last("location").over(country.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("location"),
+        "date", rate, F.count_if(rate <= 1).over(until).alias("phase"),
+    )
+    phases = days.where(rate > 1).groupBy("iso_code", "phase").agg(
+        F.first("location").alias("location"), F.min("date").alias("first_day"), F.max("date").alias("last_day"),
+        F.count(F.lit(1)).alias("reported_days"), F.max(rate).alias("highest_rate"),
+    )
+    return phases.drop("phase")

@@ -127,3 +127,12 @@ def test_rising_pages_need_the_day_before(spark):
     daily = spark.createDataFrame(rows, "day date, project_name string, page_title string, requests bigint")
     got = [tuple(r) for r in pagecounts.rising_pages(daily).orderBy("rank").collect()]
     assert got == [(days[1], "en", 1, "A", 7, 5, 2), (days[1], "en", 2, "C", 2, 0, 2)]
+
+
+def test_spellings_of_a_title_meet(spark):
+    # made-up titles: logged, canonical
+    titles = {"K%C4%81": "K\u0101", "K%c4%81": "K\u0101", "K\u0101": "K\u0101", "a%20b": "a_b", "a_b": "a_b", "%2541": "%41", "50%": "50%",
+              "%zz%4": "%zz%4", "a+b": "a+b", "%C4": "%C4", "%C4%20x": "%C4%20x", "%ED%A0%80": "%ED%A0%80", "%EF%BF%BD": "\ufffd", "%%41": "%A", "": ""}
+    df = spark.createDataFrame(list(titles.items()), "logged string, canonical string")
+    got = {r.logged: r.title for r in df.select("logged", pagecounts.canonical_title(F.col("logged")).alias("title")).collect()}
+    assert got == titles
