@@ -32,10 +32,11 @@ def _build(group: pd.DataFrame) -> pd.DataFrame:
     """Index one shard: its ids, unit vectors and layers of links."""
     group = group.iloc[random_order(group["vec_id"].to_numpy())]
     vectors = _unit(group["vector"])
-    graph = VectorGraph.build(vectors.astype(np.float32))
+    # a single vector has nothing to be linked with
+    layers = VectorGraph.build(vectors.astype(np.float32)).layers if len(group) > 1 else []
     return pd.DataFrame({
-        "shard": group["shard"].iloc[:1].to_numpy(), "ids": [group["vec_id"].to_numpy(np.int64).tobytes()],
-        "vectors": [vectors.tobytes()], "layers": [[layer.astype(np.int32).tobytes() for layer in graph.layers]],
+        "size": group["size"].iloc[:1].to_numpy(), "shard": group["shard"].iloc[:1].to_numpy(), "ids": [group["vec_id"].to_numpy(np.int64).tobytes()],
+        "vectors": [vectors.tobytes()], "layers": [[layer.astype(np.int32).tobytes() for layer in layers]],
     })
 
 
@@ -78,11 +79,28 @@ class ShardSearch:
             columns.append(column)
         return np.concatenate([np.zeros(0, np.int64), *rows]), np.concatenate([np.zeros(0, np.int64), *columns])
 
-    def audit(self, queries: np.ndarray) -> None:
-        """Widen the beam until enough of the links of some queries are found."""
-        some = queries[:: max(1, len(queries) // self.audited)]
-        expected = int((some @ self.vectors.T >= self.least).sum())
-        while len(self.links(some)[0]) < self.recall * expected:
+    def _near_copies(self) -> np.ndarray:
+        """Some of the shard's vectors, moved a little, so that each has a link to be found."""
+        some = self.vectors[:: max(1, len(self.vectors) // self.audited)]
+        moved = np.random.default_rng(1).normal(size=some.shape)
+        moved -= np.einsum("kd,kd->k", moved, some)[:, None] * some
+        moved /= np.maximum(np.linalg.norm(moved, axis=1, keepdims=True), 1e-300)
+        cosine = (1 + self.least) / 2
+        return cosine * some + np.sqrt(1 - cosine**2) * moved
+
+    def audit(self, ids: np.ndarray, queries: np.ndarray) -> None:
+        """Widen the beam until enough links are found, of some queries and of near copies from the shard."""
+        step = max(1, len(queries) // self.audited)
+        copies = self._near_copies()
+        ids = np.concatenate([ids[::step], np.full(len(copies), -1)])
+        known = np.concatenate([np.ones(len(ids) - len(copies), bool), np.zeros(len(copies), bool)])
+        some = np.concatenate([queries[::step], copies])
+
+        def others(row: np.ndarray, column: np.ndarray) -> int:
+            return int((~known[row] | (ids[row] != self.ids[column])).sum())
+
+        expected = others(*np.nonzero(some @ self.vectors.T >= self.least))
+        while others(*self.links(some)) < self.recall * expected:
             self.width *= 2
 
 
@@ -93,7 +111,7 @@ def _searcher(least: float, recall: float, width: int, audited: int) -> Callable
             return pd.DataFrame({"a": [], "b": [], "links": []}).astype("int64")
         shard = ShardSearch(index.iloc[0], least, recall, width, audited)
         ids, vectors = queries["vec_id"].to_numpy(np.int64), _unit(queries["vector"])
-        shard.audit(vectors)
+        shard.audit(ids, vectors)
         nodes, at = np.unique(np.concatenate([ids, shard.ids]), return_inverse=True)
         root = np.arange(len(nodes))
         rows_at_once = max(16, min(512, (1 << 25) // len(shard.ids)))
@@ -127,48 +145,48 @@ def near_duplicates(
     width: int = 32,
     audited: int = 32,
     shards: int = 8,
-    shard_rows: int = 250_000,
-    block_rows: int = 8192,
+    shard_bytes: int = 128 << 20,
+    block_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Link vectors with cosine ``least_cosine`` or more and group them over their links.
 
-    ``embeddings`` has ``vec_id`` and ``embedding`` (an array of numbers of one
-    length). Vectors are dealt over ``shards`` shards, or more where these would
-    exceed ``shard_rows``; each shard becomes a hierarchical small-world graph
-    that all vectors search, ``block_rows`` at a time. Every block audits
-    ``audited`` of its queries against the whole shard and widens its beam until
-    ``recall`` of their links are found. Links are verified in double precision.
+    ``embeddings`` has ``vec_id`` and ``embedding`` (an array of numbers). Vectors
+    are dealt over ``shards`` shards, or more where these would exceed
+    ``shard_bytes``; each shard becomes a hierarchical small-world graph that all
+    vectors search in blocks of ``block_bytes``. Every block audits ``audited`` of
+    its queries and as many near copies of the shard's vectors against the whole
+    shard, and widens its beam until ``recall`` of their links are found. Links are
+    verified in double precision.
 
     Returns one row per input row: vec_id, n_links (other vectors linked), component_id
     (smallest vec_id reachable) and kept (whether it is that one). Vectors that are
-    null, empty, zero or have null or non-finite components link with nothing; so do
-    rows without vec_id and vectors whose length is not the most common one. Rows that
-    share a vec_id count as one vector.
+    null, empty, zero or have null or non-finite components link with nothing, and so do
+    rows without vec_id. Vectors of different lengths don't link. Rows that share a
+    vec_id count as one vector.
     """
     spark = embeddings.sparkSession
     folder = new_folder(spark, "embedding-dedup")
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.filter(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    usable = usable.filter(F.size("embedding") == (lengths["length"] if lengths else 0))
     packed = store(usable.dropDuplicates(["vec_id"]).mapInPandas(_pack, "vec_id long, vector binary"), f"{folder}/vectors")
-    total = packed.count()
-    shards, blocks = max(shards, -(-total // shard_rows)), max(1, -(-total // block_rows))
+    packed = packed.withColumn("size", F.length("vector"))
+    total = packed.agg(F.sum("size")).first()[0] or 0
+    shards, blocks = max(shards, -(-total // shard_bytes)), max(1, -(-total // block_bytes))
     index = store(
         packed.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
-        .groupBy("shard")
-        .applyInPandas(_build, "shard long, ids binary, vectors binary, layers array<binary>"),
+        .groupBy("size", "shard")
+        .applyInPandas(_build, "size int, shard long, ids binary, vectors binary, layers array<binary>"),
         f"{folder}/index",
     )
     each_shard, each_block = F.expr(f"sequence(0L, {shards - 1}L)"), F.expr(f"sequence(0L, {blocks - 1}L)")
     queries = packed.select(
-        "vec_id", "vector", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).alias("block"),
+        "vec_id", "vector", "size", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).alias("block"),
         F.explode(each_shard).alias("shard"),
     )
     found = store(
-        queries.groupBy("shard", "block")
-        .cogroup(index.withColumn("block", F.explode(each_block)).groupBy("shard", "block"))
+        queries.groupBy("size", "shard", "block")
+        .cogroup(index.withColumn("block", F.explode(each_block)).groupBy("size", "shard", "block"))
         .applyInPandas(_searcher(least_cosine, recall, width, audited), "a long, b long, links long"),
         f"{folder}/found",
     )

@@ -6,10 +6,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldlens.llm.batches import slices_by_bytes
+
 SLICE_BYTES = 4 << 20
 
 
@@ -143,19 +144,13 @@ def _finder(copies: int, least: int) -> Callable:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
-            first = 0
-            while first < len(batch):  # as many rows at once as SLICE_BYTES of text hold, one at least
-                done = size[first - 1] if first else 0
-                last = max(first + 1, int(np.searchsorted(size, done + SLICE_BYTES, "right")))
-                part = batch.slice(first, last - first)
-                results = [text_runs(text or "", copies, least) for text in part.column("text").to_pylist()]
+            for part in slices_by_bytes(batch, 1, SLICE_BYTES):
+                results = [text_runs(text or "", copies, least) for text in part.column(1).to_pylist()]
                 runs = [[dict(zip(("start", "length", "period"), run, strict=True)) for run in found] for found, _ in results]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(runs, pa.list_(run_type)), pa.array([text for _, text in results], pa.string())],
                     ["doc_id", "runs", "collapsed"],
                 )
-                first = last
 
     return find
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import compress
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fieldlens.llm.batches import slices_by_bytes
 from fieldlens.llm.running_totals import add_start
-from fieldlens.llm.storage import in_order
+from fieldlens.llm.storage import in_order, new_folder, store
 
 #: Where a space is followed by more white space, or a special token may stand, words can't be encoded one by one.
 NOT_BY_WORD = r" [\s\pZ\x0b\x1c-\x1f\x{85}]|<\|"
@@ -39,6 +40,11 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
     return lengths
 
 
+def _strings(column: pa.Array) -> list[str]:
+    """The strings of a column without nulls; numpy makes them faster than one by one."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 class TextEncoder:
     """Encode batches of texts, each distinct word only once.
 
@@ -53,7 +59,7 @@ class TextEncoder:
         self.token_bytes = _token_bytes(self.tokenizer)
         self.known: dict[str, int] = {}
         self.known_ids = np.zeros(0, np.int32)
-        self.known_sizes = np.zeros(0, np.int64)
+        self.known_sizes = np.zeros(0, np.int32)
         self.met_again = np.zeros(0, bool)
 
     def _forget_rare(self) -> None:
@@ -67,29 +73,32 @@ class TextEncoder:
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of words with a leading space, in one array, and how many each word has."""
-        if not words:
-            return np.zeros(0, np.int32), np.zeros(0, np.int64)
-        lines = ["".join([" " + w for w in words[k : k + WORDS_AT_ONCE]]) for k in range(0, len(words), WORDS_AT_ONCE)]
+        if not len(words):
+            return np.zeros(0, np.int32), np.zeros(0, np.int32)
+        listed = _strings(words)
+        lines = [" " + " ".join(listed[k : k + WORDS_AT_ONCE]) for k in range(0, len(listed), WORDS_AT_ONCE)]
         ids = np.concatenate(self._encode(lines))
-        ends = np.cumsum(np.fromiter((len(w.encode()) + 1 for w in words), np.int64, len(words)))
+        ends = np.cumsum(pc.binary_length(words).to_numpy(), dtype=np.int64) + np.arange(1, len(words) + 1)
         last = np.searchsorted(np.cumsum(self.token_bytes[ids]), ends)
-        return ids, np.diff(last + 1, prepend=0)
+        return ids, np.diff(last + 1, prepend=0).astype(np.int32)
 
-    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pool of ids, and where in it the ids of each word begin and how many they are."""
-        at = np.fromiter((self.known.get(w, -1) for w in words), np.int64, len(words))
+        at = np.fromiter(map(self.known.get, _strings(words), repeat(-1)), np.int32, len(words))
         new = np.flatnonzero(at < 0)
         self.met_again[at[at >= 0]] = True
-        new_ids, new_sizes = self._encode_words([words[k] for k in new.tolist()])
-        sizes = np.concatenate([self.known_sizes, new_sizes])
-        ids = np.concatenate([self.known_ids, new_ids])
-        at[new] = len(self.known_sizes) + np.arange(len(new))
-        begins = np.cumsum(sizes) - sizes
-        self.known.update((words[k], int(at[k])) for k in new.tolist())
-        self.known_sizes, self.known_ids = sizes, ids
+        fresh = words.take(pa.array(new))
+        new_ids, new_sizes = self._encode_words(fresh)
+        first = len(self.known_sizes)
+        at[new] = np.arange(first, first + len(new), dtype=np.int32)
+        self.known.update(zip(_strings(fresh), range(first, first + len(new)), strict=True))
+        self.known_sizes = np.concatenate([self.known_sizes, new_sizes])
+        self.known_ids = np.concatenate([self.known_ids, new_ids])
         self.met_again = np.concatenate([self.met_again, np.zeros(len(new), bool)])
+        ids, sizes = self.known_ids, self.known_sizes
+        begins = np.cumsum(sizes, dtype=np.int32) - sizes
         if len(self.known) > REMEMBERED_WORDS:
             self._forget_rare()
         return ids, begins[at], sizes[at]
@@ -98,28 +107,29 @@ class TextEncoder:
         """Ids of all texts in a row, each followed by ``end_id``, and the offsets between texts."""
         texts = texts.cast(pa.large_string()).fill_null("")
         whole = pc.match_substring_regex(texts, NOT_BY_WORD).to_numpy(zero_copy_only=False)
-        split = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
-        per_text = pc.list_value_length(split).to_numpy(zero_copy_only=False)
-        first = (np.cumsum(per_text) - per_text).astype(np.int64)
+        # one more piece for each text stands for its end
+        nothing, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
+        split = pc.split_pattern(pc.binary_join_element_wise(pc.if_else(pa.array(whole), nothing, texts), nothing, space), " ")
+        ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False), dtype=np.int64)
+        first, last = np.concatenate([[0], ends[:-1]]), ends - 1
         coded = split.flatten().dictionary_encode()
         word = coded.indices.to_numpy(zero_copy_only=False)
-        words = coded.dictionary.to_pylist()
-        pool, begins, sizes = self._words(words)
+        pool, begins, sizes = self._words(coded.dictionary)
         # the first word has no space before it; texts that can't be split stand in its place
-        opening = [words[k] for k in word[first].tolist()]
+        opening = _strings(coded.dictionary.take(pa.array(word[first])))
         for k, text in zip(np.flatnonzero(whole).tolist(), texts.filter(pa.array(whole)).to_pylist(), strict=True):
             opening[k] = text
         heads = self._encode(opening)
-        head_sizes = np.array([len(h) for h in heads], np.int64)
-        pool = np.concatenate([pool, *heads, np.array([end_id], np.int32)])
+        head_sizes = np.fromiter(map(len, heads), np.int32, len(heads))
         begin, size = begins[word], sizes[word]
-        begin[first] = len(pool) - 1 - head_sizes.sum() + np.cumsum(head_sizes) - head_sizes
+        begin[first] = len(pool) + np.cumsum(head_sizes) - head_sizes
         size[first] = head_sizes
-        after = first + per_text
-        begin, size = np.insert(begin, after, len(pool) - 1), np.insert(size, after, 1)
-        ends = np.cumsum(size)
-        at = np.repeat(begin - (ends - size), size) + np.arange(ends[-1])
-        return pool[at], np.concatenate([[0], ends[np.cumsum(per_text + 1) - 1]])
+        pool = np.concatenate([pool, *heads, np.array([end_id], np.int32)])
+        begin[last], size[last] = len(pool) - 1, 1
+        stops = np.cumsum(size, dtype=np.int32)
+        at = np.repeat(begin - (stops - size), size)
+        at += np.arange(len(at), dtype=np.int32)
+        return pool[at], np.concatenate([[0], stops[last]])
 
 
 def _shared_encoder(tokenizer: str) -> TextEncoder:
@@ -131,12 +141,11 @@ def _shared_encoder(tokenizer: str) -> TextEncoder:
     return encoders[tokenizer]
 
 
-def _encoder(tokenizer: str, end_id: int, rows: int) -> Callable:
+def _encoder(tokenizer: str, end_id: int, slice_bytes: int) -> Callable:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _shared_encoder(tokenizer)
         for batch in batches:
-            for k in range(0, len(batch), rows):
-                part = batch.slice(k, rows)
+            for part in slices_by_bytes(batch, 1, slice_bytes):
                 ids, offsets = encoder.encode(part.column(1), end_id)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -151,7 +160,7 @@ def _encoder(tokenizer: str, end_id: int, rows: int) -> Callable:
     return encode
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, batch_rows: int = 2000) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, slice_bytes: int = 2 << 20) -> None:
     """Encode every ``text`` and write ids to ORC files below ``path``, ascending by ``doc_id``.
 
     ``tokenizer`` is the text of a byte-level tokenizer file, ``end_id`` ends each
@@ -164,7 +173,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     ordered = in_order(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id")
     (
         ordered.select("doc_id", "text")
-        .mapInArrow(_encoder(tokenizer, end_id, batch_rows), "doc_id long, n_tokens long, ids array<int>")
+        .mapInArrow(_encoder(tokenizer, end_id, slice_bytes), "doc_id long, n_tokens long, ids array<int>")
         .withColumn("position", F.monotonically_increasing_id())
         .write.option("orc.bloom.filter.columns", "doc_id")
         .option("orc.bloom.filter.fpp", "0.01")
@@ -201,4 +210,6 @@ def token_file_contents(spark: SparkSession, path: str) -> DataFrame:
     """
     rows = read_token_files(spark, path).select("doc_id", "position", "ids")
     read = rows.mapInArrow(_checksums, "doc_id long, position long, n_tokens long, ids_crc32 long")
-    return add_start(read, "n_tokens").select("doc_id", "start", "n_tokens", "ids_crc32")
+    # kept, since a running total reads its rows twice
+    sizes = store(read, f"{new_folder(spark, 'token-sizes')}/sizes")
+    return add_start(sizes, "n_tokens").select("doc_id", "start", "n_tokens", "ids_crc32")

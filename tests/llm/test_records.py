@@ -10,8 +10,9 @@ import numpy as np
 
 from fieldlens.llm import chat_turns, warc
 from fieldlens.llm.components import connected_components
-from fieldlens.llm.embedding_dedup import near_duplicates
+from fieldlens.llm.embedding_dedup import ShardSearch, near_duplicates
 from fieldlens.llm.storage import new_folder
+from fieldlens.llm.vector_graph import VectorGraph
 
 
 def test_components_of_a_long_chain(spark):
@@ -84,10 +85,34 @@ def test_embedding_links_match_all_pairs(spark):
     vectors = np.concatenate([centres[rng.integers(0, 40, 600)] + rng.normal(scale=0.2, size=(600, 16)), np.tile(centres[0], (150, 1)) + rng.normal(scale=0.01, size=(150, 16)), rng.normal(size=(600, 16))])
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
     odd = [(9001, None), (9002, []), (9003, [0.0] * 16), (9004, [float("nan")] * 16), (9005, [None] * 16), (9006, [float("inf")] * 16), (9007, [1.0])]
-    found = {r.vec_id: r for r in near_duplicates(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"), shards=3, block_rows=500).collect()}
+    found = {r.vec_id: r for r in near_duplicates(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"), shards=3, block_bytes=500 * 128).collect()}
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     expected = (unit @ unit.T >= 0.9).sum(axis=1) - 1
     got = np.array([found[k].n_links for k in range(len(rows))])
     assert (got <= expected).all() and got.sum() >= 0.95 * expected.sum()
     assert all(found[k].n_links == 0 and found[k].kept for k, _ in odd) and len(found) == len(rows) + len(odd)
     assert len({found[k].component_id for k in range(600, 750)}) == 1
+
+
+def test_vectors_of_every_length_link(spark):
+    # three vectors leave some shards with one or none; those of two components are the rarer ones
+    rows = [(k, [1.0, 0.001 * k, 0.0]) for k in range(40)] + [(100 + k, [2.0, 1.0]) for k in range(6)] + [(200, [5.0]), (100, [2.0, 1.0])]
+    for some in (rows, rows[:3], rows[:0]):
+        found = near_duplicates(spark.createDataFrame(some, "vec_id long, embedding array<double>")).collect()
+        sizes = {i: len(v) for i, v in some}
+        assert len(found) == len(some)
+        for row in found:
+            alike = [i for i, size in sizes.items() if size == sizes[row.vec_id]]
+            assert (row.n_links, row.component_id) == (len(alike) - 1, min(alike))
+
+
+def test_audit_counts_no_match_with_itself():
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(3000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = VectorGraph.build(vectors.astype(np.float32))
+    index = {"ids": np.arange(3000).tobytes(), "vectors": vectors.tobytes(), "layers": [x.astype(np.int32).tobytes() for x in graph.layers]}
+    shard = ShardSearch(index, 0.9, 0.98, 4, 32)
+    shard.links = lambda queries: (np.arange(32), np.arange(0, 3000, 93)[:32]) if shard.width < 64 else ShardSearch.links(shard, queries)
+    shard.audit(np.arange(3000), vectors)          # a search that finds only the queries themselves has to widen
+    assert shard.width >= 64
