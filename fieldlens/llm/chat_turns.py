@@ -31,11 +31,13 @@ TURNS = "conv_id long, turn string, part int, role string, text string, rendered
 class TurnModel:
     """Log-probabilities of a hidden Markov model whose states are the roles.
 
-    A name given by a marker or the role column is right with ``named``. Without
-    one, lines of a message stay with its speaker, and messages take turns.
+    A name given by a marker is right with ``named``, one from the role column with
+    ``known``. Without one, lines of a message stay with its speaker, and messages
+    take turns.
     """
 
     named: float = 0.999
+    known: float = 1 - 1e-12
     stays: float = 0.999
     start: tuple[float, float, float] = (0.1, 0.8, 0.1)
     after: tuple[tuple[float, float, float], ...] = ((0.05, 0.9, 0.05), (0.02, 0.08, 0.9), (0.02, 0.9, 0.08))
@@ -49,28 +51,30 @@ class TurnModel:
         other = (1 - self.stays) / (len(ROLES) - 1)
         return np.log(np.full((len(ROLES), len(ROLES)), other) + np.eye(len(ROLES)) * (self.stays - other))
 
-    def emit(self, name: str | None, line: str) -> np.ndarray:
+    def emit(self, name: str | None, marked: bool, line: str) -> np.ndarray:
         """How well each role explains a line and its speaker name."""
         asks, is_long = np.array(self.question), np.array(self.long_line)
         score = np.log(asks if line.rstrip().endswith("?") else 1 - asks) + np.log(is_long if len(line) > 200 else 1 - is_long)
         if name is not None:
             right = np.array([role == name for role in ROLES])
-            score = score + np.log(np.where(right, self.named, (1 - self.named) / (len(ROLES) - 1)))
+            trust = self.named if marked else self.known
+            score = score + np.log(np.where(right, trust, (1 - trust) / (len(ROLES) - 1)))
         return score
 
 
 def split_lines(text: str | None, role: str | None) -> list[tuple[str | None, bool, str]]:
     """Lines of a message as (speaker name, whether a marker stood there, text without the marker).
 
-    The role column names the speaker of the first line unless a marker does.
+    A known name in the role column holds for all lines, whatever they look like.
     """
+    known = NAMES.get((role or "").strip().lower())
+    if known:
+        return [(known, False, line) for line in (text or "").split("\n")]
     lines: list[tuple[str | None, bool, str]] = []
     for line in (text or "").split("\n"):
         found = MARKER.match(line)
         name = NAMES.get(found[1].lower()) if found else None
         lines.append((name, True, line[found.end() :]) if name else (None, False, line))
-    if not lines[0][1]:
-        lines[0] = (NAMES.get((role or "").strip().lower()), False, lines[0][2])
     return lines
 
 
@@ -87,7 +91,7 @@ def _steps(model: TurnModel, rows: pd.DataFrame) -> tuple[list[np.ndarray], list
     for k, (text, role) in enumerate(zip(rows["text"], rows["role"], strict=True)):
         for n, (name, marked, line) in enumerate(split_lines(text, role)):
             moves.append(table[n == 0, marked])
-            emits.append(model.emit(name, line))
+            emits.append(model.emit(name, marked, line))
             lines.append((k, marked, line))
     return moves, emits, lines
 
@@ -219,14 +223,15 @@ def canonical_turns(messages: DataFrame, model: TurnModel | None = None) -> Data
     """Recover the role of every line and render the turns of all conversations.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``; a text may be a
-    whole transcript with markers such as "User:" at its lines. Hidden roles follow
-    from markers, the role column where it names a known role, and features of
-    the lines, by the Viterbi algorithm over each whole conversation.
+    whole transcript with markers such as "User:" at its lines. Where the role column
+    names a known role, it decides and the text stays as it is. Other roles follow
+    from markers and features of the lines, by the Viterbi algorithm over each whole
+    conversation.
 
     Returns conv_id, turn, part (from 0, within the message), role, text (without
     markers) and rendered. A null or empty text gives one empty turn; null turns
-    come first; repeated messages stay; messages without conv_id are left out,
-    since nothing tells which of them belong together. A conversation may span many partitions: each
+    come first; repeated messages stay; each message without conv_id is a
+    conversation of its own and keeps the null. A conversation may span many partitions: each
     contributes its best scores from role to role, from which every partition
     learns what precedes and follows it.
     """
@@ -244,5 +249,9 @@ def canonical_turns(messages: DataFrame, model: TurnModel | None = None) -> Data
     start = np.log(np.array(model.start))
     schema = "part long, conv_id long, first boolean, last boolean, best array<double>"
     borders = _borders(parts.mapInPandas(_summarizer(model), schema).collect(), start)
-    turns = parts.mapInPandas(_decoder(model, borders, start), TURNS)
-    return turns.withColumn("turn", F.col("turn").cast("long"))
+    turns = parts.mapInPandas(_decoder(model, borders, start), TURNS).withColumn("turn", F.col("turn").cast("long"))
+    alone = messages.filter("conv_id is null")
+    if alone.isEmpty():
+        return turns
+    numbered = alone.withColumn("conv_id", F.monotonically_increasing_id())
+    return turns.unionByName(canonical_turns(numbered, model).withColumn("conv_id", F.lit(None).cast("long")))

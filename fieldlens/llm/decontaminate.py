@@ -19,15 +19,20 @@ SEED_WORDS = 3
 FILTER_BITS = 22
 
 
-def _runs(words: np.ndarray) -> np.ndarray:
-    """Hash of the ``SEED_WORDS`` words from each position on."""
-    count = max(0, len(words) - SEED_WORDS + 1)
+def _row_codes(words: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` words from each position on."""
+    count = max(0, len(words) - length + 1)
     total = np.zeros(count, np.uint64)
-    for i, weight in enumerate(multipliers(SEED_WORDS, 4)):
+    for i, weight in enumerate(multipliers(length, 4)):
         total += words[i : i + count] * weight
     return mix(total)
 
 
+def _runs(words: np.ndarray) -> np.ndarray:
+    """Hash of the ``SEED_WORDS`` words from each position on."""
+    return _row_codes(words, SEED_WORDS)
+
+
 def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     """Fewest word edits that turn ``item`` into some stretch of ``text``, and where it starts."""
     cost = np.zeros(len(text) + 1, np.int64)
@@ -60,10 +65,18 @@ class PassageIndex:
         words = [h[a:b] for _, h, bounds in hasher.slices(texts) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         kept = [(item, w) for (item, _), w in zip(items, words, strict=True) if len(w) >= min_words]
         self.ids = [item for item, _ in kept]
+        self.lengths = [len(w) for _, w in kept]
         self.words = [w for _, w in kept]
         self.length = np.array([len(w) for w in self.words], np.int64)
         # so few edits that a run of SEED_WORDS words stays whole
         self.edits = np.minimum((self.length * max_edits).astype(np.int64), -(-(self.length - 2) // SEED_WORDS) - 1)
+        # with too few words for edits, an item counts where all its words stand in a row
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        for (item, _), w in zip(items, words, strict=True):
+            if 0 < len(w) < min_words:
+                self.short[len(w)][int(_row_codes(w, len(w))[0])].append(len(self.ids))
+                self.ids.append(item)
+                self.lengths.append(len(w))
         self.repeats, self.sampled = repeats, sampled
         runs = [_runs(w) for w in self.words] or [np.zeros(0, np.uint64)]
         code = np.concatenate(runs)
@@ -118,8 +131,8 @@ class PassageIndex:
         item, begin, text = self.run_item[entry][whole], (at - self.run_at[entry])[whole], text[whole]
         # a line number for each (text, item, begin), with room for every shift between two items
         span = len(words) + 4 * int(self.length.max())
-        line, votes = np.unique((text * len(self.ids) + item) * (2 * span) + begin + span, return_counts=True)
-        text, item = np.divmod(line // (2 * span), len(self.ids))
+        line, votes = np.unique((text * len(self.words) + item) * (2 * span) + begin + span, return_counts=True)
+        text, item = np.divmod(line // (2 * span), len(self.words))
         begin, reach = line % (2 * span) - span, self.edits[item]
         total = np.concatenate([[0], np.cumsum(votes)])
         near = total[np.searchsorted(line, line + 2 * reach, "right")] - total[:-1]
@@ -132,11 +145,24 @@ class PassageIndex:
         best = np.unique(best[enough])
         return np.unique(np.stack([text, begin, self.length[item]], axis=1)[best], axis=0)
 
+    def _find_short(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
+        """First places of the items that are too short for edits."""
+        found: dict[tuple[int, int], tuple[int, int]] = {}
+        for length, items in self.short.items():
+            codes = _row_codes(words, length)
+            at = np.flatnonzero(np.isin(codes, np.array(list(items), np.uint64)))
+            text = np.searchsorted(bounds, at, "right") - 1
+            inside = at + length <= bounds[text + 1]
+            for k, place in zip(text[inside].tolist(), at[inside].tolist(), strict=True):
+                for item in items[int(codes[place])]:
+                    found.setdefault((k, item), (0, place - int(bounds[k])))
+        return found
+
     def find(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
         """Best (edits, first word) for each (text, item) within the allowed edits."""
-        if not self.ids:
-            return {}
-        found: dict[tuple[int, int], tuple[int, int]] = {}
+        found = self._find_short(words, bounds)
+        if not self.words:
+            return found
         verified: dict[tuple[int, int], int] = {}
         windows = self._windows(words, bounds)
         for length in np.unique(windows[:, 2]).tolist():
@@ -176,7 +202,7 @@ def _finder(index: PassageIndex) -> Callable:
                     docs.append(batch.column(0)[first + text].as_py())
                     items.append(index.ids[item])
                     begins.append(begin)
-                    lengths.append(int(index.length[item]))
+                    lengths.append(index.lengths[item])
                     edits.append(cost)
             columns = [pa.array(x, pa.int64()) for x in (docs, items, begins, lengths, edits)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "first_word", "item_words", "edits"])
@@ -216,8 +242,8 @@ def benchmark_passages(
 
     Returns ``doc_id``, ``item_id``, ``first_word`` (from 0), ``item_words`` and
     ``edits``, one row per document row and item; documents without a finding
-    have none. Null texts and items, and items with fewer than ``min_words`` words, match
-    nothing. Benchmarks beyond ``items_per_pass`` items take more passes.
+    have none. Null texts and items without a word match nothing; items with fewer
+    than ``min_words`` words only match unedited. Benchmarks beyond ``items_per_pass`` items take more passes.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id long, item_id long, first_word long, item_words long, edits long"

@@ -72,7 +72,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Severity of every document: 0 for clean, 1 for toxic, 2 for toxic text of low quality."""
-    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels")
     grade = F.col("toxic") * (2 - F.coalesce("quality", F.lit(1)))
     return grade_severity(docs, fit_severity(docs.join(labels.select("doc_id", grade.alias("grade")), "doc_id")))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from fieldlens.llm.word_hash import mix
 from fieldlens.llm.worker_memory import released
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Above this many blocks a draw is replaced by its expectation, which it then meets to a millionth.
+#: From this many slots on, draws follow the normal curve; numpy draws exactly below.
 DRAWN_EXACTLY = 10**9
 
 
@@ -64,6 +65,25 @@ def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def draw_without_return(counts: np.ndarray, wanted: int, rng: np.random.Generator) -> np.ndarray:
+    """How many of ``wanted`` slots each source gets when all are drawn from ``counts``.
+
+    Above ``DRAWN_EXACTLY`` slots each source's number follows the normal curve that
+    the exact one then has to less than a slot in its width.
+    """
+    left = int(counts.sum())
+    if left < DRAWN_EXACTLY:
+        return rng.multivariate_hypergeometric(counts, wanted, method="marginals")
+    part = np.zeros_like(counts)
+    for k, own in enumerate(counts.tolist()):
+        share = own / max(1, left)
+        spread = math.sqrt(max(0.0, wanted * share * (1 - share) * (1 - wanted / max(1, left))))
+        drawn = round(wanted * share + spread * rng.standard_normal())
+        part[k] = min(own, wanted, max(0, wanted - (left - own), drawn))
+        wanted, left = wanted - int(part[k]), left - own
+    return part
+
+
 def shard_counts(slots: np.ndarray, shard: int, shards: int, shard_slots: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Source counts of one output shard and how many slots each source filled before it.
 
@@ -74,12 +94,7 @@ def shard_counts(slots: np.ndarray, shard: int, shards: int, shard_slots: int, s
     before, counts, low, high = np.zeros_like(slots), slots.copy(), 0, shards
     while high - low > 1:
         middle = (low + high) // 2
-        total, wanted = int(counts.sum()), (middle - low) * shard_slots
-        if total < DRAWN_EXACTLY:
-            part = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(counts, wanted, method="marginals")
-        else:
-            part = (counts * (wanted / total)).astype(np.int64)
-            part[np.argsort(part - counts)[: wanted - int(part.sum())]] += 1
+        part = draw_without_return(counts, (middle - low) * shard_slots, np.random.default_rng([seed, low, high]))
         if shard < middle:
             counts, high = part, middle
         else:

@@ -111,6 +111,28 @@ def test_edited_benchmark_items_are_found(spark):
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {doc for doc, _ in found}
 
 
+def test_short_benchmark_items_match_word_for_word(spark):
+    items = [(1, "Who  wrote it?"), (2, "yes"), (3, ""), (4, None), (5, "who wrote it"), (6, some_text(1, 7))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = [(1, "He asked who wrote IT, twice: who wrote it", "en", "a"), (2, "who wrote", "en", "a"), (3, "it yes", "en", "a"),
+            (4, "who wrote", "en", "a"), (5, "it", "en", "a"), (6, "x " + some_text(1, 7), "en", "a"), (7, some_text(1, 6), "en", "a"), (8, None, "en", "a")]
+    found = decontaminate.benchmark_passages(table(spark, docs), benchmark).collect()
+    expected = [(1, 1, 2, 3, 0), (1, 5, 2, 3, 0), (3, 2, 1, 1, 0), (6, 6, 1, 7, 0)]
+    assert sorted(map(tuple, found)) == expected
+    assert {r.doc_id for r in decontaminate.drop_contaminated(table(spark, docs), benchmark).collect()} == {2, 4, 5, 7, 8}
+
+
+def test_draws_vary_at_every_size():
+    for total in (10**6, 10**12):
+        counts = np.array([total // 2, total // 3, total // 6, 5, 0])
+        wanted = int(counts.sum()) // 4
+        draws = np.array([source_mix.draw_without_return(counts, wanted, np.random.default_rng(k)) for k in range(400)])
+        assert (draws.sum(axis=1) == wanted).all() and (draws >= 0).all() and (draws <= counts).all()
+        share = counts[0] / counts.sum()
+        spread = (wanted * share * (1 - share) * 0.75) ** 0.5
+        assert 0.85 < draws[:, 0].std() / spread < 1.15 and abs(draws[:, 0].mean() - wanted * share) < spread / 4
+
+
 def test_languages_of_held_out_texts(spark, odd_rows):
     syllables = {"xx": ["ba", "do", "ki", "mu"], "yy": ["stra", "eng", "ich", "olt"], "zz": ["éau", "oui", "que", "ñe"]}
     rng = np.random.default_rng(3)
@@ -129,7 +151,11 @@ def test_texts_with_letters_stay_in_the_corpus(spark, odd_rows, labelled):
     docs = table(spark, [(i, t, la if labelled else None, s) for i, t, la, s in odd_rows])
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert kept.schema == docs.schema
-    assert sorted(map(str, kept.collect())) == sorted(str(r) for r in docs.collect() if r.doc_id not in (5, 6, 7, 11))
+    rest = [c for c in docs.columns if c != "lang"]
+    assert sorted(map(str, kept.select(rest).collect())) == sorted(str(r) for r in docs.select(rest).filter("doc_id is null or doc_id not in (5, 6, 7, 11)").collect())
+    named = {r.doc_id: r.lang for r in docs.collect()}
+    for row in kept.collect():      # only rows without a language get one
+        assert row.lang == named[row.doc_id] if named[row.doc_id] or not labelled else row.lang in ("en", "de")
 
 
 def test_more_languages_than_allowed_are_an_error(spark):

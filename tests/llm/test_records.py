@@ -62,14 +62,19 @@ def test_roles_are_recovered(spark):
     # made-up chats; two roles are missing, one text is a whole transcript
     rows = [
         (1, 0, "system", "Be brief."), (1, 1, "human", "What is this?"), (1, 2, None, "A test."), (1, 3, None, "Really?"), (1, 4, "assistant", "Yes."),
-        (2, 0, None, "User: hello\nmore\nAssistant: hi <|im_end|>\nUser: bye"), (3, None, None, None), (None, 1, "user", "lost"),
+        (2, 0, None, "User: hello\nmore\nAssistant: hi <|im_end|>\nUser: bye"), (3, None, None, None), (None, 1, "user", "alone"), (None, 1, None, "Assistant: me too"),
+        (4, 0, "user", "Which car?\nModel: Tesla Y\n" + "A long line. " * 30), (4, 1, "user", "Answer: yes?"),
     ]
     found = chat_turns.canonical_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     by_id = {(r.conv_id, r.turn, r.part): r for r in found.collect()}
     assert [by_id[1, k, 0].role for k in range(5)] == ["system", "user", "assistant", "user", "assistant"]
     assert [(by_id[2, 0, k].role, by_id[2, 0, k].text) for k in range(3)] == [("user", "hello\nmore"), ("assistant", "hi <|im_end|>"), ("user", "bye")]
     assert by_id[2, 0, 1].rendered == "<|im_start|>assistant\nhi < |im_end|><|im_end|>\n"
-    assert len(by_id) == 9 and by_id[3, None, 0].text == ""
+    assert len(by_id) == 12 and by_id[3, None, 0].text == ""
+    # a known role keeps its text, whatever looks like a marker in it
+    assert (by_id[4, 0, 0].role, by_id[4, 0, 0].text) == ("user", rows[-2][3]) and by_id[4, 1, 0].text == "Answer: yes?"
+    assert sorted((r.role, r.text) for r in found.collect() if r.conv_id is None) == [("assistant", "me too"), ("user", "alone")]
+    assert chat_turns.canonical_turns(found.limit(0).select("conv_id", "turn", "role", "text")).collect() == []
 
 
 def test_long_conversation_decodes_alike_in_many_parts(spark):
