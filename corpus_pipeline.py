@@ -23,16 +23,18 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Drop documents whose language cannot be told: null texts and texts without any letter.
 
     Languages are learned from the rows that name theirs in ``lang``. Every text
-    with a letter is nearest to one of them and stays, whichever it is; it also
-    stays where no row names a language. All columns keep their values.
+    with a letter is nearest to one of them and stays, whichever it is; a row that
+    names none gets that one as its ``lang``. Where no row names a language, texts
+    with letters stay as they are. All other columns keep their values.
     """
     profiles = fit_profiles(docs)
     if not profiles.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     # names of their own keep the columns of docs apart from the prediction
-    own = docs.toDF(*("text" if name == "text" else f"own_{k}" for k, name in enumerate(docs.columns)))
-    predicted = predict_language(own, profiles)
-    return predicted.filter(predicted["lang_pred"] != UNKNOWN).drop("lang_pred", "score").toDF(*docs.columns)
+    names = ["text" if name == "text" else f"own_{k}" for k, name in enumerate(docs.columns)]
+    predicted = predict_language(docs.toDF(*names), profiles).filter(F.col("lang_pred") != UNKNOWN)
+    lang = names[docs.columns.index("lang")]
+    return predicted.withColumn(lang, F.coalesce(lang, "lang_pred")).select(*names).toDF(*docs.columns)
 
 
 def no_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
