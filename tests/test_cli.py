@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldlens import cli
+from fieldlens.plans import flights, panel
 
 
 def test_flights_clean_and_delay_from_csv(spark, sf_tiny, scratch, capsys):
@@ -80,3 +81,23 @@ def test_job_parameters(spark, sf_tiny, scratch):
     assert spark.read.parquet(f"{out}-7").count() == 7
     with pytest.raises(SystemExit):
         cli.main(["job", "waiting_histogram", "--tables", sf_tiny, "--set", "colour=red"])
+
+
+def test_archive_correlations_and_merges_from_csv(spark, sf_tiny, scratch):
+    records = spark.read.parquet(f"{sf_tiny}/flight_records.parquet")
+    names = ["2003.csv", "2004.csv"]
+    for name in names:
+        rows = records.where(records["source_file"] == name).select(*flights.FLIGHT_FIELDS).coalesce(1)
+        rows.write.option("header", True).csv(f"{scratch}/{name}")
+    for files in (names[:1], names):
+        assert cli.main(["flight-archive", "--folder", scratch, "--files", *files, "--table", f"{scratch}/archive"]) == 0
+    archive = flights.read_flight_archive(spark, f"{scratch}/archive")
+    assert archive.count() == archive.select("record_id").distinct().count() == flights.load_flight_records(records, names).count()
+    assert cli.main(["flight-correlations", "--folder", scratch, "--files", *names, "--output", f"{scratch}/correlations"]) == 0
+    assert spark.read.json(f"{scratch}/correlations").count() == 49
+
+    days = spark.read.parquet(f"{sf_tiny}/country_days.parquet")
+    days.coalesce(1).write.option("header", True).csv(f"{scratch}/export")
+    for _ in range(2):
+        assert cli.main(["panel-merge", "--csv", f"{scratch}/export", "--table", f"{scratch}/panel"]) == 0
+    assert panel.read_release_table(spark, f"{scratch}/panel").count() == panel.upsert_all_releases(days).count()
