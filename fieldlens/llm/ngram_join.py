@@ -9,7 +9,7 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlens.llm.components import connected_components
@@ -120,38 +120,88 @@ def _search(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     )
 
 
-def _pairs_of_parts(labelled: DataFrame, group_rows: int) -> DataFrame:
-    """Deal every bucket over parts and list the pairs of parts in which each document is searched.
-
-    Documents of a bucket's largest component (``main``) are connected already, so
-    their parts meet only those of the other documents, which meet each other too.
-    Two documents of different components meet in exactly one pair.
-    """
-    main = (
-        labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-        .groupBy("bucket")
+def _largest_kin(members: DataFrame) -> DataFrame:
+    """The largest set of rows of each bucket that need not meet each other, where there are others."""
+    return (
+        members.groupBy("bucket", "rows", "kin").agg(F.count("*").alias("n"))
+        .groupBy("bucket", "rows")
         .agg(
-            F.max_by("label", F.struct("n", "label")).alias("main"),
+            F.max_by("kin", F.struct("n", "kin")).alias("main"),
             F.max("n").alias("main_rows"),
-            F.count("*").alias("labels"),
+            F.count("*").alias("kins"),
         )
-        .filter("labels > 1").drop("labels")
+        .filter("kins > 1").select("bucket", "main", "main_rows", (F.col("rows") - F.col("main_rows")).alias("other_rows"))
     )
+
+
+def _pairs_of_parts(members: DataFrame, largest: DataFrame, group_rows: int) -> DataFrame:
+    """Deal every bucket over parts and list the pairs of parts in which each document is searched.
+
+    Rows of the same ``kin`` need not meet. So the parts of a bucket's largest kin
+    meet only those of the other rows, which meet each other too. Two documents of
+    different kin meet in exactly one pair.
+    """
     whole = F.col("rows") <= group_rows
-    in_main = F.col("label") == F.col("main")
+    in_main = F.col("kin").eqNullSafe(F.col("main"))
     main_parts = F.ceil(F.col("main_rows") / group_rows)
-    other_parts = F.ceil((F.col("rows") - F.col("main_rows")) / group_rows)
+    other_parts = F.ceil(F.col("other_rows") / group_rows)
     number = F.xxhash64("doc", "bucket")
     zero = F.lit(0).cast("long")
     part = F.when(whole, zero).when(in_main, other_parts + F.pmod(number, main_parts)).otherwise(F.pmod(number, other_parts))
     last = F.when(whole, zero).when(in_main, other_parts - 1).otherwise(other_parts + main_parts - 1)
     return (
-        labelled.join(main, "bucket")
+        members.join(largest, "bucket")
         .select("bucket", "doc", "label", part.alias("part"), F.explode(F.sequence(zero, last)).alias("met"))
         .select("bucket", "doc", "label", "part", F.least("part", "met").alias("low"), F.greatest("part", "met").alias("high"))
     )
 
 
+def _sharing_rare_grams(crowd: DataFrame, sets: DataFrame, threshold: Fraction, folder: str) -> DataFrame:
+    """Buckets of documents that share one of their rarest n-grams, in place of overfull ones.
+
+    With each document's n-grams ordered from rare to frequent, the first one that a
+    linked pair shares stands so early that enough others can follow it: in the
+    smaller set among the first that ``leads`` marks, in the larger among those
+    kept here. So every link is found, while documents that share a template, but
+    too little for a link, don't meet: their own n-grams come first.
+    """
+    size = F.expr("int(length(grams) div 8)")
+    grams = crowd.join(sets, "doc").select(
+        "doc", "label", size.alias("size"),
+        F.explode(F.transform(F.sequence(F.lit(1), size), lambda k: F.xxhash64(F.substring("grams", k * 8 - 7, F.lit(8))))).alias("bucket"),
+    )
+    shared = grams.groupBy("bucket").agg(F.count("*").alias("documents")).filter("documents > 1")
+    # counted from the frequent end, where n-grams without a partner need no place
+    place = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("documents"), F.desc("bucket")))
+    num, den = threshold.numerator, threshold.denominator
+    early = store(
+        grams.join(shared, "bucket").withColumn("place", place).filter(F.col("place") * den >= F.col("size") * num)
+        .select("bucket", "doc", "label", (F.col("place") * (num + den) >= F.col("size") * 2 * num).alias("leads")),
+        f"{folder}/rare-grams",
+    )
+    # n-grams of the same documents make one bucket
+    buckets = (
+        early.groupBy("bucket")
+        .agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("doc", "leads")).alias("same"),
+             F.min("label").alias("least"), F.max("label").alias("most"), F.bool_or("leads").alias("led"))
+        .filter("least < most and led").groupBy("rows", "same").agg(F.min("bucket").alias("bucket"))
+    )
+    return early.join(buckets, "bucket").select("bucket", "doc", "rows", "label", F.when(F.col("leads"), F.col("label")).alias("kin"))
+
+
+def _remaining_searches(labelled: DataFrame, sets: DataFrame, threshold: Fraction, group_rows: int, folder: str) -> DataFrame:
+    """All searches that can still link documents of different labels, as (bucket, low, high) with their rows."""
+    members = labelled.withColumn("kin", F.col("label"))
+    largest = store(_largest_kin(members), f"{folder}/largest")
+    overfull = largest.filter(F.col("other_rows") > group_rows)
+    searches = _pairs_of_parts(members, largest.filter(F.col("other_rows") <= group_rows), group_rows)
+    if overfull.isEmpty():
+        return searches
+    crowd = store(labelled.join(overfull, "bucket", "left_semi").select("doc", "label").distinct(), f"{folder}/crowd")
+    rare = _sharing_rare_grams(crowd, sets, threshold, folder)
+    return searches.unionByName(_pairs_of_parts(rare, _largest_kin(rare), group_rows))
+
+
 def similar_documents(
     docs: DataFrame,
     words: int = 5,
@@ -178,8 +228,9 @@ def similar_documents(
     other ones in each band. Afterwards all of a bucket is dealt over parts of that
     size and two parts at a time are searched, except pairs within the largest
     component: large groups of near copies stay whole without comparing all their
-    pairs, and no search holds more than about two parts, however many documents
-    stay just below the threshold.
+    pairs. Where more than ``group_rows`` documents of a bucket are outside that
+    component, as with a template that many texts share without being similar
+    enough, its documents meet by their rarest n-grams instead.
     """
     folder = new_folder(docs.sparkSession, "ngram-join")
     threshold = Fraction(str(similarity))
@@ -218,7 +269,7 @@ def similar_documents(
     labelled = members.join(labels.withColumnRenamed("node", "doc"), "doc", "left").select(
         "bucket", "doc", "rows", F.coalesce("component", "doc").alias("label")
     )
-    rest = _pairs_of_parts(labelled, group_rows)
+    rest = _remaining_searches(labelled, sets, threshold, group_rows, folder)
     links = links.unionAll(store(_search(rest, sets, threshold), f"{folder}/links-rest"))
     found = connected_components(links, f"{folder}/all")
     groups = store(

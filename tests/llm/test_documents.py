@@ -93,6 +93,26 @@ def test_documents_below_the_threshold_are_searched_in_bounded_groups(spark, mon
     assert {r.doc_id: r.component_id for r in found} == {i: i % 1000 for i, *_ in rows}
 
 
+def test_searches_grow_with_the_documents_of_a_template(spark, monkeypatch):
+    searched = []
+    search = ngram_join._search
+
+    def counted(members, sets, threshold):
+        searched.append(members.count())
+        return search(members, sets, threshold)
+
+    monkeypatch.setattr(ngram_join, "_search", counted)
+    template = some_text(6, 100, 5000)
+    copied = {}
+    for count in (300, 1200):
+        rows = [(k, f"{template} {some_text(5000 + k, 18 + k % 7, 5000)}", "en", "a") for k in range(count)]
+        rows += [(10_000 + k, "begin " + rows[k][1], "en", "a") for k in range(0, count, 7)]
+        found = ngram_join.similar_documents(table(spark, rows), similarity=0.85, group_rows=20).collect()
+        assert {r.doc_id: r.component_id for r in found} == {i: i % 10_000 for i, *_ in rows}
+        copied[count] = searched[-1]
+    assert copied[1200] < 6 * copied[300]
+
+
 def test_edited_benchmark_items_are_found(spark):
     items = [(k, some_text(100 + k, 40)) for k in range(30)] + [(98, None), (99, "too short")]
     rows = []
