@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from fieldlens import jobs
@@ -87,6 +88,37 @@ def test_geojson_source(spark, scratch):
     assert loaded["-99"].geometry_type == "MultiPolygon" and loaded["-99"].polygons == 1
 
 
+@pytest.mark.parametrize("block_bytes", [97, 1 << 27])
+def test_geojson_file_is_split_over_tasks(spark, scratch, block_bytes):
+    # made-up names with the characters that structure JSON
+    names = ["plain", "a } b", "{ open", 'quote " and }', "back\\", "}}{{", "é } ü", ""]
+    features = [
+        {"type": "Feature", "properties": {"name": names[k % 8], "inner": {"k": [{"k": k}]}},
+         "geometry": None if k % 5 == 0 else {"type": "Polygon", "coordinates": [[[k, 0], [1, k], [k, 0]]]}}
+        for k in range(60)
+    ]
+    doc = {"type": "FeatureCollection", "name": "all { of } them", "features": features, "note": "{}"}
+    for name, indent in (("dense.json", None), ("wide.json", 2)):
+        with open(f"{scratch}/{name}", "w") as f:
+            json.dump(doc, f, indent=indent, ensure_ascii=False)
+    with open(f"{scratch}/none.json", "w") as f:
+        json.dump({"type": "FeatureCollection", "features": []}, f)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(block_bytes))
+    try:
+        loaded = {r.feature_id: r for r in read_geojson_features(spark, scratch).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    # the name of the collection holds a closing brace but ends no object
+    assert set(loaded) == {f"{name}#{k}" for name in ("dense.json", "wide.json") for k in range(60)}
+    for key, row in loaded.items():
+        feature = features[int(key.split("#")[1])]
+        assert row.properties["name"] == feature["properties"]["name"]
+        assert json.loads(row.properties["inner"]) == feature["properties"]["inner"]
+        geometry = feature["geometry"]
+        assert (row.geometry and json.loads(row.geometry.coordinates)) == (geometry and geometry["coordinates"])
+
+
 def test_choropleth_classes(spark):
     rows = [(1, "a,x", 5.0), (2, "a,y", 50.0), (3, "b,z", 95.0), (4, "b,w", None)]
     counties = spark.createDataFrame(
