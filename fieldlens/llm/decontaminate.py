@@ -17,6 +17,8 @@ from fieldlens.llm.worker_memory import released
 #: Words of the exact runs that mark where a window may start.
 SEED_WORDS = 3
 FILTER_BITS = 22
+#: Random walks tried first and at most; each doubling halves the misses or better.
+FIRST_REPEATS, MOST_REPEATS = 64, 4096
 
 
 def _row_codes(words: np.ndarray, length: int) -> np.ndarray:
@@ -55,11 +57,12 @@ class PassageIndex:
 
     A random walk reads a window word by word and, depending on the word, stays
     or moves on at each step; strings a few edits apart give outputs that mostly
-    agree (the CGK embedding). Each of ``repeats`` walks is sampled at
-    ``sampled`` steps, and a window meets an item when one sample agrees.
+    agree (the CGK embedding). Each of several walks is sampled at ``sampled``
+    steps, and a window meets an item when one sample agrees. Walks are added until
+    ``recall`` of the items are found again after as many edits as allowed.
     """
 
-    def __init__(self, items: list[tuple[int, str | None]], max_edits: float, min_words: int, repeats: int, sampled: int):
+    def __init__(self, items: list[tuple[int, str | None]], max_edits: float, min_words: int, recall: float, sampled: int):
         hasher = WordHasher(PUNCTUATION)
         texts = pa.array([text for _, text in items], pa.string())
         words = [h[a:b] for _, h, bounds in hasher.slices(texts) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
@@ -77,7 +80,6 @@ class PassageIndex:
                 self.short[len(w)][int(_row_codes(w, len(w))[0])].append(len(self.ids))
                 self.ids.append(item)
                 self.lengths.append(len(w))
-        self.repeats, self.sampled = repeats, sampled
         runs = [_runs(w) for w in self.words] or [np.zeros(0, np.uint64)]
         code = np.concatenate(runs)
         order = np.argsort(code, kind="stable")
@@ -86,11 +88,38 @@ class PassageIndex:
         self.run_at = np.concatenate([np.arange(len(r)) for r in runs])[order]
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[code >> np.uint64(64 - FILTER_BITS)] = True
+        self.sampled = sampled
+        self._hash_items(FIRST_REPEATS)
+        while self.measured_recall() < recall and self.repeats < MOST_REPEATS:
+            self._hash_items(2 * self.repeats)
+
+    def _hash_items(self, repeats: int) -> None:
+        """Put every item under its keys of ``repeats`` walks."""
+        self.repeats = repeats
         self.tables: dict[int, set[int]] = defaultdict(set)
         for k, w in enumerate(self.words):
             for key in self._keys(w[None, :])[0].tolist():
                 self.tables[key].add(k)
 
+    def measured_recall(self, trials: int = 500) -> float:
+        """Share of up to ``trials`` items, evenly spread, that are found in texts with as many edits as allowed."""
+        chosen = np.flatnonzero(self.edits > 0)
+        chosen = chosen[:: max(1, -(-len(chosen) // trials))]
+        if not len(chosen):
+            return 1.0
+        rng = np.random.default_rng(len(chosen))
+        texts = []
+        for k in chosen.tolist():
+            words = self.words[k].tolist()
+            for kind in rng.integers(0, 3, self.edits[k]).tolist():
+                place = int(rng.integers(0, len(words)))
+                # a word is replaced, dropped or put in
+                words[place : place + (kind < 2)] = rng.integers(1, 2**63, int(kind != 1)).tolist()
+            around = rng.integers(1, 2**63, (2, 20)).tolist()
+            texts.append(np.array([*around[0], *words, *around[1]], np.uint64))
+        found = self.find(np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
+        return sum((text, k) in found for text, k in enumerate(chosen.tolist())) / len(chosen)
+
     def _keys(self, windows: np.ndarray) -> np.ndarray:
         """One key for each window (row) and repeat."""
         rows, length = windows.shape
@@ -185,11 +214,11 @@ class PassageIndex:
         return found
 
 
-def _passes(benchmark: DataFrame, max_edits: float, min_words: int, repeats: int, sampled: int, items_per_pass: int):
+def _passes(benchmark: DataFrame, max_edits: float, min_words: int, recall: float, sampled: int, items_per_pass: int):
     """One index for every ``items_per_pass`` items, so that its size is bounded."""
     rows = benchmark.select(F.col("item_id").cast("long"), "text").filter("text is not null").toLocalIterator()
     while items := [tuple(row) for row in islice(rows, items_per_pass)]:
-        yield PassageIndex(items, max_edits, min_words, repeats, sampled)
+        yield PassageIndex(items, max_edits, min_words, recall, sampled)
 
 
 def _finder(index: PassageIndex) -> Callable:
@@ -228,7 +257,7 @@ def benchmark_passages(
     benchmark: DataFrame,
     max_edits: float = 0.2,
     min_words: int = 8,
-    repeats: int = 64,
+    recall: float = 0.99,
     sampled: int = 4,
     items_per_pass: int = 20_000,
 ) -> DataFrame:
@@ -237,8 +266,9 @@ def benchmark_passages(
     An item counts as found where ``max_edits`` word edits for each of its words,
     or fewer, turn it into a stretch of the text; case and punctuation don't
     matter. Candidates come from an edit-distance embedding with
-    locality-sensitive hashing, all are verified exactly. More ``repeats`` raise
-    the recall for heavily edited passages; exact copies are always found.
+    locality-sensitive hashing, all are verified exactly. Hashes are added until
+    ``recall`` of the passages with as many edits as allowed are found, as measured
+    on edited copies of the items; exact copies are always found.
 
     Returns ``doc_id``, ``item_id``, ``first_word`` (from 0), ``item_words`` and
     ``edits``, one row per document row and item; documents without a finding
@@ -248,7 +278,7 @@ def benchmark_passages(
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id long, item_id long, first_word long, item_words long, edits long"
     found = docs.sparkSession.createDataFrame([], schema)
-    for index in _passes(benchmark, max_edits, min_words, repeats, sampled, items_per_pass):
+    for index in _passes(benchmark, max_edits, min_words, recall, sampled, items_per_pass):
         found = found.unionAll(texts.mapInArrow(_finder(index), schema))
     return found
 
@@ -258,11 +288,11 @@ def drop_contaminated(
     benchmark: DataFrame,
     max_edits: float = 0.2,
     min_words: int = 8,
-    repeats: int = 64,
+    recall: float = 0.99,
     sampled: int = 4,
     items_per_pass: int = 20_000,
 ) -> DataFrame:
     """Keep the documents in which :func:`benchmark_passages` finds nothing, with all their columns."""
-    for index in _passes(benchmark, max_edits, min_words, repeats, sampled, items_per_pass):
+    for index in _passes(benchmark, max_edits, min_words, recall, sampled, items_per_pass):
         docs = docs.mapInArrow(_cleaner(index, docs.columns.index("text")), docs.schema)
     return docs
