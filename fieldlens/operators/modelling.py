@@ -75,13 +75,18 @@ def balanced(table: DataFrame, key: str) -> DataFrame:
     The partition count follows from the row count alone, and rows are hashed
     and sorted by their key, because the forest draws its samples partition by
     partition: the same rows and seed then give the same forest under any
-    session settings.
+    session settings. For every level of its trees, each partition sends the
+    statistics of all their nodes, so large tables get large partitions.
     """
     rows = table.count()
     if not rows:
         raise ValueError("no rows to train on")
-    partitions = max(1, min(-(-rows // 10_000), max(2_000, -(-rows // 1_000_000))))
-    return table.repartition(partitions, key).sortWithinPartitions(key)
+    return table.repartition(fit_partitions(rows), key).sortWithinPartitions(key)
+
+
+def fit_partitions(rows: int) -> int:
+    """Partitions of 10,000 rows, up to 24 of them; above that, only more of a million rows each."""
+    return min(-(-rows // 10_000), max(24, -(-rows // 1_000_000)))
 
 
 @dataclass

@@ -71,6 +71,12 @@ def test_split_is_repeatable_and_partition_free(spark, sf_small):
         assert abs(sides["train"] / n - 0.8) <= 0.01
 
 
+def test_large_tables_are_fitted_in_few_partitions(spark):
+    assert modelling.balanced(spark.range(45_000), "id").rdd.getNumPartitions() == 5
+    assert modelling.balanced(spark.range(600_000), "id").rdd.getNumPartitions() == 24
+    assert modelling.fit_partitions(48_000_000) == 48
+
+
 def test_split_weights_are_normalised(spark):
     df = spark.range(20000).select(split_side("id", (4, 1), 7).alias("side"))
     share = df.where(F.col("side") == "train").count() / 20000
