@@ -40,6 +40,8 @@ RAW_COLUMNS = ["iso_code", "continent", "location", "date", *ALL_MEASURES, "rele
 RAW_TYPES = {**dict.fromkeys(["iso_code", "continent", "location", "date"], "string"), "release_ts": "timestamp_ntz"}
 # Most files that a month of the merged table is written to.
 MONTH_FILES = 4
+# Blocks of countries that are compared two by two, and how many series one row of a comparison holds.
+SERIES_BLOCKS, SERIES_PER_ROW = 16, 8
 PANEL_COLUMNS = ["iso_code", "continent", "location", "date", *MEASURES]
 CONTINENTS = ["Africa", "Asia", "Europe", "North America", "South America", "Oceania"]
 WHOLE_WORLD = "The Whole World"
@@ -373,25 +375,54 @@ def complete_series(rows: DataFrame) -> DataFrame:
     )
 
 
+def _aligned_series(rows: DataFrame, measure: str) -> DataFrame:
+    """One row per country: its values ``xs``, one for each day of the table, null where none was reported.
+
+    Aggregates such as the whole world are left out, and so are countries whose measure never changes.
+    """
+    dates = rows.select(parse_iso_date("date").alias("date")).where(F.col("date").isNotNull())
+    days = dates.agg(F.array_sort(F.collect_set("date")).alias("dates")).select(F.posexplode("dates").alias("day", "date"))
+    reported = F.when(F.col(measure).isNotNull(), F.struct("day", F.col(measure).alias("x")))
+    countries = latest_release(rows).join(F.broadcast(days), "date").groupBy("iso_code").agg(
+        F.count("continent").alias("named"), F.min(measure).alias("low"), F.max(measure).alias("high"),
+        F.array_sort(F.collect_list(reported)).alias("known"),
+    )
+
+    def after_gap(value, i):
+        before = F.coalesce(F.get("known", i - 1)["day"], F.lit(-1))
+        return F.concat(F.array_repeat(F.lit(None).cast("double"), value["day"] - before - 1), F.array(value["x"]))
+
+    return countries.where("named > 0 and low < high").select("iso_code", F.flatten(F.transform("known", after_gap)).alias("xs"))
+
+
 def similar_countries(rows: DataFrame, measure: str = DEFAULT_MEASURE, k: int = 5, min_days: int = 30) -> DataFrame:
     """The ``k`` countries whose course of a measure correlates best with each country's.
 
     Two countries are compared over the days on which both reported, at least
-    ``min_days``; aggregates such as the whole world take no part. Countries meet day
-    by day, and their products are summed inside each task before pairs are shuffled.
+    ``min_days``; aggregates such as the whole world take no part. Countries are dealt
+    to blocks, and every two blocks meet in one task with their whole series, so the
+    sums of a pair are never shuffled. Each row compares a day of one country with several others.
     """
     check_measure(measure)
-    reduced = latest_release(rows)
-    countries = reduced.where(F.col("continent").isNotNull()).select("iso_code").distinct()
-    values = reduced.where(F.col(measure).isNotNull()).join(countries, "iso_code", "left_semi").select("iso_code", "date", F.col(measure).alias("x"))
-    others = values.select(F.col("iso_code").alias("similar_iso_code"), "date", F.col("x").alias("y"))
-    pairs = values.join(others, "date").where(F.col("iso_code") < F.col("similar_iso_code")).groupBy("iso_code", "similar_iso_code").agg(
-        F.count(F.lit(1)).alias("shared_days"),
-        F.covar_pop("x", "y").alias("together"), F.stddev_pop("x").alias("sx"), F.stddev_pop("y").alias("sy"),
-        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varied"),
+    series = _aligned_series(rows, measure).withColumn("block", F.pmod(F.hash("iso_code"), F.lit(SERIES_BLOCKS)))
+    left = series.select("iso_code", "xs", F.col("block").alias("i"), F.explode(F.sequence("block", F.lit(SERIES_BLOCKS - 1))).alias("j"))
+    slots = range(SERIES_PER_ROW)
+    place = F.row_number().over(Window.partitionBy("block").orderBy("iso_code")) - 1
+    others = series.withColumn("place", place).groupBy("block", F.floor(F.col("place") / SERIES_PER_ROW).alias("row")).agg(
+        F.array_sort(F.collect_list("iso_code")).alias("names"),
+        *[F.first(F.when(F.col("place") % SERIES_PER_ROW == s, F.col("xs")), ignorenulls=True).alias(f"ys{s}") for s in slots],
     )
-    similarity = F.try_divide("together", F.col("sx") * F.col("sy"))
-    known = pairs.where((F.col("shared_days") >= min_days) & F.col("varied")).select(
+    right = others.select("names", *[f"ys{s}" for s in slots], F.explode(F.sequence(F.lit(0), "block")).alias("i"), F.col("block").alias("j"))
+    days = left.join(right.hint("merge"), ["i", "j"]).select(
+        "i", "j", "iso_code", "names", *[f"ys{s}" for s in slots], F.posexplode("xs").alias("day", "x")
+    ).where(F.col("x").isNotNull()).select("i", "j", "iso_code", "names", "x", *[F.get(f"ys{s}", "day").alias(f"y{s}") for s in slots])
+    sums = {"shared_days": F.regr_count, "xx": F.regr_sxx, "yy": F.regr_syy, "xy": F.regr_sxy}
+    compared = days.groupBy("i", "j", "iso_code", "names").agg(*[f(f"y{s}", "x").alias(f"{name}{s}") for s in slots for name, f in sums.items()])
+    partners = F.array(*[F.struct(F.get("names", F.lit(s)).alias("similar_iso_code"), *[F.col(f"{name}{s}").alias(name) for name in sums]) for s in slots])
+    pairs = compared.select("i", "j", "iso_code", F.inline(partners)).where((F.col("i") < F.col("j")) | (F.col("iso_code") < F.col("similar_iso_code")))
+    similarity = F.try_divide("xy", F.sqrt("xx") * F.sqrt("yy"))
+    # a measure that is constant over the shared days has a sum of squares of exactly 0
+    known = pairs.where((F.col("shared_days") >= min_days) & (F.col("xx") > 0) & (F.col("yy") > 0)).select(
         "iso_code", "similar_iso_code", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), similarity)).alias("similarity"), "shared_days"
     ).where(F.col("similarity").isNotNull())
     # each pair counts for both of its countries

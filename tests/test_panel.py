@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
+import random
+import re
+import statistics
 
 from pyspark.sql import functions as F
 
@@ -184,3 +188,44 @@ def test_dashboard_choices_apply_together(spark):
     got = panel.dashboard_rows(prepared, ["reproduction_rate"] * 2, ["Aland", "Aland", "Nowhere"], last_day="2021-01-01")
     assert [(r.date, r.measure, r.label, r.value) for r in got.collect()] == [
         (dt.date(2021, 1, 1), "reproduction_rate", "Reproduction Rate", 1.5)]
+
+
+def _courses(countries=40, days=90):
+    """Made-up courses with gaps; some are flat in their first half, and some end there."""
+    draw = random.Random(5)
+    courses = {}
+    for c in range(countries):
+        last = days // 2 if c % 7 == 0 else days
+        courses[f"C{c:02}"] = {
+            d: 3.3 if c % 5 == 0 and d < days // 2 else math.sin(d / 9 + c) + draw.random()
+            for d in range(last) if draw.random() < 0.8
+        }
+    courses["FLAT"] = dict.fromkeys(range(days), 0.1)
+    return courses
+
+
+def _course_rows(spark, courses):
+    first = dt.date(2021, 1, 1)
+    return _rows(spark, [(iso, iso, str(first + dt.timedelta(days=d)), T0, {panel.DEFAULT_MEASURE: x})
+                         for iso, course in courses.items() for d, x in course.items()])
+
+
+def test_similar_countries_match_all_pairs(spark):
+    courses = _courses()
+    expected = []
+    for a in courses:
+        partners = []
+        for b in courses:
+            shared = sorted(courses[a].keys() & courses[b].keys())
+            xs, ys = [courses[a][d] for d in shared], [courses[b][d] for d in shared]
+            if a != b and len(shared) >= 30 and min(xs) < max(xs) and min(ys) < max(ys):
+                partners.append((-round(statistics.correlation(xs, ys), 9), b, len(shared)))
+        expected += [(a, rank, b, -r, n) for rank, (r, b, n) in enumerate(sorted(partners)[:5], 1)]
+    got = panel.similar_countries(_course_rows(spark, courses)).collect()
+    assert sorted((r[0], r[1], r[2], round(r[3], 9), r[4]) for r in got) == sorted(expected)
+
+
+def test_sums_of_country_pairs_are_not_shuffled(spark):
+    found = panel.similar_countries(_course_rows(spark, _courses(6, 40)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(iso_code#\d+, similar_iso_code#\d+", plan), plan
